@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from claimforge.functions.parsing import ID_TEXT, NATIONAL_ID_TEXT, strip_spaces
 from claimforge.rules import NID_LETTERS, ClaimRules
+from claimforge.schema import ERROR
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,17 @@ class ParsedClaim:
 
 
 def _first_failure(field: str, value: Column, checks: list[tuple[str, Column]]) -> Column:
+    """A one-element error array for the first failing check, else an empty array.
+
+    Built from CASE and array literals only, so the whole error computation
+    stays inside whole-stage codegen (a lambda-based filter would not).
+    """
     out = None
     for code, failed in checks:
-        err = F.struct(F.lit(field).alias("field"), F.lit(code).alias("code"),
-                       value.cast("string").alias("input"))
+        err = F.array(F.struct(F.lit(field).alias("field"), F.lit(code).alias("code"),
+                               value.cast("string").alias("input")))
         out = F.when(failed, err) if out is None else out.when(failed, err)
-    return out
+    return out.otherwise(F.array().cast(f"array<{ERROR.simpleString()}>"))
 
 
 def national_id_letter(nid: Column) -> Column:
@@ -94,9 +100,9 @@ def claim_errors(p: ParsedClaim, rules: ClaimRules) -> Column:
                 F.lit(False))),
         ]),
     ]
-    return F.array_compact(F.array(*per_field))
+    return F.concat(*per_field)
 
 
 def codes_of(errors: Column) -> Column:
     """The reason codes of an error array, in the same order."""
-    return F.transform(errors, lambda e: e["code"])
+    return errors["code"]

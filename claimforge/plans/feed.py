@@ -15,7 +15,7 @@ from claimforge.operators.enrich import silver_model, to_lake
 from claimforge.operators.legacy import MALFORMED, parse_lines
 from claimforge.operators.validate import annotate, valid_claims
 from claimforge.rules import DEFAULT_AS_OF, ClaimRules
-from claimforge.sources.tables import read_table
+from claimforge.sources.tables import read_table, spread
 
 
 def rules_of(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> ClaimRules:
@@ -25,7 +25,7 @@ def rules_of(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF)
 
 def validated_feed(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every raw claim row with its parsed values and ``errors``."""
-    return annotate(read_table(spark, base_dir, "raw_claims"), rules_of(spark, base_dir, as_of))
+    return annotate(spread(read_table(spark, base_dir, "raw_claims")), rules_of(spark, base_dir, as_of))
 
 
 def lake_rows(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -40,7 +40,7 @@ def silver_rows(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_
 
 def validated_lines(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Non-blank legacy export lines, parsed and checked; malformed lines flagged."""
-    lines = parse_lines(read_table(spark, base_dir, "claim_lines"))
+    lines = parse_lines(spread(read_table(spark, base_dir, "claim_lines")))
     return annotate(lines, rules_of(spark, base_dir, as_of))
 
 

@@ -19,6 +19,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over all cores before per-row work.
+
+    A feed stored as one large row group is read by a single task, which
+    would then validate every row alone.  Only such inputs (fewer scan
+    partitions than cores) are redistributed round-robin; a large feed made
+    of many files is left as scanned, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A source table as a stream of files.
 
