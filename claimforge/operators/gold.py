@@ -20,19 +20,23 @@ def bounded_broadcast(df: DataFrame, rules: ClaimRules) -> DataFrame:
     return F.broadcast(df) if rules.table is None else df
 
 
-def cost_by_type(lake: DataFrame) -> DataFrame:
-    """Claims, total and mean cost, and share of all cost per policy type."""
-    per_type = lake.groupBy("policy_type").agg(
-        F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("total_cost"),
-        F.avg("amount").alias("_avg"))
+def cost_from_totals(per_type: DataFrame) -> DataFrame:
+    """Cost KPI rows from per-type (claims, total_cost) totals."""
     # The global window runs over one row per policy type.
     all_cost = F.sum("total_cost").over(Window.partitionBy())
-    return (per_type.select("policy_type", "claims", "total_cost",
-                            F.round("_avg", 2).alias("avg_cost"),
+    avg = F.col("total_cost") / F.col("claims")
+    return (per_type.select("policy_type", F.col("claims").cast("bigint").alias("claims"), "total_cost",
+                            F.round(avg, 2).alias("avg_cost"),
                             rate(F.col("total_cost") * 100, all_cost, 2).alias("pct_of_total"))
             .orderBy(F.desc("total_cost"), "policy_type"))
 
 
+def cost_by_type(lake: DataFrame) -> DataFrame:
+    """Claims, total and mean cost, and share of all cost per policy type."""
+    return cost_from_totals(lake.groupBy("policy_type").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("total_cost")))
+
+
 def yearly_change(lake: DataFrame) -> DataFrame:
     """Yearly cost per type and its change (%) from the type's previous year present."""
     yearly = lake.groupBy("policy_type", F.year("accident_date").alias("accident_year")).agg(

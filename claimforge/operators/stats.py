@@ -16,16 +16,22 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     """
     hist = (df.filter(F.col(value).isNotNull()).groupBy(*keys, value)
             .agg(F.count(F.lit(1)).alias("_n")))
+    return weighted_median(hist, keys, value, "_n", out)
+
+
+def weighted_median(hist: DataFrame, keys: list[str], value: str, weight: str, out: str = "median") -> DataFrame:
+    """Exact interpolated median per group of a (keys, value, count) histogram."""
     w = Window.partitionBy(*keys).orderBy(value)
-    cum = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tot = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    h = hist.select(*keys, value, "_n", cum.alias("_cum"), tot.alias("_tot"))
+    cum = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    tot = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    h = hist.filter(F.col(value).isNotNull()).select(*keys, value, F.col(weight).alias("_n"),
+                                                     cum.alias("_cum"), tot.alias("_tot"))
     lo = F.floor((F.col("_tot") - 1) / 2)
     hi = F.ceil((F.col("_tot") - 1) / 2)
     first = F.col("_cum") - F.col("_n")
     # Keep only the (at most two) distinct values covering 0-based positions lo and hi.
     mid = h.filter((F.col("_cum") > lo) & (first <= hi)).select(
-        *keys, value, "_tot",
+        *keys, "_tot",
         F.when((first <= lo) & (F.col("_cum") > lo), F.col(value)).alias("_vlo"),
         F.when((first <= hi) & (F.col("_cum") > hi), F.col(value)).alias("_vhi"))
     pos = (F.col("_tot") - 1) / 2
@@ -38,3 +44,31 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
 def type_moments(df: DataFrame, key: str, value: str) -> DataFrame:
     """Mean and sample standard deviation of ``value`` per ``key``."""
     return df.groupBy(key).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
+
+
+def histogram_kpis(hist: DataFrame) -> DataFrame:
+    """Monthly KPIs from a (month keys, amount, provider, n) histogram of silver rows.
+
+    Gives the same figures as the row-level mart: counts, sums, extremes,
+    exact median, category counts and distinct providers.
+    """
+    from claimforge.functions.bands import model_category
+
+    keys = ["year_month", "policy_type", "accident_month"]
+    n, a = F.col("n"), F.col("amount")
+    cat = model_category(a)
+    kpis = hist.groupBy(*keys).agg(
+        F.sum(n).alias("claims"), F.sum(a * n).alias("amount_total"),
+        (F.sum(a * n) / F.sum(n)).alias("amount_avg"), F.min(a).alias("amount_min"), F.max(a).alias("amount_max"),
+        F.sum(F.when(cat == "ALTO", n).otherwise(0)).alias("claims_high"),
+        F.sum(F.when(cat == "MEDIO", n).otherwise(0)).alias("claims_medium"),
+        F.sum(F.when(cat == "BAJO", n).otherwise(0)).alias("claims_low"),
+        F.sum(F.when(a > 10000, n).otherwise(0)).alias("claims_over_10k"),
+        F.count_distinct("provider_code").alias("distinct_providers"))
+    per_amount = hist.groupBy(*keys, "amount").agg(F.sum(n).alias("n"))
+    med = weighted_median(per_amount, keys, "amount", "n", "amount_median")
+    out = kpis.join(med, keys, "left")
+    return out.select(*keys, F.col("claims").cast("bigint"), "amount_total", "amount_avg", "amount_min",
+                      "amount_max", "amount_median", *[F.col(c).cast("bigint") for c in
+                                                       ("claims_high", "claims_medium", "claims_low",
+                                                        "claims_over_10k", "distinct_providers")])
