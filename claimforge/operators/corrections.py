@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.operators.enrich import to_lake
-from claimforge.operators.validate import ERRORS, typed_claim_columns
+from claimforge.operators.validate import is_rejected, is_valid, ERRORS, typed_claim_columns
 from claimforge.rules import ClaimRules
 from claimforge.schema import LAKE
 
@@ -20,7 +20,7 @@ def latest_valid(annotated_corrections: DataFrame) -> DataFrame:
     aggregate with a map-side partial step, so a claim corrected very often
     is reduced before the shuffle instead of being gathered in one task.
     """
-    typed = annotated_corrections.filter(F.size(ERRORS) == 0).select(*CORRECTION_KEYS, *typed_claim_columns())
+    typed = annotated_corrections.filter(is_valid()).select(*CORRECTION_KEYS, *typed_claim_columns())
     fields = [c for c in typed.columns if c != "claim_id"]
     best = typed.groupBy("claim_id").agg(
         F.max(F.struct("corrected_at", "correction_id", *[c for c in fields if c not in CORRECTION_KEYS]))

@@ -32,10 +32,23 @@ def annotate(df: DataFrame, rules: ClaimRules) -> DataFrame:
     p = ParsedClaim(*[F.col(c) for c in CLAIM_FIELDS], id_value=F.col(ID_VALUE),
                     date_value=F.col(DATE_VALUE), amount_value=F.col(AMOUNT_VALUE),
                     type_ok=type_ok, cap=cap, allowed_providers=providers)
-    out = parsed.withColumn(ERRORS, claim_errors(p, rules).cast(f"array<{ERROR.simpleString()}>"))
+    errors = claim_errors(p, rules).cast(f"array<{ERROR.simpleString()}>")
+    # The optimizer copies deterministic projections into filters pushed below
+    # them (and below any repartition), which would validate each row several
+    # times in the scan task.  A nondeterministic, always-true guard makes this
+    # projection a boundary: rows are validated once, where it stands.
+    out = parsed.withColumn(ERRORS, F.when(F.spark_partition_id() >= 0, errors))
     return rules.detach(out)
 
 
+def is_valid() -> "F.Column":
+    return F.size(ERRORS) == 0
+
+
+def is_rejected() -> "F.Column":
+    return F.size(ERRORS) > 0
+
+
 def typed_claim_columns() -> list:
     """The six fields typed as a valid claim carries them."""
     return [F.col(ID_VALUE).cast("int").alias("claim_id"),
@@ -48,12 +61,12 @@ def typed_claim_columns() -> list:
 
 def valid_claims(annotated: DataFrame, keys: tuple[str, ...] = ("batch_id", "line_no")) -> DataFrame:
     """Rows without errors, typed.  Repeats and repeated claim ids are kept."""
-    return annotated.filter(F.size(ERRORS) == 0).select(*keys, *typed_claim_columns())
+    return annotated.filter(is_valid()).select(*keys, *typed_claim_columns())
 
 
 def quarantine(annotated: DataFrame, keys: tuple[str, ...] = ("batch_id", "line_no")) -> DataFrame:
     """Rows with errors: key, raw id text, the errors and the untouched original."""
-    return annotated.filter(F.size(ERRORS) > 0).select(
+    return annotated.filter(is_rejected()).select(
         *keys, F.col("claim_id").alias("raw_claim_id"), ERRORS,
         F.struct(*[F.col(c) for c in CLAIM_FIELDS]).alias("original"))
 
@@ -66,14 +79,14 @@ def rule_codes(annotated: DataFrame, keys: tuple[str, ...] = ("batch_id", "line_
 def error_list(annotated: DataFrame, keys: tuple[str, ...] = ("batch_id", "line_no"),
                extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per error: key, field, code and the field's original text."""
-    return (annotated.filter(F.size(ERRORS) > 0)
+    return (annotated.filter(is_rejected())
             .select(*keys, *extra, F.explode(ERRORS).alias("e"))
             .select(*keys, *extra, "e.field", "e.code", "e.input"))
 
 
 def reason_counts(annotated: DataFrame) -> DataFrame:
     """Errors per reason code, counted per error (not per row)."""
-    return (annotated.filter(F.size(ERRORS) > 0)
+    return (annotated.filter(is_rejected())
             .select(F.explode(codes_of(F.col(ERRORS))).alias("code"))
             .groupBy("code").agg(F.count(F.lit(1)).alias("errors")))
 

@@ -19,7 +19,7 @@ from claimforge.functions.codes import codes_of
 from claimforge.operators import audit, checks, marts
 from claimforge.operators.enrich import ADDED_LAKE_COLUMNS, silver_model, to_lake
 from claimforge.operators.legacy import MALFORMED
-from claimforge.operators.validate import ERRORS, annotate, typed_claim_columns
+from claimforge.operators.validate import is_rejected, is_valid, ERRORS, annotate, typed_claim_columns
 from claimforge.plans.feed import rules_of, validated_lines
 from claimforge.rules import DEFAULT_AS_OF, ClaimRules
 from claimforge.schema import CLAIM_FIELDS, LAKE, QUARANTINE, VALID_CLAIMS
@@ -372,7 +372,7 @@ def upsert_claim_corrections(spark: SparkSession, base_dir: str, as_of: dt.date
     paths, _, _ = _validated_and_loaded(spark, base_dir, as_of, "upsert_claim_corrections", out_dir)
     rules = rules_of(spark, base_dir, as_of)
     corrections = annotate(spread(read_table(spark, base_dir, "claim_corrections")), rules)
-    corrections.filter(F.size(ERRORS) > 0).select(
+    corrections.filter(is_rejected()).select(
         "correction_id", "corrected_at", F.col("claim_id").alias("raw_claim_id"), ERRORS,
         F.struct(*[F.col(c) for c in CLAIM_FIELDS]).alias("original")
     ).write.mode("overwrite").parquet(f"{paths.root}/corrections_quarantine")

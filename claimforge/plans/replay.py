@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from claimforge.operators import audit
 from claimforge.operators.enrich import to_lake
 from claimforge.operators.sequence import with_running_counts
-from claimforge.operators.validate import ERRORS, annotate, valid_claims
+from claimforge.operators.validate import is_rejected, is_valid, ERRORS, annotate, valid_claims
 from claimforge.plans.feed import rules_of
 from claimforge.plans.intake import RunPaths, run_paths
 from claimforge.rules import DEFAULT_AS_OF
@@ -88,7 +88,7 @@ def replay_into(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.d
     end = total if stop_after is None else min(total, stop_after)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     lake = to_lake(valid_claims(annotated))
-    quarantined = annotated.filter(F.size(ERRORS) > 0).select(
+    quarantined = annotated.filter(is_rejected()).select(
         "batch_id", "line_no", F.col("claim_id").alias("raw_claim_id"), ERRORS)
     for lo in range(start, end, batches_per_job):
         hi = min(end, lo + batches_per_job)

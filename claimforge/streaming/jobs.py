@@ -24,7 +24,7 @@ from claimforge.operators import gold
 from claimforge.operators.enrich import silver_model, to_lake
 from claimforge.operators.legacy import MALFORMED, parse_lines
 from claimforge.operators.stats import histogram_kpis
-from claimforge.operators.validate import ERRORS, annotate, typed_claim_columns, valid_claims
+from claimforge.operators.validate import is_rejected, is_valid, ERRORS, annotate, typed_claim_columns, valid_claims
 from claimforge.plans.feed import rules_of
 from claimforge.plans.intake import RunPaths, _outcome, run_paths
 from claimforge.rules import DEFAULT_AS_OF
@@ -90,7 +90,7 @@ def stream_load_lake(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAUL
     paths = run_paths(spark, "stream_load_lake", out_dir)
     annotated = _raw_stream(spark, base_dir, as_of)
     _run_file_sink(to_lake(valid_claims(annotated)), paths.lake, _checkpoint(paths, "lake"), LAKE_PARTITIONS)
-    quarantined = annotated.filter(F.size(ERRORS) > 0).select(
+    quarantined = annotated.filter(is_rejected()).select(
         "batch_id", "line_no", F.col("claim_id").alias("raw_claim_id"), ERRORS)
     _run_file_sink(quarantined, paths.quarantine, _checkpoint(paths, "quarantine"))
     return read_or_empty(spark, paths.lake, LAKE)
