@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.operators.enrich import to_lake
-from claimforge.operators.validate import is_rejected, is_valid, ERRORS, typed_claim_columns
+from claimforge.operators.validate import is_valid, typed_claim_columns
 from claimforge.rules import ClaimRules
 from claimforge.schema import LAKE
 

@@ -40,3 +40,24 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
                  | ~body.startswith("{") | ~body.endswith("}"))
     fields = [F.when(~malformed, F.col(f"_j.{k}")).alias(v) for k, v in LEGACY_KEYS.items()]
     return parsed.select(*[c for c in lines.columns], *fields, malformed.alias(MALFORMED))
+
+
+def line_outcome(checked: DataFrame) -> DataFrame:
+    """Checked export lines as valid claims or quarantined lines, told apart by ``status``.
+
+    ``checked`` is :func:`parse_lines` output annotated with the claim rules.
+    Quarantined lines keep their codes (``malformed_json`` alone for a line
+    that is not one JSON object) and the original line.
+    """
+    from claimforge.functions.codes import codes_of
+    from claimforge.operators.validate import ERRORS, typed_claim_columns
+    from claimforge.schema import VALID_CLAIMS
+
+    malformed = F.col(MALFORMED)
+    ok = ~malformed & (F.size(ERRORS) == 0)
+    codes = F.when(malformed, F.array(F.lit("malformed_json"))).otherwise(codes_of(F.col(ERRORS)))
+    return checked.select(
+        "batch_id", "line_no",
+        *[F.when(ok, c).alias(n) for c, n in zip(typed_claim_columns(), VALID_CLAIMS.fieldNames()[2:])],
+        F.when(~ok, codes).alias("codes"), F.when(~ok, F.col("line")).alias("line"),
+        F.when(ok, "valid").otherwise("quarantined").alias("status"))

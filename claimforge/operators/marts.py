@@ -6,32 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimforge.operators.gold import bounded_broadcast
-from claimforge.operators.stats import exact_median, type_moments
+from claimforge.operators.stats import histogram_kpis, type_moments
 from claimforge.operators.validate import rate
 from claimforge.rules import ClaimRules
 
-MONTH_KEYS = ["year_month", "policy_type", "accident_month"]
-
-
 def monthly_kpis(silver: DataFrame) -> DataFrame:
-    """Monthly KPIs per normalised type, exact interpolated median included."""
-    s = silver.withColumn("policy_type", F.col("policy_type_norm"))
-    cat = F.col("amount_category")
-    kpis = s.groupBy(*MONTH_KEYS).agg(
-        F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("amount_total"),
-        F.avg("amount").alias("amount_avg"), F.min("amount").alias("amount_min"),
-        F.max("amount").alias("amount_max"),
-        F.count_if(cat == "ALTO").alias("claims_high"), F.count_if(cat == "MEDIO").alias("claims_medium"),
-        F.count_if(cat == "BAJO").alias("claims_low"),
-        F.count_if(F.col("is_high_amount")).alias("claims_over_10k"),
-        F.count_distinct("provider_code").alias("distinct_providers"))
-    med = exact_median(s, MONTH_KEYS, "amount", "amount_median")
-    # Both sides hold one row per month and type; the join is on aggregates only.
-    out = kpis.join(med, [kpis[k].eqNullSafe(med[k]) for k in MONTH_KEYS], "left").select(
-        *[kpis[k] for k in MONTH_KEYS], "claims", "amount_total", "amount_avg", "amount_min",
-        "amount_max", "amount_median", "claims_high", "claims_medium", "claims_low",
-        "claims_over_10k", "distinct_providers")
-    return out.orderBy(F.desc("year_month"), "policy_type", "accident_month")
+    """Monthly KPIs per normalised type, exact interpolated median included.
+
+    The silver rows are reduced once, map-side, to a histogram of
+    (month keys, amount, provider) -> rows; every figure, the median among
+    them, is derived from that histogram, so the rows are read once.
+    """
+    hist = (silver.groupBy("year_month", F.col("policy_type_norm").alias("policy_type"), "accident_month",
+                           "amount", "provider_code")
+            .agg(F.count(F.lit(1)).alias("n")))
+    return histogram_kpis(hist).orderBy(F.desc("year_month"), "policy_type", "accident_month")
 
 
 def provider_scorecard(silver: DataFrame) -> DataFrame:

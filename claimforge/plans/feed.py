@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from claimforge.operators.enrich import silver_model, to_lake
-from claimforge.operators.legacy import MALFORMED, parse_lines
+from claimforge.operators.legacy import parse_lines
 from claimforge.operators.validate import annotate, valid_claims
 from claimforge.rules import DEFAULT_AS_OF, ClaimRules
 from claimforge.sources.tables import read_table, spread
@@ -50,4 +50,4 @@ def validated_corrections(spark: SparkSession, base_dir: str, as_of: dt.date = D
 
 
 __all__ = ["rules_of", "validated_feed", "lake_rows", "silver_rows", "validated_lines",
-           "validated_corrections", "MALFORMED"]
+           "validated_corrections"]

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from claimforge.functions.codes import codes_of
 from claimforge.operators import audit, checks, marts
 from claimforge.operators.enrich import ADDED_LAKE_COLUMNS, silver_model, to_lake
-from claimforge.operators.legacy import MALFORMED
-from claimforge.operators.validate import is_rejected, is_valid, ERRORS, annotate, typed_claim_columns
+from claimforge.operators.legacy import line_outcome
+from claimforge.operators.validate import ERRORS, annotate, is_rejected, typed_claim_columns
 from claimforge.plans.feed import rules_of, validated_lines
 from claimforge.rules import DEFAULT_AS_OF, ClaimRules
-from claimforge.schema import CLAIM_FIELDS, LAKE, QUARANTINE, VALID_CLAIMS
+from claimforge.schema import CLAIM_FIELDS, QUARANTINE, VALID_CLAIMS
 from claimforge.session import new_run_dir
 from claimforge.sources import jsonl
 from claimforge.sources.files import read_or_empty
@@ -84,7 +84,7 @@ def half_up(x: float | None, places: int) -> float | None:
 
 # Validation -------------------------------------------------------------------
 
-def _outcome(annotated: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def outcome_rows(annotated: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Valid and quarantined rows in one frame, told apart by ``status``.
 
     Writing it partitioned by status splits the feed into both outputs in a
@@ -128,7 +128,7 @@ def validation_records(m: dict, configured_error_rate: float | None = None) -> l
 def validate_into(spark: SparkSession, raw: DataFrame, rules: ClaimRules, paths: RunPaths,
                   keys: tuple[str, ...] = ("batch_id", "line_no")) -> dict:
     """Validate raw rows, write valid claims and quarantine, append the two records."""
-    outcome, obs = _observed_counts(_outcome(annotate(raw, rules), keys), "validation")
+    outcome, obs = _observed_counts(outcome_rows(annotate(raw, rules), keys), "validation")
     outcome.write.mode("overwrite").partitionBy("status").parquet(paths.validation)
     m = {k: int(v) for k, v in obs.get.items()}
     audit.append_records(spark, validation_records(m), paths.trace)
@@ -161,14 +161,7 @@ def validate_legacy_json_export(spark: SparkSession, base_dir: str, as_of: dt.da
     The quarantine keeps batch_id, line_no, the codes and the original line.
     """
     paths = run_paths(spark, "validate_legacy_json_export", out_dir)
-    checked = validated_lines(spark, base_dir, as_of)
-    malformed = F.col(MALFORMED)
-    codes = F.when(malformed, F.array(F.lit("malformed_json"))).otherwise(codes_of(F.col(ERRORS)))
-    ok = ~malformed & (F.size(ERRORS) == 0)
-    out = checked.select("batch_id", "line_no",
-                         *[F.when(ok, c).alias(n) for c, n in zip(typed_claim_columns(), VALID_CLAIMS.fieldNames()[2:])],
-                         F.when(~ok, codes).alias("codes"), F.when(~ok, F.col("line")).alias("line"),
-                         F.when(ok, "valid").otherwise("quarantined").alias("status"))
+    out = line_outcome(validated_lines(spark, base_dir, as_of))
     out.write.mode("overwrite").partitionBy("status").parquet(paths.validation)
     return read_valid(spark, paths)
 
@@ -366,18 +359,27 @@ def enforce_lake_schema(spark: SparkSession, base_dir: str, as_of: dt.date = DEF
 
 def upsert_claim_corrections(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                              out_dir: str | None = None) -> DataFrame:
-    """Apply each claim's latest valid correction to the lake, writing a new table."""
+    """Apply each claim's latest valid correction to the lake, writing the result as a new table.
+
+    The target is the lake as loading the raw feed makes it; failing
+    corrections go to their own quarantine.  The merged table is written to a
+    new folder, so the current lake stays readable until it is complete.
+    """
     from claimforge.operators.corrections import latest_valid, upsert
+    from claimforge.plans.feed import lake_rows
 
-    paths, _, _ = _validated_and_loaded(spark, base_dir, as_of, "upsert_claim_corrections", out_dir)
+    paths = run_paths(spark, "upsert_claim_corrections", out_dir)
     rules = rules_of(spark, base_dir, as_of)
     corrections = annotate(spread(read_table(spark, base_dir, "claim_corrections")), rules)
-    corrections.filter(is_rejected()).select(
-        "correction_id", "corrected_at", F.col("claim_id").alias("raw_claim_id"), ERRORS,
-        F.struct(*[F.col(c) for c in CLAIM_FIELDS]).alias("original")
-    ).write.mode("overwrite").parquet(f"{paths.root}/corrections_quarantine")
-    merged = upsert(read_lake(spark, paths.lake), latest_valid(corrections), rules)
+    correction_rejects(corrections).write.mode("overwrite").parquet(f"{paths.root}/corrections_quarantine")
+    merged = upsert(lake_rows(spark, base_dir, as_of), latest_valid(corrections), rules)
     target = f"{paths.root}/lake_corrected"
     merged.write.mode("overwrite").partitionBy("policy_type", "accident_year").parquet(target)
-    schema = merged.schema
-    return read_or_empty(spark, target, schema)
+    return read_or_empty(spark, target, merged.schema)
+
+
+def correction_rejects(annotated_corrections: DataFrame) -> DataFrame:
+    """Corrections that fail the claim rules, with their errors and original values."""
+    return annotated_corrections.filter(is_rejected()).select(
+        "correction_id", "corrected_at", F.col("claim_id").alias("raw_claim_id"), ERRORS,
+        F.struct(*[F.col(c) for c in CLAIM_FIELDS]).alias("original"))

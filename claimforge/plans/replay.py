@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from claimforge.operators import audit
 from claimforge.operators.enrich import to_lake
 from claimforge.operators.sequence import with_running_counts
-from claimforge.operators.validate import is_rejected, is_valid, ERRORS, annotate, valid_claims
+from claimforge.operators.validate import ERRORS, annotate, is_rejected, valid_claims
 from claimforge.plans.feed import rules_of
 from claimforge.plans.intake import RunPaths, run_paths
 from claimforge.rules import DEFAULT_AS_OF

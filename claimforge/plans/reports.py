@@ -241,8 +241,24 @@ def approx_distinct_insured(spark: SparkSession, base_dir: str, as_of: AsOf = DE
     return approx.distinct_insured(lake_rows(spark, base_dir, as_of))
 
 
+def legacy_export_quarantine(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Quarantined lines of the JSON-lines export: key, codes and the original line."""
+    from claimforge.operators.legacy import line_outcome
+    from claimforge.plans.feed import validated_lines
+
+    out = line_outcome(validated_lines(spark, base_dir, as_of))
+    return out.filter(F.col("status") == "quarantined").select("batch_id", "line_no", "codes", "line")
+
+
 # Corrections and audit trail -----------------------------------------------------
 
+def correction_quarantine(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Corrections that fail the claim rules, with their errors and original values."""
+    from claimforge.plans.intake import correction_rejects
+
+    return correction_rejects(validated_corrections(spark, base_dir, as_of))
+
+
 def latest_valid_corrections(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """The winning valid correction of each corrected claim."""
     return corrections.latest_valid(validated_corrections(spark, base_dir, as_of))

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from claimforge.functions.codes import codes_of
 from claimforge.operators import gold
 from claimforge.operators.enrich import silver_model, to_lake
-from claimforge.operators.legacy import MALFORMED, parse_lines
+from claimforge.operators.legacy import line_outcome, parse_lines
 from claimforge.operators.stats import histogram_kpis
-from claimforge.operators.validate import is_rejected, is_valid, ERRORS, annotate, typed_claim_columns, valid_claims
+from claimforge.operators.validate import ERRORS, annotate, is_rejected, valid_claims
 from claimforge.plans.feed import rules_of
-from claimforge.plans.intake import RunPaths, _outcome, run_paths
+from claimforge.plans.intake import RunPaths, outcome_rows, run_paths
 from claimforge.rules import DEFAULT_AS_OF
 from claimforge.schema import LAKE, LAKE_PARTITIONS, QUARANTINE, VALID_CLAIMS
 from claimforge.sources.files import read_or_empty
@@ -65,7 +65,7 @@ def _raw_stream(spark: SparkSession, base_dir: str, as_of: dt.date) -> DataFrame
 def validate_stream_into(spark: SparkSession, base_dir: str, paths: RunPaths,
                          as_of: dt.date = DEFAULT_AS_OF) -> None:
     """Append valid claims and quarantined rows of the arriving feed to one status-split sink."""
-    _run_file_sink(_outcome(_raw_stream(spark, base_dir, as_of), ("batch_id", "line_no")),
+    _run_file_sink(outcome_rows(_raw_stream(spark, base_dir, as_of), ("batch_id", "line_no")),
                    paths.validation, _checkpoint(paths, "validation"), ("status",))
 
 
@@ -101,14 +101,7 @@ def stream_legacy_json_export(spark: SparkSession, base_dir: str, as_of: dt.date
     """Stream the JSON-lines export through parsing and validation; return valid claims."""
     paths = run_paths(spark, "stream_legacy_json_export", out_dir)
     lines = parse_lines(read_stream_table(spark, base_dir, "claim_lines", FILES_PER_TRIGGER))
-    checked = annotate(lines, rules_of(spark, base_dir, as_of))
-    malformed = F.col(MALFORMED)
-    ok = ~malformed & (F.size(ERRORS) == 0)
-    codes = F.when(malformed, F.array(F.lit("malformed_json"))).otherwise(codes_of(F.col(ERRORS)))
-    out = checked.select("batch_id", "line_no",
-                         *[F.when(ok, c).alias(n) for c, n in zip(typed_claim_columns(), VALID_CLAIMS.fieldNames()[2:])],
-                         F.when(~ok, codes).alias("codes"), F.when(~ok, F.col("line")).alias("line"),
-                         F.when(ok, "valid").otherwise("quarantined").alias("status"))
+    out = line_outcome(annotate(lines, rules_of(spark, base_dir, as_of)))
     _run_file_sink(out, paths.validation, _checkpoint(paths, "validation"), ("status",))
     sink = spark.read.parquet(paths.validation)
     return sink.filter(F.col("status") == "valid").select(*VALID_CLAIMS.fieldNames())
@@ -154,6 +147,7 @@ def stream_monthly_kpis(spark: SparkSession, base_dir: str, as_of: dt.date = DEF
     hist = (silver.groupBy("year_month", F.col("policy_type_norm").alias("policy_type"), "accident_month",
                            "amount", "provider_code")
             .agg(F.count(F.lit(1)).alias("n")))
+    # The same histogram the batch mart is derived from; here it is the streaming state.
     target = f"{paths.root}/monthly_kpis"
     _run_complete(hist, target, _checkpoint(paths, "monthly_kpis"), histogram_kpis)
     return spark.read.parquet(target).orderBy(F.desc("year_month"), "policy_type", "accident_month")

@@ -6,12 +6,11 @@ import datetime as dt
 import json
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from claimforge.operators import audit
 from claimforge.plans import intake, reference_sql, replay
-from claimforge.plans.feed import lake_rows, validated_feed
+from claimforge.plans.feed import lake_rows
 from claimforge.plans.intake import RunPaths
 from claimforge.schema import LAKE, VALID_CLAIMS
 from claimforge.sources.tables import read_table
@@ -183,3 +182,34 @@ def test_trace_history_matches_python(spark, odd_dir):
         assert (g.reasons is None) == (reasons is None)
         if reasons is not None:
             assert [(x.message, x.n) for x in g.reasons] == sorted(reasons.items())
+
+
+def test_export_lines_split_into_valid_and_quarantine(spark, odd_dir):
+    from claimforge.plans.reports import legacy_export_quarantine
+
+    valid = intake.validate_legacy_json_export(spark, odd_dir, out_dir=fresh())
+    quarantined = legacy_export_quarantine(spark, odd_dir).collect()
+    lines = read_table(spark, odd_dir, "claim_lines").collect()
+    non_blank = [r for r in lines if r.line.strip()]
+    assert valid.count() + len(quarantined) == len(non_blank)
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    malformed = {(r.batch_id, r.line_no) for r in non_blank if not is_object(r.line)}
+    flagged = {(r.batch_id, r.line_no) for r in quarantined if list(r.codes) == ["malformed_json"]}
+    assert malformed and flagged == malformed
+    assert all(r.codes for r in quarantined)
+
+
+def test_corrections_split_into_winners_and_quarantine(spark, odd_dir):
+    from claimforge.plans.feed import validated_corrections
+    from claimforge.plans.reports import correction_quarantine
+
+    rejected = correction_quarantine(spark, odd_dir)
+    checked = validated_corrections(spark, odd_dir)
+    assert rejected.count() + checked.filter(F.size("errors") == 0).count() == checked.count()
+    assert rejected.filter(F.size("errors") == 0).count() == 0
