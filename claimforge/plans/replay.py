@@ -86,7 +86,6 @@ def replay_into(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.d
     total = plan.count()
     start = committed_through(spark, paths)
     end = total if stop_after is None else min(total, stop_after)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     lake = to_lake(valid_claims(annotated))
     quarantined = annotated.filter(is_rejected()).select(
         "batch_id", "line_no", F.col("claim_id").alias("raw_claim_id"), ERRORS)
@@ -95,10 +94,12 @@ def replay_into(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.d
         chunk = plan.filter((F.col("load_seq") > lo) & (F.col("load_seq") <= hi))
         versions = chunk.filter("written").select("batch_id", "lake_version")
         (lake.join(versions, "batch_id").select(*LAKE.fieldNames(), "lake_version")
-         .write.mode("overwrite").partitionBy("lake_version", "policy_type", "accident_year")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("lake_version", "policy_type", "accident_year")
          .parquet(_versions_path(paths)))
         (quarantined.join(chunk.select("batch_id", "load_seq"), "batch_id")
-         .write.mode("overwrite").partitionBy("load_seq").parquet(f"{paths.root}/quarantine"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_seq").parquet(f"{paths.root}/quarantine"))
         records = chunk.orderBy("load_seq").select(F.to_json(F.struct(
             F.lit(LOAD_PHASE).alias("fase"), F.lit(audit.now_text()).alias("timestamp"),
             F.col("load_seq").cast("bigint").alias("registros_generados"),
@@ -110,7 +111,6 @@ def replay_into(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.d
             F.when(F.col("written"), F.lit("WRITE")).alias("delta_operacion"),
             F.lit("ok").alias("estado"))).alias("value"))
         records.coalesce(1).write.mode("append").text(paths.trace)
-    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     return plan.filter(F.col("load_seq") <= end).select(*PLAN_COLUMNS)
 
 
