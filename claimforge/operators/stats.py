@@ -49,26 +49,50 @@ def type_moments(df: DataFrame, key: str, value: str) -> DataFrame:
 def histogram_kpis(hist: DataFrame) -> DataFrame:
     """Monthly KPIs from a (month keys, amount, provider, n) histogram of silver rows.
 
-    Gives the same figures as the row-level mart: counts, sums, extremes,
-    exact median, category counts and distinct providers.
+    One window pass per (month, type) group over its histogram rows, ordered
+    by amount: a running count locates the median's two middle positions and
+    whole-group frames give counts, sums, extremes and category counts.  The
+    distinct providers of a group are at most the providers the rules allow,
+    so their set is a bounded buffer.  The follow-up aggregate runs on the
+    window's partitioning, adding no shuffle.
     """
     from claimforge.functions.bands import model_category
 
     keys = ["year_month", "policy_type", "accident_month"]
     n, a = F.col("n"), F.col("amount")
     cat = model_category(a)
-    kpis = hist.groupBy(*keys).agg(
-        F.sum(n).alias("claims"), F.sum(a * n).alias("amount_total"),
-        (F.sum(a * n) / F.sum(n)).alias("amount_avg"), F.min(a).alias("amount_min"), F.max(a).alias("amount_max"),
-        F.sum(F.when(cat == "ALTO", n).otherwise(0)).alias("claims_high"),
-        F.sum(F.when(cat == "MEDIO", n).otherwise(0)).alias("claims_medium"),
-        F.sum(F.when(cat == "BAJO", n).otherwise(0)).alias("claims_low"),
-        F.sum(F.when(a > 10000, n).otherwise(0)).alias("claims_over_10k"),
-        F.count_distinct("provider_code").alias("distinct_providers"))
-    per_amount = hist.groupBy(*keys, "amount").agg(F.sum(n).alias("n"))
-    med = weighted_median(per_amount, keys, "amount", "n", "amount_median")
-    out = kpis.join(med, keys, "left")
-    return out.select(*keys, F.col("claims").cast("bigint"), "amount_total", "amount_avg", "amount_min",
-                      "amount_max", "amount_median", *[F.col(c).cast("bigint") for c in
-                                                       ("claims_high", "claims_medium", "claims_low",
-                                                        "claims_over_10k", "distinct_providers")])
+    w = Window.partitionBy(*keys).orderBy("amount", "provider_code")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def total(x):
+        return F.sum(x).over(whole)
+
+    h = hist.select(
+        *keys, "amount", "n",
+        F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        total(n).alias("claims"), total(a * n).alias("amount_total"),
+        F.min(a).over(whole).alias("amount_min"), F.max(a).over(whole).alias("amount_max"),
+        total(F.when(cat == "ALTO", n).otherwise(0)).alias("claims_high"),
+        total(F.when(cat == "MEDIO", n).otherwise(0)).alias("claims_medium"),
+        total(F.when(cat == "BAJO", n).otherwise(0)).alias("claims_low"),
+        total(F.when(a > 10000, n).otherwise(0)).alias("claims_over_10k"),
+        F.size(F.collect_set("provider_code").over(whole)).alias("distinct_providers"))
+    lo = F.floor((F.col("claims") - 1) / 2)
+    hi = F.ceil((F.col("claims") - 1) / 2)
+    first = F.col("_cum") - n
+    figures = ["claims", "amount_total", "amount_min", "amount_max", "claims_high", "claims_medium",
+               "claims_low", "claims_over_10k", "distinct_providers"]
+    # The histogram rows covering the two middle positions; every group has one.
+    mid = h.filter((F.col("_cum") > lo) & (first <= hi)).select(
+        *keys, *figures,
+        F.when((first <= lo) & (F.col("_cum") > lo), a).alias("_vlo"),
+        F.when((first <= hi) & (F.col("_cum") > hi), a).alias("_vhi"))
+    g = mid.groupBy(*keys).agg(*[F.first(c).alias(c) for c in figures],
+                               F.max("_vlo").alias("_vlo"), F.max("_vhi").alias("_vhi"))
+    pos = (F.col("claims") - 1) / 2
+    frac = pos - F.floor(pos)
+    return g.select(*keys, F.col("claims").cast("bigint"), "amount_total",
+                    (F.col("amount_total") / F.col("claims")).alias("amount_avg"), "amount_min", "amount_max",
+                    (F.col("_vlo") * (1 - frac) + F.col("_vhi") * frac).alias("amount_median"),
+                    *[F.col(c).cast("bigint") for c in ("claims_high", "claims_medium", "claims_low",
+                                                         "claims_over_10k", "distinct_providers")])
