@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 # Rank accuracy of the quantile sketches: rank error at most claims / ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Below this estimate a group's distinct count is made exact.
-EXACT_DISTINCT_BELOW = 2_000
+# Log2 of the distinct-count sketch's bucket count.
+HLL_LG_BUCKETS = 14
 
 
 def monthly_median(silver: DataFrame) -> DataFrame:
@@ -29,19 +27,15 @@ def amount_quantiles(lake: DataFrame) -> DataFrame:
 
 
 def distinct_insured(lake: DataFrame) -> DataFrame:
-    """Estimated distinct national ids per (type, year) lake partition.
+    """Estimated distinct national ids per (type, year) lake partition, in one pass.
 
-    A HyperLogLog++ sketch gives the estimate; groups whose estimate is small
-    are recounted exactly, which only touches their (few) distinct ids.
+    Each task builds a DataSketches HLL sketch per group and sketches merge
+    map-side, so no id is shuffled.  With 2^14 buckets the relative error is
+    about 0.8%; below roughly a thousand distinct ids the sketch still holds
+    exact hash coupons, so small groups come out exact unless two ids share a
+    26-bit coupon.
     """
     keys = ["policy_type", "accident_year"]
-    est = lake.groupBy(*keys).agg(F.count(F.lit(1)).alias("claims"),
-                                  F.approx_count_distinct("national_id", DISTINCT_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_DISTINCT_BELOW).select(*keys)
-    exact = (lake.join(small, keys, "left_semi").filter(F.col("national_id").isNotNull())
-             .select(*keys, "national_id").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, "claims",
-                    F.when(F.col("_est") < EXACT_DISTINCT_BELOW, F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_est")).cast("bigint").alias("insured_approx")))
+    return lake.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("national_id", HLL_LG_BUCKETS)).cast("bigint").alias("insured_approx"))
