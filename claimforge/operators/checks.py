@@ -49,22 +49,29 @@ def unaccepted_values(silver: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _result(model: str, column: str, test: str, failures: DataFrame) -> DataFrame:
-    return failures.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                           F.lit(test).alias("test"), F.col("failures").cast("bigint"),
-                           (F.col("failures") == 0).alias("passed"))
-
-
 def data_test_suite(models: dict[str, DataFrame]) -> DataFrame:
-    """The eight declared tests: model, column_name, test, failures, passed."""
-    silver = models["silver_claims_model"]
-    results = [_result("silver_claims_model", "claim_id", "unique",
-                       duplicates(silver, "claim_id").agg(F.count(F.lit(1)).alias("failures")))]
+    """The eight declared tests: model, column_name, test, failures, passed.
+
+    Each model table is scanned once: its not-null and accepted-value tests
+    are conditional counts of one aggregate, and uniqueness is one grouped
+    count over the silver ids.
+    """
+    per_model: dict[str, list[tuple[str, str, "F.Column"]]] = {}
     for m, c in NOT_NULL_TESTS:
-        results.append(_result(m, c, "not_null",
-                               models[m].agg(F.count_if(F.col(c).isNull()).alias("failures"))))
+        per_model.setdefault(m, []).append((c, "not_null", F.col(c).isNull()))
     for c, values in ACCEPTED_VALUES:
-        bad = F.col(c).isNotNull() & ~F.col(c).isin(list(values))
-        results.append(_result("silver_claims_model", c, "accepted_values",
-                               silver.agg(F.count_if(bad).alias("failures"))))
-    return reduce(DataFrame.unionByName, results)
+        per_model.setdefault("silver_claims_model", []).append(
+            (c, "accepted_values", F.col(c).isNotNull() & ~F.col(c).isin(list(values))))
+    parts = []
+    silver = models["silver_claims_model"]
+    unique = duplicates(silver, "claim_id").agg(F.count(F.lit(1)).alias("failures"))
+    parts.append(unique.select(F.lit("silver_claims_model").alias("model"), F.lit("claim_id").alias("column_name"),
+                               F.lit("unique").alias("test"), "failures"))
+    for m, tests in per_model.items():
+        counts = models[m].agg(*[F.count_if(cond).alias(f"_t{i}") for i, (_, _, cond) in enumerate(tests)])
+        rows = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit(t).alias("test"),
+                                  F.col(f"_t{i}").alias("failures")) for i, (c, t, _) in enumerate(tests)])
+        parts.append(counts.select(F.inline(rows)))
+    out = reduce(DataFrame.unionByName, parts)
+    return out.select("model", "column_name", "test", F.col("failures").cast("bigint"),
+                      (F.col("failures") == 0).alias("passed"))

@@ -213,3 +213,16 @@ def test_corrections_split_into_winners_and_quarantine(spark, odd_dir):
     checked = validated_corrections(spark, odd_dir)
     assert rejected.count() + checked.filter(F.size("errors") == 0).count() == checked.count()
     assert rejected.filter(F.size("errors") == 0).count() == 0
+
+
+def test_data_tests_match_sql(spark, odd_dir):
+    got = {(r.model, r.column_name, r.test): r.failures for r in intake.run_data_tests(spark, odd_dir, out_dir=fresh()).collect()}
+    dup = len(duck_rows(odd_dir, reference_sql.DUPLICATE_CLAIM_IDS))
+    nulls = {(m, c): n for m, c, n in duck_rows(odd_dir, reference_sql.CHECK_NOT_NULL)}
+    bad_values = duck_rows(odd_dir, reference_sql.CHECK_ACCEPTED_VALUES)
+    assert len(got) == 8
+    assert got[("silver_claims_model", "claim_id", "unique")] == dup
+    for (m, c), n in nulls.items():
+        assert got[(m, c, "not_null")] == n
+    for c in ("policy_type_norm", "amount_category"):
+        assert got[("silver_claims_model", c, "accepted_values")] == sum(n for col, _, n in bad_values if col == c)
