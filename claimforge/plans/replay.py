@@ -91,7 +91,10 @@ def replay_into(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.d
         "batch_id", "line_no", F.col("claim_id").alias("raw_claim_id"), ERRORS)
     for lo in range(start, end, batches_per_job):
         hi = min(end, lo + batches_per_job)
-        chunk = plan.filter((F.col("load_seq") > lo) & (F.col("load_seq") <= hi))
+        # A chunk holds at most batches_per_job rows, so it is broadcast: claim
+        # rows are matched to their batch's version without being shuffled,
+        # however large one batch is.
+        chunk = F.broadcast(plan.filter((F.col("load_seq") > lo) & (F.col("load_seq") <= hi)))
         versions = chunk.filter("written").select("batch_id", "lake_version")
         (lake.join(versions, "batch_id").select(*LAKE.fieldNames(), "lake_version")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
