@@ -99,7 +99,7 @@ REJECTION_REASON_COUNTS = FEED + "SELECT code, count(*) AS errors FROM errors GR
 
 VALIDATION_RUN_METRICS = FEED + f"""
 SELECT count(*) AS rows_in, count(*) FILTER (WHERE len(codes) = 0) AS valid,
-       count(*) FILTER (WHERE len(codes) > 0) AS invalid, coalesce(sum(len(codes)), 0) AS errors,
+       count(*) FILTER (WHERE len(codes) > 0) AS invalid, CAST(coalesce(sum(len(codes)), 0) AS BIGINT) AS errors,
        {_rate("count(*) FILTER (WHERE len(codes) > 0)", "count(*)", 4)} AS rejection_rate
 FROM feed
 """
