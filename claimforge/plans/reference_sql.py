@@ -367,3 +367,129 @@ BY_REPORT = {
     "check_not_null": CHECK_NOT_NULL,
     "latest_valid_corrections": LATEST_VALID_CORRECTIONS,
 }
+
+
+def _corrections_chain() -> str:
+    """The FEED chain (parsed .. lake) over claim_corrections, with CTE names ending in _c."""
+    import re
+
+    chain = FEED[FEED.index("parsed AS ("):FEED.index("silver AS (")].rstrip().rstrip(",")
+    for name in ("parsed", "feed", "lake"):
+        chain = re.sub(rf"\b{name}\b", f"{name}_c", chain)
+    chain = chain.replace("FROM raw_claims r", "FROM claim_corrections r")
+    return chain.replace("SELECT batch_id, line_no, CAST(id_value AS INTEGER) AS claim_id",
+                         "SELECT correction_id, corrected_at, CAST(id_value AS INTEGER) AS claim_id")
+
+
+VALID_CLAIMS = FEED + """
+SELECT batch_id, line_no, claim_id, accident_date, policy_type, amount, national_id, provider_code FROM lake
+"""
+LAKE_ROWS = FEED + "SELECT * FROM lake"
+LAKE_PARTITION_SALUD_2025 = FEED + "SELECT * FROM lake WHERE policy_type = 'SALUD' AND accident_year = '2025'"
+LAYER_VIEW_SIZES = FEED + """
+SELECT 'bronze' AS view, count(*) AS rows FROM raw_claims
+UNION ALL SELECT 'silver', count(*) FROM lake
+UNION ALL SELECT 'gold', count(*) FROM lake
+"""
+MODEL_TABLE_SIZES = FEED + """
+SELECT 'silver_claims_model' AS model, count(*) AS rows FROM silver
+UNION ALL SELECT 'monthly_kpi_mart', count(*) FROM (SELECT DISTINCT year_month, policy_type_norm, accident_month FROM silver)
+UNION ALL SELECT 'provider_scorecard_mart', count(*) FROM (SELECT DISTINCT provider_code, policy_type_norm FROM silver)
+"""
+DATA_TEST_RESULTS = FEED + """
+, kpi AS (SELECT year_month, count(*) AS claims FROM silver GROUP BY year_month, policy_type_norm, accident_month),
+card AS (SELECT provider_code FROM silver GROUP BY provider_code, policy_type_norm),
+t AS (
+  SELECT 'silver_claims_model' AS model, 'claim_id' AS column_name, 'unique' AS test,
+         (SELECT count(*) FROM (SELECT claim_id FROM silver WHERE claim_id IS NOT NULL
+                                GROUP BY claim_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'silver_claims_model', 'claim_id', 'not_null', (SELECT count(*) FROM silver WHERE claim_id IS NULL)
+  UNION ALL SELECT 'silver_claims_model', 'amount', 'not_null', (SELECT count(*) FROM silver WHERE amount IS NULL)
+  UNION ALL SELECT 'silver_claims_model', 'policy_type_norm', 'accepted_values',
+            (SELECT count(*) FROM silver WHERE policy_type_norm NOT IN ('HOGAR', 'COCHE', 'SALUD'))
+  UNION ALL SELECT 'silver_claims_model', 'amount_category', 'accepted_values',
+            (SELECT count(*) FROM silver WHERE amount_category NOT IN ('BAJO', 'MEDIO', 'ALTO'))
+  UNION ALL SELECT 'monthly_kpi_mart', 'year_month', 'not_null', (SELECT count(*) FROM kpi WHERE year_month IS NULL)
+  UNION ALL SELECT 'monthly_kpi_mart', 'claims', 'not_null', (SELECT count(*) FROM kpi WHERE claims IS NULL)
+  UNION ALL SELECT 'provider_scorecard_mart', 'provider_code', 'not_null',
+            (SELECT count(*) FROM card WHERE provider_code IS NULL))
+SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM t
+"""
+_LOADS = FEED + """
+, loaded AS (SELECT batch_id, loaded_at FROM claim_batches WHERE source_format = 'table' AND loaded_at IS NOT NULL),
+per AS (SELECT batch_id, count(*) AS rows_in, count(*) FILTER (WHERE len(codes) = 0) AS valid,
+               count(*) FILTER (WHERE len(codes) > 0) AS invalid FROM feed GROUP BY batch_id),
+j AS (SELECT l.batch_id, l.loaded_at, coalesce(p.rows_in, 0) AS rows_in, coalesce(p.valid, 0) AS valid,
+             coalesce(p.invalid, 0) AS invalid, coalesce(p.valid, 0) > 0 AS written
+      FROM loaded l LEFT JOIN per p USING (batch_id)),
+loads AS (SELECT *, row_number() OVER (ORDER BY loaded_at, batch_id) AS load_seq,
+                 sum(CASE WHEN written THEN 1 ELSE 0 END) OVER (ORDER BY loaded_at, batch_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS writes
+          FROM j)
+"""
+REPLAYED_LOADS = _LOADS + """
+SELECT CAST(load_seq AS INTEGER) AS load_seq, batch_id, rows_in, valid, invalid, written,
+       CAST(CASE WHEN writes > 0 THEN writes - 1 END AS BIGINT) AS lake_version
+FROM loads ORDER BY load_seq
+"""
+LAKE_AT_2025_06_30 = _LOADS + """
+SELECT * FROM lake WHERE batch_id = (
+  SELECT batch_id FROM loads WHERE written AND loaded_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00'
+  ORDER BY load_seq DESC LIMIT 1)
+"""
+UPSERTED_LAKE = FEED + ", " + _corrections_chain() + """,
+winners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id
+                                                  ORDER BY corrected_at DESC, correction_id DESC) AS rk
+                           FROM lake_c) WHERE rk = 1)
+SELECT batch_id, line_no, CAST(NULL AS BIGINT) AS correction_id, claim_id, accident_date, policy_type, amount,
+       national_id, provider_code, accident_year, amount_band
+FROM lake WHERE claim_id NOT IN (SELECT claim_id FROM winners)
+UNION ALL
+SELECT CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), correction_id, claim_id, accident_date, policy_type, amount,
+       national_id, provider_code, accident_year, amount_band
+FROM winners
+"""
+_FIELD_OF = """CASE WHEN e.code LIKE 'id_%' THEN 'claim_id' WHEN e.code LIKE 'date_%' THEN 'accident_date'
+       WHEN e.code LIKE 'type_%' THEN 'policy_type' WHEN e.code LIKE 'amount_%' THEN 'amount'
+       WHEN e.code LIKE 'nid_%' THEN 'national_id' ELSE 'provider_code' END"""
+_INPUT_OF = """CASE WHEN e.code LIKE 'id_%' THEN q.claim_id WHEN e.code LIKE 'date_%' THEN q.accident_date
+       WHEN e.code LIKE 'type_%' THEN q.policy_type WHEN e.code LIKE 'amount_%' THEN q.amount
+       WHEN e.code LIKE 'nid_%' THEN q.national_id ELSE q.provider_code END"""
+QUARANTINED_ROWS = FEED + f"""
+, q AS (SELECT row_number() OVER () AS rid, * FROM feed WHERE len(codes) > 0),
+e AS (SELECT rid, unnest(codes) AS code, unnest(range(1, len(codes) + 1)) AS pos FROM q)
+SELECT q.batch_id, q.line_no, q.claim_id AS raw_claim_id,
+       list({{'field': {_FIELD_OF}, 'code': e.code, 'input': {_INPUT_OF}}} ORDER BY e.pos) AS errors,
+       {{'claim_id': q.claim_id, 'accident_date': q.accident_date, 'policy_type': q.policy_type,
+         'amount': q.amount, 'national_id': q.national_id, 'provider_code': q.provider_code}} AS original
+FROM q JOIN e USING (rid)
+GROUP BY q.rid, q.batch_id, q.line_no, q.claim_id, q.accident_date, q.policy_type, q.amount, q.national_id,
+         q.provider_code
+"""
+FIRST_REJECTED_SAMPLES = FEED + """
+SELECT batch_id, line_no, claim_id AS raw_claim_id, codes FROM feed WHERE len(codes) > 0
+ORDER BY batch_id, line_no LIMIT 3
+"""
+
+BY_REPORT["quarantine_claims"] = QUARANTINED_ROWS
+BY_REPORT["audit_samples"] = FIRST_REJECTED_SAMPLES
+
+# Jobs that write, and streams: each returns rows the statements state.
+BY_JOB = {
+    "validate_claim_batch": VALID_CLAIMS,
+    "write_claims_jsonl": VALID_CLAIMS,
+    "stream_validate_claims": VALID_CLAIMS,
+    "load_claims_lake": LAKE_ROWS,
+    "stream_load_lake": LAKE_ROWS,
+    "read_lake_partitions": LAKE_PARTITION_SALUD_2025,
+    "layer_views": LAYER_VIEW_SIZES,
+    "build_claim_models": MODEL_TABLE_SIZES,
+    "run_data_tests": DATA_TEST_RESULTS,
+    "claims_end_to_end": GOLD_INTAKE_SUMMARY,
+    "stream_rejection_counts": REJECTION_REASON_COUNTS,
+    "stream_cost_by_type": GOLD_COST_BY_TYPE,
+    "stream_monthly_kpis": MONTHLY_KPI_MART,
+    "replay_batch_loads": REPLAYED_LOADS,
+    "lake_snapshot_as_of": LAKE_AT_2025_06_30,
+    "upsert_claim_corrections": UPSERTED_LAKE,
+}
