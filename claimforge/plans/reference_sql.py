@@ -471,6 +471,38 @@ SELECT batch_id, line_no, claim_id AS raw_claim_id, codes FROM feed WHERE len(co
 ORDER BY batch_id, line_no LIMIT 3
 """
 
+# Distinct trail lines that are JSON objects, with their first trace_line.
+_TRAIL = r"""
+WITH d AS (SELECT line, min(trace_line) AS trace_line FROM run_trace GROUP BY line),
+r AS (SELECT trace_line, line FROM d WHERE json_valid(line) AND json_type(line) = 'OBJECT')
+"""
+TRAIL_HISTORY = _TRAIL + r"""
+SELECT trace_line, line->>'fase' AS phase, CAST(line->>'timestamp' AS TIMESTAMP) AS logged_at,
+  CAST(CASE WHEN line->>'fase' = 'ingesta' THEN coalesce(line->>'registros_generados', line->>'registros_entrada')
+            ELSE line->>'registros_entrada' END AS BIGINT) AS rows_in,
+  CAST(line->>'registros_validos' AS BIGINT) AS rows_valid, CAST(line->>'registros_invalidos' AS BIGINT) AS rows_invalid,
+  CAST(line->>'registros_salida' AS BIGINT) AS rows_out, CAST(line->>'tasa_rechazo' AS DOUBLE) AS rejection_rate,
+  line->>'output_path' AS output_path, line->>'formato' AS format, CAST(line->>'delta_version' AS BIGINT) AS version,
+  line->>'delta_operacion' AS operation, line->>'estado' AS status,
+  CASE WHEN json_type(line, '$.motivos_rechazo') = 'OBJECT' THEN
+    list_sort(list_transform(json_keys(line, '$.motivos_rechazo'),
+      lambda k: {'message': k, 'n': CAST(json_extract(json_extract(line, '$.motivos_rechazo'), '$."' || k || '"') AS BIGINT)}))
+  END AS reasons
+FROM r
+"""
+LATEST_LAKE_LOADS = _TRAIL + r"""
+, w AS (SELECT line->>'output_path' AS output_path, CAST(line->>'timestamp' AS TIMESTAMP) AS ts,
+               CAST(line->>'delta_version' AS BIGINT) AS v, line->>'delta_operacion' AS op, line->>'estado' AS estado
+        FROM r WHERE starts_with(line->>'fase', 'transformacion') AND line->>'output_path' IS NOT NULL),
+best AS (SELECT output_path, v, op FROM (
+           SELECT *, row_number() OVER (PARTITION BY output_path ORDER BY v DESC, ts DESC, op DESC) AS rk
+           FROM w WHERE estado = 'ok' AND v IS NOT NULL) WHERE rk = 1)
+SELECT p.output_path, coalesce(b.v, 0) AS latest_version, coalesce(b.op, 'WRITE') AS operation, p.last_write_at
+FROM (SELECT output_path, max(ts) AS last_write_at FROM w GROUP BY output_path) p LEFT JOIN best b USING (output_path)
+"""
+
+BY_REPORT["run_trace_history"] = TRAIL_HISTORY
+BY_REPORT["audit_latest_load"] = LATEST_LAKE_LOADS
 BY_REPORT["quarantine_claims"] = QUARANTINED_ROWS
 BY_REPORT["audit_samples"] = FIRST_REJECTED_SAMPLES
 
