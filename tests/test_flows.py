@@ -226,3 +226,22 @@ def test_data_tests_match_sql(spark, odd_dir):
         assert got[(m, c, "not_null")] == n
     for c in ("policy_type_norm", "amount_category"):
         assert got[("silver_claims_model", c, "accepted_values")] == sum(n for col, _, n in bad_values if col == c)
+
+
+def test_write_metrics_come_from_the_written_rows(spark, odd_dir):
+    out = fresh()
+    m = intake.audit_write_metrics(spark, odd_dir, out_dir=out).collect()
+    assert len(m) == 1
+    lake = intake.read_lake(spark, RunPaths(out).lake)
+    n = lake.count()
+    assert m[0].rows_in == m[0].rows_out == n
+    assert list(m[0].partitions) == sorted(r.policy_type for r in lake.select("policy_type").distinct().collect())
+    assert list(m[0].added_columns) == ["accident_year", "amount_band"] and m[0].status == "ok"
+    assert m[0].output_path == RunPaths(out).lake and m[0].format == "parquet"
+
+
+def test_schema_enforcement_refuses_changed_writes(spark, small_dir):
+    got = {r.attempt: r for r in intake.enforce_lake_schema(spark, small_dir, out_dir=fresh()).collect()}
+    assert got["as stored"].accepted
+    assert not got["extra column"].accepted and "note" in got["extra column"].reason
+    assert not got["amount as float"].accepted and "amount" in got["amount as float"].reason
