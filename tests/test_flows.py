@@ -245,3 +245,25 @@ def test_schema_enforcement_refuses_changed_writes(spark, small_dir):
     assert got["as stored"].accepted
     assert not got["extra column"].accepted and "note" in got["extra column"].reason
     assert not got["amount as float"].accepted and "amount" in got["amount as float"].reason
+
+
+def test_stream_resumes_as_files_arrive(spark, odd_dir):
+    """Files land in a folder over time; each restart picks up only the new ones."""
+    import os
+    import shutil
+
+    base = fresh()
+    shutil.copy(os.path.join(odd_dir, "coverage_rules.parquet"), base)
+    raw = read_table(spark, odd_dir, "raw_claims")
+    batches = sorted(r.batch_id for r in raw.select("batch_id").distinct().collect())
+    landing = os.path.join(base, "raw_claims.parquet")
+    waves = [batches[: len(batches) // 3], batches[len(batches) // 3:]]
+    out = fresh()
+    counts = []
+    for i, wave in enumerate(waves):
+        raw.filter(F.col("batch_id").isin(wave)).write.mode("overwrite").parquet(os.path.join(landing, f"wave={i}"))
+        counts.append(streams.stream_validate_claims(spark, base, out_dir=out).count())
+    expected = duck_rows(odd_dir, VALID_SQL)
+    final = streams.stream_validate_claims(spark, base, out_dir=out).collect()
+    assert counts[0] < counts[1] == len(expected)
+    assert_same_rows(final, expected)
