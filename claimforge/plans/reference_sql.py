@@ -432,6 +432,11 @@ SELECT CAST(load_seq AS INTEGER) AS load_seq, batch_id, rows_in, valid, invalid,
        CAST(CASE WHEN writes > 0 THEN writes - 1 END AS BIGINT) AS lake_version
 FROM loads ORDER BY load_seq
 """
+LAKE_VERSION_HISTORY = _LOADS + """
+SELECT CAST(writes - 1 AS BIGINT) AS lake_version, CAST(load_seq AS INTEGER) AS load_seq, batch_id, loaded_at,
+       valid AS rows, 'WRITE' AS operation
+FROM loads WHERE written ORDER BY lake_version
+"""
 LAKE_AT_2025_06_30 = _LOADS + """
 SELECT * FROM lake WHERE batch_id = (
   SELECT batch_id FROM loads WHERE written AND loaded_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00'
@@ -523,5 +528,6 @@ BY_JOB = {
     "stream_monthly_kpis": MONTHLY_KPI_MART,
     "replay_batch_loads": REPLAYED_LOADS,
     "lake_snapshot_as_of": LAKE_AT_2025_06_30,
+    "lake_version_history": LAKE_VERSION_HISTORY,
     "upsert_claim_corrections": UPSERTED_LAKE,
 }

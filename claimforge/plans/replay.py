@@ -149,3 +149,18 @@ def lake_snapshot_as_of(spark: SparkSession, base_dir: str,
     if version is None:
         version = version_at(spark.read.parquet(f"{paths.root}/load_plan"), at)
     return read_version(spark, paths, version)
+
+
+def lake_version_history(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                         out_dir: str | None = None) -> DataFrame:
+    """One row per replayed lake version: the batch that wrote it, when it was loaded, its rows.
+
+    This is the table history a snapshot reader picks versions or times from.
+    """
+    paths = run_paths(spark, "lake_version_history", out_dir)
+    replay_into(spark, base_dir, paths, as_of)
+    plan = spark.read.parquet(f"{paths.root}/load_plan")
+    return (plan.filter("written")
+            .select("lake_version", "load_seq", "batch_id", "loaded_at", F.col("valid").alias("rows"),
+                    F.lit("WRITE").alias("operation"))
+            .orderBy("lake_version"))
