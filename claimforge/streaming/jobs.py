@@ -134,20 +134,57 @@ def stream_cost_by_type(spark: SparkSession, base_dir: str, as_of: dt.date = DEF
     return spark.read.parquet(target).orderBy(F.desc("total_cost"), "policy_type")
 
 
+def _merge_touched_months(spark: SparkSession, changed: DataFrame, root: str, epoch_id: int) -> None:
+    """Fold a micro-batch's changed histogram rows into the stored histogram and mart.
+
+    ``changed`` carries running totals for the (month, type, amount, provider)
+    cells this micro-batch touched.  Only the months it touches are read,
+    merged (changed cells replace stored ones), written back and turned into
+    mart rows; a replayed micro-batch produces the same merge.
+    """
+    from claimforge.sources.files import delete_own, exists
+
+    keys = ["year_month", "policy_type", "accident_month", "amount", "provider_code"]
+    hist_path, mart_path, stage = f"{root}/histogram", f"{root}/monthly_kpis", f"{root}/_stage/{epoch_id}"
+    # The touched months: at most one per month of accident dates, a small bounded list.
+    months = [r.year_month for r in changed.select("year_month").distinct().collect()]
+    if not months:
+        return
+    merged = changed
+    if exists(spark, hist_path):
+        stored = spark.read.parquet(hist_path).filter(F.col("year_month").isin(months)).select(*keys, "n")
+        merged = stored.join(changed.select(*keys), [stored[k].eqNullSafe(changed[k]) for k in keys],
+                             "left_anti").unionByName(changed.select(*keys, "n"))
+    merged.write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month")
+     .parquet(hist_path))
+    (histogram_kpis(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year_month").parquet(mart_path))
+    delete_own(spark, stage)
+
+
 def stream_monthly_kpis(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                         out_dir: str | None = None) -> DataFrame:
     """The monthly KPI mart, exact median included, kept current as claims arrive.
 
     The streaming state is a histogram: rows counted per (month, type,
-    amount, provider).  Every KPI, the exact median among them, is derived
-    from it, and a late claim updates its old month's group like any other.
+    amount, provider).  In update mode each micro-batch emits only the cells
+    it changed; the months they belong to are merged into a stored histogram
+    and their mart rows recomputed, so a late claim updates its old month and
+    no micro-batch rereads untouched months.
     """
     paths = run_paths(spark, "stream_monthly_kpis", out_dir)
     silver = silver_model(to_lake(valid_claims(_raw_stream(spark, base_dir, as_of))))
     hist = (silver.groupBy("year_month", F.col("policy_type_norm").alias("policy_type"), "accident_month",
                            "amount", "provider_code")
             .agg(F.count(F.lit(1)).alias("n")))
-    # The same histogram the batch mart is derived from; here it is the streaming state.
-    target = f"{paths.root}/monthly_kpis"
-    _run_complete(hist, target, _checkpoint(paths, "monthly_kpis"), histogram_kpis)
-    return spark.read.parquet(target).orderBy(F.desc("year_month"), "policy_type", "accident_month")
+    root = f"{paths.root}/kpi_store"
+    (hist.writeStream.outputMode("update").option("checkpointLocation", _checkpoint(paths, "monthly_kpis"))
+     .foreachBatch(lambda batch, epoch: _merge_touched_months(spark, batch, root, epoch))
+     .trigger(availableNow=True).start().awaitTermination())
+    mart = spark.read.parquet(f"{root}/monthly_kpis")
+    columns = ["year_month", "policy_type", "accident_month", "claims", "amount_total", "amount_avg",
+               "amount_min", "amount_max", "amount_median", "claims_high", "claims_medium", "claims_low",
+               "claims_over_10k", "distinct_providers"]
+    return mart.select(*columns).orderBy(F.desc("year_month"), "policy_type", "accident_month")

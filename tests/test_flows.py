@@ -267,3 +267,20 @@ def test_stream_resumes_as_files_arrive(spark, odd_dir):
     final = streams.stream_validate_claims(spark, base, out_dir=out).collect()
     assert counts[0] < counts[1] == len(expected)
     assert_same_rows(final, expected)
+
+
+def test_kpi_stream_merges_late_claims_into_stored_months(spark, odd_dir):
+    """Claims of the same months arrive in three files; the mart must equal the whole-table one."""
+    import os
+    import shutil
+
+    base = fresh()
+    shutil.copy(os.path.join(odd_dir, "coverage_rules.parquet"), base)
+    raw = read_table(spark, odd_dir, "raw_claims")
+    landing = os.path.join(base, "raw_claims.parquet")
+    out = fresh()
+    for i in range(3):
+        raw.filter(F.pmod(F.col("line_no"), F.lit(3)) == i).write.mode("overwrite").parquet(
+            os.path.join(landing, f"wave={i}"))
+        mart = streams.stream_monthly_kpis(spark, base, out_dir=out)
+    assert_same_rows(mart.collect(), duck_rows(odd_dir, reference_sql.MONTHLY_KPI_MART))
