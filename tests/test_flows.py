@@ -284,3 +284,9 @@ def test_kpi_stream_merges_late_claims_into_stored_months(spark, odd_dir):
             os.path.join(landing, f"wave={i}"))
         mart = streams.stream_monthly_kpis(spark, base, out_dir=out)
     assert_same_rows(mart.collect(), duck_rows(odd_dir, reference_sql.MONTHLY_KPI_MART))
+
+
+def test_export_stream_equals_batch(spark, odd_dir):
+    streamed = streams.stream_legacy_json_export(spark, odd_dir, out_dir=fresh()).collect()
+    batch = intake.validate_legacy_json_export(spark, odd_dir, out_dir=fresh()).collect()
+    assert_same_rows(streamed, batch)

@@ -63,3 +63,21 @@ def test_distinct_insured_exact_when_small(spark, odd_dir):
             assert r.insured_approx == e
         else:
             assert abs(r.insured_approx - e) <= 0.05 * e
+
+
+def test_approx_monthly_median_within_rank_bounds(spark, odd_dir):
+    from claimforge.operators.approx import monthly_median
+    from claimforge.plans.feed import silver_rows
+
+    silver = silver_rows(spark, odd_dir)
+    values: dict[tuple, list[float]] = {}
+    for r in silver.select("year_month", "policy_type_norm", "amount").collect():
+        values.setdefault((r.year_month, r.policy_type_norm), []).append(r.amount)
+    rows = monthly_median(silver).collect()
+    assert len(rows) == len(values)
+    for r in rows:
+        v = sorted(values[(r.year_month, r.policy_type)])
+        n = len(v)
+        assert r.claims == n
+        ranks = [i + 1 for i, x in enumerate(v) if x == r.amount_median_approx]
+        assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
