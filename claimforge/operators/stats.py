@@ -46,53 +46,71 @@ def type_moments(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.groupBy(key).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
 
 
-def histogram_kpis(hist: DataFrame) -> DataFrame:
+# Width (in currency units) of the coarse amount buckets that locate a median.
+MEDIAN_BUCKET_WIDTH = 100.0
+
+
+def histogram_kpis(hist: DataFrame, materialize: bool = True) -> DataFrame:
     """Monthly KPIs from a (month keys, amount, provider, n) histogram of silver rows.
 
-    One window pass per (month, type) group over its histogram rows, ordered
-    by amount: a running count locates the median's two middle positions and
-    whole-group frames give counts, sums, extremes and category counts.  The
-    distinct providers of a group are at most the providers the rules allow,
-    so their set is a bounded buffer.  The follow-up aggregate runs on the
-    window's partitioning, adding no shuffle.
+    Counts, sums, extremes, category counts and distinct providers add up
+    from coarse amount buckets (width ``MEDIAN_BUCKET_WIDTH``), so one month
+    of one type never has to sit in one task however many claims it has:
+    its bucket rows are bounded by the largest amount cap over the width.  A
+    running count over the buckets finds the one or two buckets holding the
+    middle positions, and only the cells inside those are ranked for the
+    exact, interpolated median.  The histogram is read twice, so it is first
+    checkpointed to the shared folder (unless it is already stored).
     """
     from claimforge.functions.bands import model_category
+    from claimforge.session import shared_dir
 
     keys = ["year_month", "policy_type", "accident_month"]
+    if materialize:
+        shared_dir(hist.sparkSession)
+        hist = hist.checkpoint(eager=True)
     n, a = F.col("n"), F.col("amount")
     cat = model_category(a)
-    w = Window.partitionBy(*keys).orderBy("amount", "provider_code")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def total(x):
-        return F.sum(x).over(whole)
-
-    h = hist.select(
-        *keys, "amount", "n",
-        F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        total(n).alias("claims"), total(a * n).alias("amount_total"),
-        F.min(a).over(whole).alias("amount_min"), F.max(a).over(whole).alias("amount_max"),
-        total(F.when(cat == "ALTO", n).otherwise(0)).alias("claims_high"),
-        total(F.when(cat == "MEDIO", n).otherwise(0)).alias("claims_medium"),
-        total(F.when(cat == "BAJO", n).otherwise(0)).alias("claims_low"),
-        total(F.when(a > 10000, n).otherwise(0)).alias("claims_over_10k"),
-        F.size(F.collect_set("provider_code").over(whole)).alias("distinct_providers"))
-    lo = F.floor((F.col("claims") - 1) / 2)
-    hi = F.ceil((F.col("claims") - 1) / 2)
-    first = F.col("_cum") - n
-    figures = ["claims", "amount_total", "amount_min", "amount_max", "claims_high", "claims_medium",
-               "claims_low", "claims_over_10k", "distinct_providers"]
-    # The histogram rows covering the two middle positions; every group has one.
-    mid = h.filter((F.col("_cum") > lo) & (first <= hi)).select(
-        *keys, *figures,
-        F.when((first <= lo) & (F.col("_cum") > lo), a).alias("_vlo"),
-        F.when((first <= hi) & (F.col("_cum") > hi), a).alias("_vhi"))
-    g = mid.groupBy(*keys).agg(*[F.first(c).alias(c) for c in figures],
-                               F.max("_vlo").alias("_vlo"), F.max("_vhi").alias("_vhi"))
-    pos = (F.col("claims") - 1) / 2
+    bucket = F.floor(a / MEDIAN_BUCKET_WIDTH).alias("_b")
+    per_bucket = hist.groupBy(*keys, bucket).agg(
+        F.sum(n).alias("n"), F.sum(a * n).alias("_sum"), F.min(a).alias("_min"), F.max(a).alias("_max"),
+        F.sum(F.when(cat == "ALTO", n).otherwise(0)).alias("_high"),
+        F.sum(F.when(cat == "MEDIO", n).otherwise(0)).alias("_medium"),
+        F.sum(F.when(cat == "BAJO", n).otherwise(0)).alias("_low"),
+        F.sum(F.when(a > 10000, n).otherwise(0)).alias("_over"),
+        # At most the providers the rules allow for the type: a bounded set.
+        F.collect_set("provider_code").alias("_providers"))
+    figures = per_bucket.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("claims"), F.sum("_sum").alias("amount_total"),
+        F.min("_min").alias("amount_min"), F.max("_max").alias("amount_max"),
+        F.sum("_high").cast("bigint").alias("claims_high"), F.sum("_medium").cast("bigint").alias("claims_medium"),
+        F.sum("_low").cast("bigint").alias("claims_low"), F.sum("_over").cast("bigint").alias("claims_over_10k"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_providers")))).cast("bigint").alias("distinct_providers"))
+
+    w = Window.partitionBy(*keys).orderBy("_b")
+    cum = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    tot = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    pb = per_bucket.select(*keys, "_b", "n", cum.alias("_cum"), tot.alias("_tot"))
+    lo, hi = F.floor((F.col("_tot") - 1) / 2), F.ceil((F.col("_tot") - 1) / 2)
+    before = F.col("_cum") - F.col("n")
+    # One or two buckets per group: broadcast size is bounded by the number of groups.
+    middle = pb.filter((F.col("_cum") > lo) & (before <= hi)).select(*keys, "_b", before.alias("_before"), "_tot")
+    cells = (hist.groupBy(*keys, "amount").agg(F.sum(n).alias("n")).withColumn("_b", bucket)
+             .join(F.broadcast(middle), [*keys, "_b"]))
+    w2 = Window.partitionBy(*keys, "_b").orderBy("amount")
+    ccum = F.col("_before") + F.sum("n").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    c = cells.select(*keys, "amount", "n", "_tot", ccum.alias("_cum"))
+    lo, hi = F.floor((F.col("_tot") - 1) / 2), F.ceil((F.col("_tot") - 1) / 2)
+    first = F.col("_cum") - F.col("n")
+    med = c.groupBy(*keys).agg(
+        F.max(F.when((first <= lo) & (F.col("_cum") > lo), F.col("amount"))).alias("_vlo"),
+        F.max(F.when((first <= hi) & (F.col("_cum") > hi), F.col("amount"))).alias("_vhi"),
+        F.max("_tot").alias("_tot"))
+    pos = (F.col("_tot") - 1) / 2
     frac = pos - F.floor(pos)
-    return g.select(*keys, F.col("claims").cast("bigint"), "amount_total",
-                    (F.col("amount_total") / F.col("claims")).alias("amount_avg"), "amount_min", "amount_max",
-                    (F.col("_vlo") * (1 - frac) + F.col("_vhi") * frac).alias("amount_median"),
-                    *[F.col(c).cast("bigint") for c in ("claims_high", "claims_medium", "claims_low",
-                                                         "claims_over_10k", "distinct_providers")])
+    # Both sides hold one row per group.
+    out = figures.join(med, keys, "left")
+    return out.select(*keys, "claims", "amount_total", (F.col("amount_total") / F.col("claims")).alias("amount_avg"),
+                      "amount_min", "amount_max",
+                      (F.col("_vlo") * (1 - frac) + F.col("_vhi") * frac).alias("amount_median"),
+                      "claims_high", "claims_medium", "claims_low", "claims_over_10k", "distinct_providers")

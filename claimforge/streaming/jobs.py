@@ -159,7 +159,7 @@ def _merge_touched_months(spark: SparkSession, changed: DataFrame, root: str, ep
     staged = spark.read.parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month")
      .parquet(hist_path))
-    (histogram_kpis(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (histogram_kpis(staged, materialize=False).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year_month").parquet(mart_path))
     delete_own(spark, stage)
 
