@@ -5,40 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Width (in currency units) of the coarse value buckets that locate a median.
+MEDIAN_BUCKET_WIDTH = 100.0
+
 
-def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median",
+                 width: float | None = None) -> DataFrame:
     """Exact median per group, interpolated between the two middle values.
 
-    The values are first reduced to a histogram of (group, value, count) with a
-    partial (map-side) aggregation, so a group's rows never travel one by one;
-    a running count over each group's distinct values then finds the middle.
+    The values are reduced to a (group, value, count) histogram with a
+    map-side partial aggregation and checkpointed once; the median is then
+    found by :func:`weighted_median` without any task holding a whole group.
     Groups whose values are all NULL get no row.
     """
+    from claimforge.session import shared_dir
+
     hist = (df.filter(F.col(value).isNotNull()).groupBy(*keys, value)
             .agg(F.count(F.lit(1)).alias("_n")))
-    return weighted_median(hist, keys, value, "_n", out)
-
-
-def weighted_median(hist: DataFrame, keys: list[str], value: str, weight: str, out: str = "median") -> DataFrame:
-    """Exact interpolated median per group of a (keys, value, count) histogram."""
-    w = Window.partitionBy(*keys).orderBy(value)
-    cum = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tot = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    h = hist.filter(F.col(value).isNotNull()).select(*keys, value, F.col(weight).alias("_n"),
-                                                     cum.alias("_cum"), tot.alias("_tot"))
-    lo = F.floor((F.col("_tot") - 1) / 2)
-    hi = F.ceil((F.col("_tot") - 1) / 2)
-    first = F.col("_cum") - F.col("_n")
-    # Keep only the (at most two) distinct values covering 0-based positions lo and hi.
-    mid = h.filter((F.col("_cum") > lo) & (first <= hi)).select(
-        *keys, "_tot",
-        F.when((first <= lo) & (F.col("_cum") > lo), F.col(value)).alias("_vlo"),
-        F.when((first <= hi) & (F.col("_cum") > hi), F.col(value)).alias("_vhi"))
+    shared_dir(df.sparkSession)
+    return weighted_median(hist.checkpoint(eager=True), keys, value, "_n", out, width)
+
+
+def weighted_median(cells: DataFrame, keys: list[str], value: str, weight: str, out: str = "median",
+                    width: float | None = None) -> DataFrame:
+    """Exact interpolated median per group of (keys, value, count) cells.
+
+    Two levels keep every task bounded even when one group holds a third of
+    all rows: counts per coarse value bucket (``floor(value / width)``) run
+    through a window of at most (value range / width) rows per group to find
+    the one or two buckets holding the middle positions, and only the cells
+    of those buckets are ranked.  ``cells`` is read twice, so pass a stored or
+    checkpointed frame.
+    """
+    width = width or MEDIAN_BUCKET_WIDTH
+    v, n = F.col(value), F.col(weight)
+    bucket = F.floor(v / width)
+    per_bucket = (cells.filter(v.isNotNull()).groupBy(*keys, bucket.alias("_b"))
+                  .agg(F.sum(n).alias("_bn")))
+    w = Window.partitionBy(*keys).orderBy("_b")
+    cum = F.sum("_bn").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    tot = F.sum("_bn").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    pb = per_bucket.select(*keys, "_b", "_bn", cum.alias("_cum"), tot.alias("_tot"))
+    lo, hi = F.floor((F.col("_tot") - 1) / 2), F.ceil((F.col("_tot") - 1) / 2)
+    before = F.col("_cum") - F.col("_bn")
+    # One or two buckets per group: the broadcast is bounded by the number of groups.
+    middle = pb.filter((F.col("_cum") > lo) & (before <= hi)).select(*keys, "_b", before.alias("_before"), "_tot")
+    picked = (cells.filter(v.isNotNull()).select(*keys, value, weight, bucket.alias("_b"))
+              .join(F.broadcast(middle), [*keys, "_b"]))
+    w2 = Window.partitionBy(*keys, "_b").orderBy(value)
+    ccum = F.col("_before") + F.sum(n).over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    c = picked.select(*keys, value, weight, "_tot", ccum.alias("_cum"))
+    first = F.col("_cum") - n
+    med = c.groupBy(*keys).agg(
+        F.max(F.when((first <= lo) & (F.col("_cum") > lo), v)).alias("_vlo"),
+        F.max(F.when((first <= hi) & (F.col("_cum") > hi), v)).alias("_vhi"),
+        F.max("_tot").alias("_tot"))
     pos = (F.col("_tot") - 1) / 2
-    agg = mid.groupBy(*keys).agg(F.max("_vlo").alias("_vlo"), F.max("_vhi").alias("_vhi"),
-                                 F.max("_tot").alias("_tot"))
     frac = pos - F.floor(pos)
-    return agg.select(*keys, (F.col("_vlo") * (1 - frac) + F.col("_vhi") * frac).alias(out))
+    return med.select(*keys, (F.col("_vlo") * (1 - frac) + F.col("_vhi") * frac).alias(out))
 
 
 def type_moments(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -46,20 +70,15 @@ def type_moments(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.groupBy(key).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
 
 
-# Width (in currency units) of the coarse amount buckets that locate a median.
-MEDIAN_BUCKET_WIDTH = 100.0
-
-
 def histogram_kpis(hist: DataFrame, materialize: bool = True) -> DataFrame:
     """Monthly KPIs from a (month keys, amount, provider, n) histogram of silver rows.
 
     Counts, sums, extremes, category counts and distinct providers add up
     from coarse amount buckets (width ``MEDIAN_BUCKET_WIDTH``), so one month
     of one type never has to sit in one task however many claims it has:
-    its bucket rows are bounded by the largest amount cap over the width.  A
-    running count over the buckets finds the one or two buckets holding the
-    middle positions, and only the cells inside those are ranked for the
-    exact, interpolated median.  The histogram is read twice, so it is first
+    its bucket rows are bounded by the largest amount cap over the width.
+    The exact, interpolated median comes from :func:`weighted_median` over
+    the same cells.  The histogram is read more than once, so it is first
     checkpointed to the shared folder (unless it is already stored).
     """
     from claimforge.functions.bands import model_category
@@ -87,30 +106,9 @@ def histogram_kpis(hist: DataFrame, materialize: bool = True) -> DataFrame:
         F.sum("_low").cast("bigint").alias("claims_low"), F.sum("_over").cast("bigint").alias("claims_over_10k"),
         F.size(F.array_distinct(F.flatten(F.collect_list("_providers")))).cast("bigint").alias("distinct_providers"))
 
-    w = Window.partitionBy(*keys).orderBy("_b")
-    cum = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tot = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    pb = per_bucket.select(*keys, "_b", "n", cum.alias("_cum"), tot.alias("_tot"))
-    lo, hi = F.floor((F.col("_tot") - 1) / 2), F.ceil((F.col("_tot") - 1) / 2)
-    before = F.col("_cum") - F.col("n")
-    # One or two buckets per group: broadcast size is bounded by the number of groups.
-    middle = pb.filter((F.col("_cum") > lo) & (before <= hi)).select(*keys, "_b", before.alias("_before"), "_tot")
-    cells = (hist.groupBy(*keys, "amount").agg(F.sum(n).alias("n")).withColumn("_b", bucket)
-             .join(F.broadcast(middle), [*keys, "_b"]))
-    w2 = Window.partitionBy(*keys, "_b").orderBy("amount")
-    ccum = F.col("_before") + F.sum("n").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    c = cells.select(*keys, "amount", "n", "_tot", ccum.alias("_cum"))
-    lo, hi = F.floor((F.col("_tot") - 1) / 2), F.ceil((F.col("_tot") - 1) / 2)
-    first = F.col("_cum") - F.col("n")
-    med = c.groupBy(*keys).agg(
-        F.max(F.when((first <= lo) & (F.col("_cum") > lo), F.col("amount"))).alias("_vlo"),
-        F.max(F.when((first <= hi) & (F.col("_cum") > hi), F.col("amount"))).alias("_vhi"),
-        F.max("_tot").alias("_tot"))
-    pos = (F.col("_tot") - 1) / 2
-    frac = pos - F.floor(pos)
+    med = weighted_median(hist, keys, "amount", "n", "amount_median")
     # Both sides hold one row per group.
     out = figures.join(med, keys, "left")
     return out.select(*keys, "claims", "amount_total", (F.col("amount_total") / F.col("claims")).alias("amount_avg"),
-                      "amount_min", "amount_max",
-                      (F.col("_vlo") * (1 - frac) + F.col("_vhi") * frac).alias("amount_median"),
+                      "amount_min", "amount_max", "amount_median",
                       "claims_high", "claims_medium", "claims_low", "claims_over_10k", "distinct_providers")

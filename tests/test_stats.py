@@ -81,3 +81,21 @@ def test_approx_monthly_median_within_rank_bounds(spark, odd_dir):
         assert r.claims == n
         ranks = [i + 1 for i, x in enumerate(v) if x == r.amount_median_approx]
         assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
+
+
+def test_exact_median_across_bucket_edges(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [("edge", 99.0), ("edge", 100.0)]  # middle pair split across two buckets
+    rows += [("hot", round(rng.uniform(0.01, 5000), 2)) for _ in range(5001)]  # one large group
+    rows += [("dup", x) for x in (300.0, 300.0, 300.0, 100.0, 700.0, 700.0)]
+    rows += [(f"g{i}", round(rng.uniform(1, 100000), 2)) for i in range(20) for _ in range(rng.randint(1, 40))]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.median for r in exact_median(df, ["k"], "v").collect()}
+    groups: dict[str, list[float]] = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    assert got.keys() == groups.keys()
+    for k, vals in groups.items():
+        assert abs(got[k] - statistics.median(vals)) < 1e-9, k
