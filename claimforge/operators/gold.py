@@ -119,21 +119,25 @@ def rejection_rate_by_month(annotated: DataFrame, session_tz: str = "UTC") -> Da
 def batch_quality(annotated: DataFrame, batches: DataFrame) -> DataFrame:
     """Per table-format export batch: rejection rate vs declared rate and top error.
 
-    Rows are aggregated per batch before the join, so a batch holding a large
-    share of the feed never meets the batch table row by row.
+    One pass over the feed: each row's codes are exploded (a valid row gives
+    one row with no code), counted per (batch, code) map-side, then rolled up
+    per batch.  Only per-batch rows meet the batch table, so a batch holding
+    a large share of the feed is reduced before the join.
     """
-    per_batch = annotated.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows_in"), F.count_if(F.size(ERRORS) == 0).alias("valid"),
-        F.count_if(F.size(ERRORS) > 0).alias("invalid"))
-    per_code = (error_list(annotated).groupBy("batch_id", "code").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("batch_id")
-                .agg(F.min_by("code", F.struct(-F.col("n"), F.col("code"))).alias("top_code")))
+    from claimforge.functions.codes import codes_of
+
+    exploded = annotated.select("batch_id", F.posexplode_outer(codes_of(F.col(ERRORS))).alias("pos", "code"))
+    first_of_row = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_code = exploded.groupBy("batch_id", "code").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(first_of_row).alias("rows"))
+    per_batch = per_code.groupBy("batch_id").agg(
+        F.sum("rows").alias("rows_in"), F.sum(F.when(F.col("code").isNull(), F.col("rows"))).alias("valid"),
+        F.min_by("code", F.when(F.col("code").isNotNull(), F.struct(-F.col("n"), F.col("code")))).alias("top_code"))
     table_batches = batches.filter(F.col("source_format") == "table").select(
         "batch_id", "source_system", "configured_error_rate")
-    j = table_batches.join(per_batch, "batch_id", "left").join(per_code, "batch_id", "left")
+    j = table_batches.join(per_batch, "batch_id", "left")
     rows_in = F.coalesce(F.col("rows_in"), F.lit(0)).cast("bigint")
-    return j.select("batch_id", "source_system", rows_in.alias("rows_in"),
-                    F.coalesce(F.col("valid"), F.lit(0)).cast("bigint").alias("valid"),
-                    F.coalesce(F.col("invalid"), F.lit(0)).cast("bigint").alias("invalid"),
-                    rate(F.col("invalid"), rows_in, 4).alias("rejection_rate"),
+    valid = F.coalesce(F.col("valid"), F.lit(0)).cast("bigint")
+    return j.select("batch_id", "source_system", rows_in.alias("rows_in"), valid.alias("valid"),
+                    (rows_in - valid).alias("invalid"), rate(rows_in - valid, rows_in, 4).alias("rejection_rate"),
                     "configured_error_rate", "top_code")
