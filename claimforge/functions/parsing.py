@@ -14,6 +14,7 @@ ID_TEXT = r"^[0-9]+(\.0+)?$"
 AMOUNT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
 NATIONAL_ID_TEXT = r"^[0-9]{8}[A-Z]$"
+TIME_OF_DAY = r"^T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 BLANK_TEXT = r"^\s*$"
 
 
@@ -47,8 +48,9 @@ def accident_date_value(c: Column) -> Column:
     """
     day = F.call_function("try_to_date", F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
     has_time = F.length(c) > 10
-    time_ok = F.call_function("try_to_timestamp", F.substring(c, 1, 19),
-                              F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNotNull()
+    # A wall-clock time checked by its digits, so the session time zone (and
+    # its daylight-saving gaps) cannot change the verdict.
+    time_ok = F.substring(c, 11, 9).rlike(TIME_OF_DAY)
     shape_ok = c.rlike(DATE_TEXT) & (F.substring(c, 1, 4) != F.lit("0000"))
     return F.when(shape_ok & (~has_time | time_ok), day)
 
