@@ -91,9 +91,7 @@ def outcome_rows(annotated: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     single pass over the input.
     """
     ok = F.size(ERRORS) == 0
-    typed = [F.when(ok, col).alias(name) for col, name in
-             zip(typed_claim_columns(), ["claim_id", "accident_date", "policy_type", "amount", "national_id",
-                                         "provider_code"])]
+    typed = [F.when(ok, col).alias(name) for col, name in zip(typed_claim_columns(), VALID_CLAIMS.fieldNames()[2:])]
     return annotated.select(
         *keys, *typed,
         F.when(~ok, F.col("claim_id")).alias("raw_claim_id"),
