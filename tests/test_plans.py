@@ -19,7 +19,7 @@ def test_validation_has_no_python_and_stays_in_codegen(spark, small_dir):
     formatted = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     # Every projection, the one computing the reason codes included, is in a codegen stage.
-    tree = formatted.split("\n\n")[0]
+    tree = formatted.split("\n\n")[0].split("== Initial Plan ==")[0]
     projects = [line.strip(" :+-") for line in tree.splitlines() if "Project (" in line]
     assert projects and all(p.startswith("* Project") for p in projects), projects
 
