@@ -28,14 +28,25 @@ def validated_feed(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_
     return annotate(spread(read_table(spark, base_dir, "raw_claims")), rules_of(spark, base_dir, as_of))
 
 
-def lake_rows(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The rows the lake holds after loading the raw feed: valid claims, enriched."""
+def lake_rows(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+              lake_path: str | None = None) -> DataFrame:
+    """The rows the lake holds after loading the raw feed: valid claims, enriched.
+
+    With ``lake_path`` the stored lake is read instead (columns pruned,
+    partitions filtered by the scan), which is how reports run once a load
+    has written it.
+    """
+    if lake_path:
+        from claimforge.sources.lake import read_lake
+
+        return read_lake(spark, lake_path)
     return to_lake(valid_claims(validated_feed(spark, base_dir, as_of)))
 
 
-def silver_rows(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def silver_rows(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                lake_path: str | None = None) -> DataFrame:
     """The silver claims model over the lake rows."""
-    return silver_model(lake_rows(spark, base_dir, as_of))
+    return silver_model(lake_rows(spark, base_dir, as_of, lake_path))
 
 
 def validated_lines(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -1,8 +1,8 @@
 """Read-only reports over a folder of source tables, one function per report.
 
 Each takes ``(spark, base_dir)`` and returns a DataFrame without running it.
-Reports over the lake derive its rows from the raw feed in the same plan;
-reports that must read a stored lake or trail live in :mod:`intake`.
+Reports over the lake derive its rows from the raw feed in the same plan, or,
+given ``lake_path``, read a lake a load has already written.
 """
 
 from __future__ import annotations
@@ -117,86 +117,102 @@ def bronze_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Silver -----------------------------------------------------------------------
 
-def silver_base(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def silver_base(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Lake claims with integer accident year and month."""
-    return silver.base(lake_rows(spark, base_dir, as_of))
+    return silver.base(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def silver_amount_by_type_year(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def silver_amount_by_type_year(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Mean, min and max amount per type and year."""
-    return silver.amount_by_type_year(lake_rows(spark, base_dir, as_of))
+    return silver.amount_by_type_year(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def silver_seasonality(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def silver_seasonality(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Claims per calendar month and type."""
-    return silver.seasonality(lake_rows(spark, base_dir, as_of))
+    return silver.seasonality(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def silver_provider_activity(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def silver_provider_activity(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Claims and amount per type and provider."""
-    return silver.provider_activity(lake_rows(spark, base_dir, as_of))
+    return silver.provider_activity(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def silver_amount_segments(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def silver_amount_segments(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Claims per type and four-way amount segment."""
-    return silver.amount_segments(lake_rows(spark, base_dir, as_of))
+    return silver.amount_segments(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def silver_provider_mismatch(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def silver_provider_mismatch(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Lake claims whose provider is not allowed for their type (should be empty)."""
-    return silver.provider_mismatch(lake_rows(spark, base_dir, as_of), rules_of(spark, base_dir, as_of))
+    return silver.provider_mismatch(lake_rows(spark, base_dir, as_of, lake_path), rules_of(spark, base_dir, as_of))
 
 
-def count_by_policy_type(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def count_by_policy_type(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Lake rows per policy type."""
-    return silver.count_by_type(lake_rows(spark, base_dir, as_of))
+    return silver.count_by_type(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def monthly_seasonal_index(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def monthly_seasonal_index(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Each calendar month's share of its type's claimed amount."""
-    return silver.seasonal_index(lake_rows(spark, base_dir, as_of))
+    return silver.seasonal_index(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def macro_amount_band_counts(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def macro_amount_band_counts(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Claims and amount per type under the three-way banding."""
-    return silver.macro_band_counts(lake_rows(spark, base_dir, as_of))
+    return silver.macro_band_counts(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def lake_partition_profile(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def lake_partition_profile(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Rows, amount and row share per lake partition."""
-    return silver.partition_profile(lake_rows(spark, base_dir, as_of))
+    return silver.partition_profile(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def silver_claims_model(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def silver_claims_model(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """The silver claims model."""
-    return silver_rows(spark, base_dir, as_of)
+    return silver_rows(spark, base_dir, as_of, lake_path)
 
 
-def duplicate_claim_ids(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def duplicate_claim_ids(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Claim ids occurring in more than one silver row."""
-    return checks.duplicates(silver_rows(spark, base_dir, as_of), "claim_id")
+    return checks.duplicates(silver_rows(spark, base_dir, as_of, lake_path), "claim_id")
 
 
 # Gold -------------------------------------------------------------------------
 
-def gold_cost_by_type(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def gold_cost_by_type(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Claims, cost, mean cost and share of cost per policy type."""
-    return gold.cost_by_type(lake_rows(spark, base_dir, as_of))
+    return gold.cost_by_type(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def gold_yearly_change(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def gold_yearly_change(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Yearly cost per type and change from the previous year present."""
-    return gold.yearly_change(lake_rows(spark, base_dir, as_of))
+    return gold.yearly_change(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def gold_provider_rank(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def gold_provider_rank(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Providers ranked by cost within each type."""
-    return gold.provider_rank(lake_rows(spark, base_dir, as_of))
+    return gold.provider_rank(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def gold_outliers_2sigma(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def gold_outliers_2sigma(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Claims more than two deviations above their type's mean."""
-    return gold.outliers_2sigma(lake_rows(spark, base_dir, as_of), rules_of(spark, base_dir, as_of))
+    return gold.outliers_2sigma(lake_rows(spark, base_dir, as_of, lake_path), rules_of(spark, base_dir, as_of))
 
 
 def gold_intake_summary(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -204,41 +220,48 @@ def gold_intake_summary(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAUL
     return gold.intake_summary(validated_feed(spark, base_dir, as_of))
 
 
-def monthly_kpi_mart(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def monthly_kpi_mart(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Monthly KPIs per normalised policy type."""
-    return marts.monthly_kpis(silver_rows(spark, base_dir, as_of))
+    return marts.monthly_kpis(silver_rows(spark, base_dir, as_of, lake_path))
 
 
-def provider_scorecard_mart(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def provider_scorecard_mart(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Provider scorecard per normalised policy type."""
-    return marts.provider_scorecard(silver_rows(spark, base_dir, as_of))
+    return marts.provider_scorecard(silver_rows(spark, base_dir, as_of, lake_path))
 
 
-def outliers_3sigma(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def outliers_3sigma(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Claims outside three deviations of their normalised type's mean."""
-    return marts.outliers_3sigma(silver_rows(spark, base_dir, as_of), rules_of(spark, base_dir, as_of))
+    return marts.outliers_3sigma(silver_rows(spark, base_dir, as_of, lake_path), rules_of(spark, base_dir, as_of))
 
 
-def top_providers(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def top_providers(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """The ten provider groups with the largest claimed amount."""
-    return marts.top_providers(marts.provider_scorecard(silver_rows(spark, base_dir, as_of)))
+    return marts.top_providers(marts.provider_scorecard(silver_rows(spark, base_dir, as_of, lake_path)))
 
 
 # Approximate -------------------------------------------------------------------
 
-def approx_monthly_median(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def approx_monthly_median(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Monthly claims and sketch median amount per normalised type."""
-    return approx.monthly_median(silver_rows(spark, base_dir, as_of))
+    return approx.monthly_median(silver_rows(spark, base_dir, as_of, lake_path))
 
 
-def approx_amount_quantiles(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Sketch 50/90/99th amount percentiles per type."""
-    return approx.amount_quantiles(lake_rows(spark, base_dir, as_of))
+    return approx.amount_quantiles(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def approx_distinct_insured(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def approx_distinct_insured(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Estimated distinct insured persons per type and accident year."""
-    return approx.distinct_insured(lake_rows(spark, base_dir, as_of))
+    return approx.distinct_insured(lake_rows(spark, base_dir, as_of, lake_path))
 
 
 def legacy_export_quarantine(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -274,24 +297,28 @@ def audit_latest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.latest_load(read_table(spark, base_dir, "run_trace"))
 
 
-def audit_partitions(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def audit_partitions(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Lake partitions by policy type with their years and rows."""
-    return audit.partitions(lake_rows(spark, base_dir, as_of))
+    return audit.partitions(lake_rows(spark, base_dir, as_of, lake_path))
 
 
-def check_accepted_values(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def check_accepted_values(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """Silver values outside their accepted lists."""
-    return checks.unaccepted_values(silver_rows(spark, base_dir, as_of))
+    return checks.unaccepted_values(silver_rows(spark, base_dir, as_of, lake_path))
 
 
-def _models(spark: SparkSession, base_dir: str, as_of: AsOf) -> dict[str, DataFrame]:
-    s = silver_rows(spark, base_dir, as_of)
+def _models(spark: SparkSession, base_dir: str, as_of: AsOf,
+            lake_path: str | None = None) -> dict[str, DataFrame]:
+    s = silver_rows(spark, base_dir, as_of, lake_path)
     return {"silver_claims_model": s, "monthly_kpi_mart": marts.monthly_kpis(s),
             "provider_scorecard_mart": marts.provider_scorecard(s)}
 
 
-def check_not_null(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def check_not_null(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
+        lake_path: str | None = None) -> DataFrame:
     """NULL counts in the columns declared not null."""
-    return checks.not_null_report(_models(spark, base_dir, as_of))
+    return checks.not_null_report(_models(spark, base_dir, as_of, lake_path))
 
 

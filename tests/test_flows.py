@@ -290,3 +290,21 @@ def test_export_stream_equals_batch(spark, odd_dir):
     streamed = streams.stream_legacy_json_export(spark, odd_dir, out_dir=fresh()).collect()
     batch = intake.validate_legacy_json_export(spark, odd_dir, out_dir=fresh()).collect()
     assert_same_rows(streamed, batch)
+
+
+def test_reports_over_a_stored_lake_match_the_derived_lake(spark, odd_dir):
+    from claimforge.plans import reports
+
+    out = fresh()
+    intake.load_claims_lake(spark, odd_dir, out_dir=out)
+    stored = RunPaths(out).lake
+    for name in ("gold_cost_by_type", "gold_yearly_change", "monthly_kpi_mart", "provider_scorecard_mart",
+                 "outliers_3sigma", "silver_amount_segments", "check_not_null"):
+        derived = getattr(reports, name)(spark, odd_dir).collect()
+        from_store = getattr(reports, name)(spark, odd_dir, lake_path=stored).collect()
+        assert_same_rows(from_store, derived)
+    # A sketch estimate may differ with the data layout, within its error bound.
+    a = {(r.policy_type, r.accident_year): r.insured_approx for r in reports.approx_distinct_insured(spark, odd_dir).collect()}
+    b = {(r.policy_type, r.accident_year): r.insured_approx
+         for r in reports.approx_distinct_insured(spark, odd_dir, lake_path=stored).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) <= 0.05 * a[k] for k in a)
