@@ -49,3 +49,11 @@ def test_typed_round_trip_keeps_nulls_and_dates(spark):
     assert any('"accident_date":"2025-03-10"' in r.value for r in text)
     back = sorted(tuple(r) for r in read_typed_jsonl(spark, path, VALID_CLAIMS).collect())
     assert back == sorted(data)
+
+
+def test_command_line_lists_every_job():
+    from claimforge.__main__ import jobs
+
+    names = set(jobs())
+    assert {"gold_cost_by_type", "claims_end_to_end", "stream_monthly_kpis", "replay_batch_loads"} <= names
+    assert "replay_into" not in names and "validate_stream_into" not in names
