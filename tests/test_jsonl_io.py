@@ -57,3 +57,13 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"gold_cost_by_type", "claims_end_to_end", "stream_monthly_kpis", "replay_batch_loads"} <= names
     assert "replay_into" not in names and "validate_stream_into" not in names
+
+
+def test_command_line_runs_a_job_and_saves_rows(spark, small_dir):
+    from claimforge.__main__ import main
+    from claimforge.plans.reports import bronze_error_rate
+
+    target = os.path.join(tempfile.mkdtemp(prefix="claimforge-cli-"), "rate")
+    assert main(["bronze_error_rate", "--tables", small_dir, "--save", target]) == 0
+    saved = [tuple(r) for r in spark.read.parquet(target).collect()]
+    assert saved == [tuple(r) for r in bronze_error_rate(spark, small_dir).collect()]
