@@ -206,7 +206,8 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", count_col:
 
     @F.pandas_udf("text string, n int")
     def replaced(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if t is None else pseudonymise_text(t, key) for t in texts], columns=["text", "n"])
+        found = [(None, 0) if pd.isna(t) else pseudonymise_text(t, key) for t in texts]
+        return pd.DataFrame({"text": pd.Series([t for t, _ in found], dtype=object), "n": [n for _, n in found]})
 
     others = [c for c in docs.columns if c not in (text_col, count_col)]
     out = docs.withColumn("_new", replaced(text_col))
