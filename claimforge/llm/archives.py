@@ -44,7 +44,7 @@ def with_originals(pages: DataFrame) -> DataFrame:
              .withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS))))
     repeated = (pages.where(F.col("n_bytes") >= MIN_REVISIT_BYTES).groupBy("digest")
                 .agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
-                .select("digest", "original", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long").alias("salt")))
+                .select("digest", "original", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")).alias("salt")))
     joined = pages.join(repeated, ["digest", "salt"], "left")
     return joined.withColumn("original", F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")))
 
