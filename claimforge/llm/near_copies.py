@@ -12,7 +12,7 @@ number of links and just enough links to hold the group together.  Groups are
 the connected components of all links.
 
 Null texts and texts without words are groups of their own.  Each row gives one
-row; repeated rows are no copies, and texts with the same id are in one group.
+row; repeated rows count as copies, and texts with the same id are in one group.
 """
 
 from __future__ import annotations
@@ -171,53 +171,54 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
         sets = (shingles(t, hashes) for t in texts)
         return pd.Series([signature(s, TREES, depth) if len(s) else None for s in sets], dtype=object)
 
+    digest = F.unhex(F.sha2("text", 256))
     # The signatures are small beside the texts, and several steps read them.
-    signed = docs.select("id", F.sha2("text", 256).alias("digest"), labels("text").alias("labels")).checkpoint()
-    # One text stands for its copies.
+    signed = docs.select("id", digest.alias("digest"), labels("text").alias("labels")).checkpoint()
+    # One text stands for its copies and gets a short key.
     texts = (signed.where("labels is not null").groupBy("digest")
-             .agg(F.min(F.struct("id", "labels")).alias("t"), F.count_distinct("id").alias("n"))
-             .select("digest", "t.id", "t.labels", "n"))
-    met = texts.select("digest", "labels", F.posexplode("labels").alias("tree", "label"))
+             .agg(F.min("id").alias("id"), F.first("labels").alias("labels"), F.count(F.lit(1)).alias("n"))
+             .withColumn("key", F.monotonically_increasing_id()).checkpoint())
+    met = texts.select("key", F.posexplode("labels").alias("tree", "label"))
     # Under several trees the same texts often meet; the first such tree is enough.
-    places = (met.groupBy("tree", "label").agg(F.count("*").alias("n"), F.min("digest").alias("one"),
-                                              F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("members"))
+    places = (met.groupBy("tree", "label").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("one"),
+                                              F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("members"))
               .where("n > 1").groupBy("members", "n", "one").agg(F.min(F.struct("tree", "label")).alias("p"))
-              .select("p.tree", "p.label", "n").checkpoint())
+              .select("p.tree", "p.label"))
     members = met.join(places, ["tree", "label"]).checkpoint()
-    wanted = members.select("digest").distinct()
-    source = docs.withColumn("digest", F.sha2("text", 256)).join(
-        texts.join(wanted, "digest", "left_semi").select("digest", "id").distinct(), ["digest", "id"]).dropDuplicates(["digest"])
+    wanted = texts.join(members.select("key").distinct(), "key").select("key", "id", "digest", "labels")
+    source = docs.withColumn("digest", digest).join(wanted, ["id", "digest"])
 
     @F.pandas_udf("binary")
     def shingle_bytes(values: pd.Series) -> pd.Series:
         hashes = WordHashes()
         return pd.Series([shingles(t, hashes).tobytes() for t in values], dtype=object)
 
-    sets = source.select("digest", shingle_bytes("text").alias("shingles")).checkpoint()
-    full = members.join(sets, "digest").withColumn("size", F.octet_length("shingles") / 8)
-    weight = full.groupBy("tree", "label").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS),
+    sets = (source.select("key", "labels", shingle_bytes("text").alias("shingles")).dropDuplicates(["key"])
+            .checkpoint())
+    full = members.join(sets, "key").withColumn("size", F.octet_length("shingles") / 8)
+    weight = full.groupBy("tree", "label").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS),
                                                          F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     # Each text goes to every pair of blocks that its own block is in.
-    block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     dealt = (full.join(weight, ["tree", "label"]).withColumn("block", block)
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .select("tree", "label", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     "block", "digest", "labels", "shingles"))
+                     "block", "key", "labels", "shingles"))
 
     def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Links of each pair of blocks; the rows of a pair follow each other."""
         key, rows = None, []
         for frame in frames:
-            out: list[tuple[str, str | None, int]] = []
+            out: list[tuple[int, int | None, int]] = []
             for row in frame.itertuples(index=False):
                 if row[:4] != key:
                     out += links(key, rows)
                     key, rows = row[:4], []
                 rows.append(row)
-            yield pd.DataFrame(out, columns=["digest", "other", "n"], dtype=object)
-        yield pd.DataFrame(links(key, rows), columns=["digest", "other", "n"], dtype=object)
+            yield pd.DataFrame(out, columns=["key", "other", "n"], dtype=object)
+        yield pd.DataFrame(links(key, rows), columns=["key", "other", "n"], dtype=object)
 
-    def links(key: tuple | None, rows: list) -> list[tuple[str, str | None, int]]:
+    def links(key: tuple | None, rows: list) -> list[tuple[int, int | None, int]]:
         """(text, null, its number of links), and (text, text, 0) for links that hold the group together."""
         if len(rows) < 2:
             return []
@@ -232,17 +233,16 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
         once = a < b if i == j else np.full(len(a), True)
         a, b = a[once], b[once]
         counts = np.bincount(np.concatenate([a, b]), minlength=len(rows))
-        return ([(rows[k].digest, None, int(counts[k])) for k in np.flatnonzero(counts)]
-                + [(rows[x].digest, rows[y].digest, 0) for x, y in spanning(len(rows), (a, b))])
+        return ([(rows[k].key, None, int(counts[k])) for k in np.flatnonzero(counts)]
+                + [(rows[x].key, rows[y].key, 0) for x, y in spanning(len(rows), (a, b))])
 
     found = (dealt.repartition("tree", "label", "i", "j").sortWithinPartitions("tree", "label", "i", "j")
-             .mapInPandas(linked, "digest string, other string, n long").checkpoint())
-    counts = found.where("other is null").groupBy("digest").agg(F.sum("n").alias("n_links"))
-    ids = texts.select("digest", "id", "n")
-    edges = (found.where("other is not null").join(ids.select("digest", F.col("id").alias("a")), "digest")
-             .join(ids.select(F.col("digest").alias("other"), F.col("id").alias("b")), "other").select("a", "b"))
-    groups = components(edges)
-    verdict = ids.join(counts, "digest", "left").join(groups, "id", "left").select(
+             .mapInPandas(linked, "key long, other long, n long").checkpoint())
+    counts = found.where("other is null").groupBy("key").agg(F.sum("n").alias("n_links"))
+    ids = texts.select("key", "id")
+    edges = (found.where("other is not null").join(ids.withColumnRenamed("id", "a"), "key")
+             .join(ids.select(F.col("key").alias("other"), F.col("id").alias("b")), "other").select("a", "b"))
+    verdict = texts.join(counts, "key", "left").join(components(edges), "id", "left").select(
         "digest", F.coalesce("group", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (F.col("n") - 1).alias("n_copies"))
     # Fewer than COMMON texts can have more than a COMMONth of all documents each, so those are broadcast.
