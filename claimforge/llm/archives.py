@@ -29,6 +29,7 @@ MIN_REVISIT_BYTES = 100
 SALTS = 32
 JOINED_GAP = 64 << 10
 READ_BYTES = 8 << 20
+TASK_BYTES = 32 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "archive string, offset long, length long, url string, digest string"
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
@@ -149,7 +150,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame([parse(data[o - start:o - start + n]) for o, n in zip(run.offset, run.length, strict=True)],
                                    columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    placed = index.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    placed = index.repartitionByRange(size // TASK_BYTES + 1, "archive", "offset").sortWithinPartitions("archive", "offset")
     return placed.select("archive", "offset", "length").mapInPandas(read, RECORDS)
 
 

@@ -12,6 +12,7 @@ A null or empty text is a single end token.
 
 from __future__ import annotations
 
+import base64
 import functools
 import os
 from collections.abc import Iterator
@@ -23,9 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.llm.wordcache import WordCache
-
-TOKENIZER_FILE = "byte_bpe_50k.json"
+#: The vocabulary of byte_bpe_50k.json, and how it splits a text before merging bytes.
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -39,13 +40,13 @@ class Limits:
 
 
 @functools.lru_cache(maxsize=2)
-def word_cache(path: str) -> WordCache:
-    """The worker's tokenizer; its words last from task to task."""
-    from tokenizers import Tokenizer
+def encoding(ranks: str):
+    """The worker's tokenizer, from a file of base64 tokens and their ids."""
+    import tiktoken
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are plain text
-    return WordCache(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    with open(ranks, "rb") as file:
+        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
 
 
 def place(lengths: np.ndarray, losses: np.ndarray, limits: Limits) -> Iterator[list[tuple[int, int, int]]]:
@@ -101,25 +102,25 @@ def place(lengths: np.ndarray, losses: np.ndarray, limits: Limits) -> Iterator[l
         yield sequence
 
 
-def pack(docs: DataFrame, tokenizer: str | None = None, limits: Limits = Limits(), end_id: int = 0,
+def pack(docs: DataFrame, ranks: str | None = None, limits: Limits = Limits(), end_id: int = 0,
          id_col: str = "doc_id", text_col: str = "text", prompt_col: str | None = None) -> DataFrame:
     """Pieces of all texts with their places in sequences.
 
     Each text is its tokens and ``end_id``.  ``prompt_col`` may hold the number of leading tokens that
-    bear no loss, as in instruction data.  Returns ``id_col``, start, length, ids (unsigned little-endian
+    bear no loss, as in instruction data.  Names of special tokens in a text are plain text.  Returns ``id_col``, start, length, ids (unsigned little-endian
     32-bit numbers), doc_tokens, sequence_id and offset, one row for each piece.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     prompt = F.coalesce(F.col(prompt_col).cast("long"), F.lit(0)) if prompt_col else F.lit(0).cast("long")
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        prompt.alias("prompt"))
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_cache(tokenizer)
+        encode = encoding(ranks).encode_ordinary
         sequence = TaskContext.get().partitionId() << 36
         for frame in frames:
-            ids = [words.encode(text) + end for text in frame.text]
+            ids = [np.array(encode(text), "<u4").tobytes() + end for text in frame.text]
             totals = np.array([len(x) // 4 for x in ids], int)
             prompts = np.minimum(frame.prompt.to_numpy(), totals)
             size = min(limits.tokens, limits.loss_tokens)

@@ -13,7 +13,7 @@ import numpy as np
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _SAFE_SPACE = re.compile(r"(?<=\S) ")
-MAX_WORDS = 600_000
+MAX_WORDS = 1_000_000
 MAX_WORD_CHARS = 64
 
 
@@ -25,13 +25,17 @@ class WordCache(dict):
         self.encode_text = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.asarray(self.encode_text(" " + word), "<u4").tobytes()
+        ids = self.word_ids(word)
         if len(word) <= MAX_WORD_CHARS:
             if len(self) >= MAX_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+    def word_ids(self, word: str) -> bytes:
+        """The ids of a space and a word."""
+        return np.asarray(self.encode_text(" " + word), "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, equal to encoding it in one call."""
         words = _SAFE_SPACE.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
