@@ -107,8 +107,9 @@ def pack(docs: DataFrame, ranks: str | None = None, limits: Limits = Limits(), e
     """Pieces of all texts with their places in sequences.
 
     Each text is its tokens and ``end_id``.  ``prompt_col`` may hold the number of leading tokens that
-    bear no loss, as in instruction data.  Names of special tokens in a text are plain text.  Returns ``id_col``, start, length, ids (unsigned little-endian
-    32-bit numbers), doc_tokens, sequence_id and offset, one row for each piece.
+    bear no loss, as in instruction data.  Names of special tokens in a text are plain text.  Returns
+    ``id_col``, start, length, ids (unsigned little-endian 32-bit numbers), doc_tokens, sequence_id and
+    offset, one row for each piece.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     prompt = F.coalesce(F.col(prompt_col).cast("long"), F.lit(0)) if prompt_col else F.lit(0).cast("long")
