@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-# Accepted text shapes.
-ID_TEXT = r"^[0-9]+(\.0+)?$"
-AMOUNT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
-NATIONAL_ID_TEXT = r"^[0-9]{8}[A-Z]$"
-TIME_OF_DAY = r"^T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+from pyspark.sql import types as T
+
+# Accepted text shapes; \z is the true end of the text, where $ would also allow a last newline.
+ID_TEXT = r"^[0-9]+(\.0+)?\z"
+AMOUNT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
+NATIONAL_ID_TEXT = r"^[0-9]{8}[A-Z]\z"
+TIME_OF_DAY = r"^T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 BLANK_TEXT = r"^\s*$"
 
 
@@ -55,6 +56,16 @@ def accident_date_value(c: Column) -> Column:
     return F.when(shape_ok & (~has_time | time_ok), day)
 
 
+def one_json_object(c: Column, schema: T.StructType) -> Column:
+    """The JSON object that the text consists of, or NULL if it is anything else.
+
+    Read as the only element of an array, so a second object or other text after it is an error.
+    """
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.trim(c, F.lit(" \t\r\n")).startswith("{") & (F.size(listed) == 1), listed[0])
+
+
 def is_blank(c: Column) -> Column:
     """True for NULL, empty or whitespace-only text."""
     return c.isNull() | c.rlike(BLANK_TEXT)

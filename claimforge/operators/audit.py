@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimforge.functions.codes import codes_of
+from claimforge.functions.parsing import one_json_object
 
 TRACE_RECORD = T.StructType([
     T.StructField("fase", T.StringType()),
@@ -61,14 +62,26 @@ def read_trail(spark: SparkSession, trace_path: str) -> DataFrame:
 
 
 def parsed_records(trace: DataFrame) -> DataFrame:
-    """Distinct trail lines that are JSON objects, parsed, with their first trace_line."""
+    """Distinct trail lines that are JSON objects, parsed, with their first trace_line.
+
+    Every field is read as text first, so a count written as text or with a fraction of zero keeps its
+    record, and a value that can't be read is NULL.
+    """
     distinct = trace.groupBy("line").agg(F.min("trace_line").alias("trace_line"))
-    body = F.trim(F.col("line"), F.lit(" \t\r\n"))
-    j = F.from_json("line", TRACE_RECORD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    return (distinct.select("trace_line", "line", j.alias("r"))
-            .filter(F.col("r").isNotNull() & F.col("r._corrupt_record").isNull()
-                    & body.startswith("{") & body.endswith("}"))
-            .select("trace_line", "r.*").drop("_corrupt_record"))
+    fields = [f for f in TRACE_RECORD.fields if f.name != "_corrupt_record"]
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
+
+    def typed(f: T.StructField) -> F.Column:
+        text = F.col(f"r.`{f.name}`")
+        if isinstance(f.dataType, T.MapType):
+            counts = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
+            return F.transform_values(counts, lambda _, v: v.try_cast("double").try_cast(f.dataType.valueType))
+        if isinstance(f.dataType, T.LongType):
+            return text.try_cast("decimal(38,6)").try_cast("bigint")
+        return F.from_json(text, f.dataType) if isinstance(f.dataType, T.ArrayType) else text.try_cast(f.dataType)
+
+    return (distinct.select("trace_line", one_json_object(F.col("line"), texts).alias("r")).filter(F.col("r").isNotNull())
+            .select("trace_line", *[typed(f).alias(f.name) for f in fields]))
 
 
 def history(trace: DataFrame) -> DataFrame:
@@ -78,7 +91,7 @@ def history(trace: DataFrame) -> DataFrame:
                                        lambda e: F.struct(e["key"].alias("message"), e["value"].alias("n"))))
     return r.select(
         "trace_line", F.col("fase").alias("phase"),
-        F.to_timestamp_ntz("timestamp").alias("logged_at"),
+        F.col("timestamp").try_cast("timestamp_ntz").alias("logged_at"),
         F.when(F.col("fase") == "ingesta", F.coalesce("registros_generados", "registros_entrada"))
         .otherwise(F.col("registros_entrada")).alias("rows_in"),
         F.col("registros_validos").alias("rows_valid"), F.col("registros_invalidos").alias("rows_invalid"),
@@ -91,7 +104,7 @@ def history(trace: DataFrame) -> DataFrame:
 def latest_load(trace: DataFrame) -> DataFrame:
     """Per lake path: latest committed version, its operation and the last write time."""
     r = parsed_records(trace).filter(F.col("fase").startswith("transformacion") & F.col("output_path").isNotNull())
-    ts = F.to_timestamp_ntz("timestamp")
+    ts = F.col("timestamp").try_cast("timestamp_ntz")
     committed = (F.col("estado") == "ok") & F.col("delta_version").isNotNull()
     best = F.max(F.when(committed, F.struct(F.col("delta_version").alias("v"), ts.alias("t"),
                                             F.col("delta_operacion").alias("op"))))

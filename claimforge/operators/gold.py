@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimforge.operators.stats import type_moments
-from claimforge.operators.validate import ERRORS, error_list, rate
+from claimforge.operators.validate import ERRORS, money_sum, error_list, rate
 from claimforge.rules import ClaimRules
 
 
@@ -34,13 +34,13 @@ def cost_from_totals(per_type: DataFrame) -> DataFrame:
 def cost_by_type(lake: DataFrame) -> DataFrame:
     """Claims, total and mean cost, and share of all cost per policy type."""
     return cost_from_totals(lake.groupBy("policy_type").agg(
-        F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("total_cost")))
+        F.count(F.lit(1)).alias("claims"), money_sum("amount").alias("total_cost")))
 
 
 def yearly_change(lake: DataFrame) -> DataFrame:
     """Yearly cost per type and its change (%) from the type's previous year present."""
     yearly = lake.groupBy("policy_type", F.year("accident_date").alias("accident_year")).agg(
-        F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("total_cost"))
+        F.count(F.lit(1)).alias("claims"), money_sum("amount").alias("total_cost"))
     prev = F.lag("total_cost").over(Window.partitionBy("policy_type").orderBy("accident_year"))
     return (yearly.select("policy_type", "accident_year", "claims", "total_cost",
                           rate((F.col("total_cost") - prev) * 100, prev, 2).alias("change_pct"))
@@ -50,7 +50,7 @@ def yearly_change(lake: DataFrame) -> DataFrame:
 def provider_rank(lake: DataFrame) -> DataFrame:
     """Providers ranked by total cost within each type (ties share, next rank skips)."""
     per = lake.groupBy("policy_type", "provider_code").agg(
-        F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("total_cost"))
+        F.count(F.lit(1)).alias("claims"), money_sum("amount").alias("total_cost"))
     rk = F.rank().over(Window.partitionBy("policy_type").orderBy(F.desc("total_cost")))
     return (per.select("policy_type", "provider_code", "claims", "total_cost", rk.cast("int").alias("rank"))
             .orderBy("policy_type", "rank", "provider_code"))

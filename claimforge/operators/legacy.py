@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimforge.functions.parsing import is_blank
+from claimforge.functions.parsing import is_blank, one_json_object
 
 # Export key -> claim field, in claim field order.
 LEGACY_KEYS = {
@@ -24,22 +24,16 @@ LEGACY_KEYS = {
     "dni_asegurado": "national_id",
     "codigo_proveedor": "provider_code",
 }
-CORRUPT = "_corrupt_record"
 MALFORMED = "malformed"
 
-_LINE_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in LEGACY_KEYS]
-                            + [T.StructField(CORRUPT, T.StringType())])
+_LINE_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in LEGACY_KEYS])
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-blank lines with the six claim fields as text and a ``malformed`` flag."""
-    body = F.trim(F.col(line_col), F.lit(" \t\r\n"))
-    parsed = lines.filter(~is_blank(F.col(line_col))).withColumn(
-        "_j", F.from_json(F.col(line_col), _LINE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
-    malformed = (F.col("_j").isNull() | F.col(f"_j.{CORRUPT}").isNotNull()
-                 | ~body.startswith("{") | ~body.endswith("}"))
-    fields = [F.when(~malformed, F.col(f"_j.{k}")).alias(v) for k, v in LEGACY_KEYS.items()]
-    return parsed.select(*[c for c in lines.columns], *fields, malformed.alias(MALFORMED))
+    parsed = lines.filter(~is_blank(F.col(line_col))).withColumn("_j", one_json_object(F.col(line_col), _LINE_SCHEMA))
+    fields = [F.col(f"_j.{k}").alias(v) for k, v in LEGACY_KEYS.items()]
+    return parsed.select(*lines.columns, *fields, F.col("_j").isNull().alias(MALFORMED))
 
 
 def line_outcome(checked: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimforge.operators.gold import bounded_broadcast
 from claimforge.operators.stats import histogram_kpis, type_moments
-from claimforge.operators.validate import rate
+from claimforge.operators.validate import money_sum, rate
 from claimforge.rules import ClaimRules
 
 def monthly_kpis(silver: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def monthly_kpis(silver: DataFrame) -> DataFrame:
 def provider_scorecard(silver: DataFrame) -> DataFrame:
     """Per provider and normalised type: volume, amounts, months, dates, share of claims."""
     per = silver.groupBy("provider_code", F.col("policy_type_norm").alias("policy_type")).agg(
-        F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("amount_total"),
+        F.count(F.lit(1)).alias("claims"), money_sum("amount").alias("amount_total"),
         F.avg("amount").alias("amount_avg"), F.max("amount").alias("amount_max"),
         F.count_distinct("year_month").alias("months_with_claims"),
         F.min("accident_date").alias("first_claim"), F.max("accident_date").alias("last_claim"))

@@ -91,6 +91,11 @@ def reason_counts(annotated: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.count(F.lit(1)).alias("errors")))
 
 
+def money_sum(column: str) -> "F.Column":
+    """A sum that doesn't depend on the order of the rows, so that equal totals are equal."""
+    return F.sum(F.col(column).cast("decimal(28,10)")).cast("double")
+
+
 def rate(part, whole, places: int) -> "F.Column":
     """part / whole rounded half up, NULL when whole is 0."""
     return F.round(F.try_divide(part.cast("double"), whole.cast("double")), places)

@@ -25,7 +25,7 @@ from claimforge.rules import DEFAULT_AS_OF, ClaimRules
 from claimforge.schema import CLAIM_FIELDS, QUARANTINE, VALID_CLAIMS
 from claimforge.session import new_run_dir
 from claimforge.sources import jsonl
-from claimforge.sources.files import read_or_empty
+from claimforge.sources.files import exists, read_or_empty
 from claimforge.sources.lake import read_lake, read_lake_partition, write_lake
 from claimforge.sources.tables import read_table, spread
 
@@ -260,7 +260,7 @@ def build_claim_models(spark: SparkSession, base_dir: str, layer: str | None = N
                        as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Load the lake and rebuild the model tables from it."""
     paths, _, _ = _validated_and_loaded(spark, base_dir, as_of, "build_claim_models", out_dir)
-    if layer == "gold":
+    if layer == "gold" and not exists(spark, paths.model("silver_claims_model")):
         build_models(spark, read_lake(spark, paths.lake), paths, "silver")
     return build_models(spark, read_lake(spark, paths.lake), paths, layer)
 
@@ -332,12 +332,12 @@ def layer_views(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_
 
 def enforce_lake_schema(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                         out_dir: str | None = None) -> DataFrame:
-    """Try three writes against the lake's schema and report which are refused.
+    """Check three frames against the lake's schema and report which are refused.
 
     The stored lake itself is accepted; the same rows with an extra column or
     with the amount narrowed to float are refused and leave the lake as it was.
     """
-    from claimforge.sources.lake import SchemaMismatch
+    from claimforge.sources.lake import SchemaMismatch, enforce_schema
 
     paths, _, _ = _validated_and_loaded(spark, base_dir, as_of, "enforce_lake_schema", out_dir)
     lake = read_lake(spark, paths.lake)
@@ -346,7 +346,7 @@ def enforce_lake_schema(spark: SparkSession, base_dir: str, as_of: dt.date = DEF
     rows = []
     for label, df in attempts:
         try:
-            write_lake(df, paths.lake + "_checked")
+            enforce_schema(df)
             rows.append((label, True, None))
         except SchemaMismatch as err:
             rows.append((label, False, str(err)))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from claimforge.operators import audit
 from claimforge.operators.enrich import to_lake
 from claimforge.operators.sequence import with_running_counts
-from claimforge.operators.validate import ERRORS, annotate, is_rejected, valid_claims
+from claimforge.operators.validate import ERRORS, annotate, quarantine, valid_claims
 from claimforge.plans.feed import rules_of
 from claimforge.plans.intake import RunPaths, run_paths
 from claimforge.rules import DEFAULT_AS_OF
@@ -32,6 +32,7 @@ from claimforge.sources.files import exists, read_or_empty
 from claimforge.sources.tables import read_table, spread
 
 LOAD_PHASE = "carga_lote"
+STAGED_LOADS = 8
 PLAN_COLUMNS = ["load_seq", "batch_id", "rows_in", "valid", "invalid", "written", "lake_version"]
 
 
@@ -86,15 +87,21 @@ def replay_into(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.d
     total = plan.count()
     start = committed_through(spark, paths)
     end = total if stop_after is None else min(total, stop_after)
-    lake = to_lake(valid_claims(annotated))
-    quarantined = annotated.filter(is_rejected()).select(
-        "batch_id", "line_no", F.col("claim_id").alias("raw_claim_id"), ERRORS)
+    # The validated feed is stored once, by groups of loads, and every chunk reads its own groups only.
+    staged_path = f"{paths.root}/_staged"
+    group = F.floor(F.col("load_seq") / STAGED_LOADS).cast("int")
+    if start < end and not exists(spark, f"{staged_path}/_SUCCESS"):
+        (annotated.join(plan.select("batch_id", group.alias("load_group")), "batch_id")
+         .write.mode("overwrite").partitionBy("load_group").parquet(staged_path))
     for lo in range(start, end, batches_per_job):
         hi = min(end, lo + batches_per_job)
         # A chunk holds at most batches_per_job rows, so it is broadcast: claim
         # rows are matched to their batch's version without being shuffled,
         # however large one batch is.
         chunk = F.broadcast(plan.filter((F.col("load_seq") > lo) & (F.col("load_seq") <= hi)))
+        staged = spark.read.schema(T.StructType([*annotated.schema.fields, T.StructField("load_group", T.IntegerType())])) \
+            .parquet(staged_path).filter(F.col("load_group").between((lo + 1) // STAGED_LOADS, hi // STAGED_LOADS))
+        lake, quarantined = to_lake(valid_claims(staged)), quarantine(staged)
         versions = chunk.filter("written").select("batch_id", "lake_version")
         (lake.join(versions, "batch_id").select(*LAKE.fieldNames(), "lake_version")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -158,8 +165,8 @@ def lake_version_history(spark: SparkSession, base_dir: str, as_of: dt.date = DE
     This is the table history a snapshot reader picks versions or times from.
     """
     paths = run_paths(spark, "lake_version_history", out_dir)
-    replay_into(spark, base_dir, paths, as_of)
-    plan = spark.read.parquet(f"{paths.root}/load_plan")
+    annotated = annotate(spread(read_table(spark, base_dir, "raw_claims")), rules_of(spark, base_dir, as_of))
+    plan = load_plan(read_table(spark, base_dir, "claim_batches"), annotated)
     return (plan.filter("written")
             .select("lake_version", "load_seq", "batch_id", "loaded_at", F.col("valid").alias("rows"),
                     F.lit("WRITE").alias("operation"))

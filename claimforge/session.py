@@ -45,11 +45,13 @@ def shared_dir(spark: SparkSession) -> str:
     cluster one of them must be set.  Only a local session without either gets
     a private folder of its own, which is then also used for checkpoints.
     """
+    sc = spark.sparkContext
     for key in (WORK_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
+            if not sc._jsc.sc().getCheckpointDir().isDefined():
+                sc.setCheckpointDir(f"{value.rstrip('/')}/checkpoints")
             return value.rstrip("/")
-    sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")

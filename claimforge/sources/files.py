@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder this run created itself (never an input or setting path)."""
     fs, p = _fs_path(spark, path)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimforge.schema import SOURCE_SCHEMAS
+from claimforge.sources.files import is_dir
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -44,6 +45,6 @@ def read_stream_table(spark: SparkSession, base_dir: str, name: str, files_per_t
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    if is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))

@@ -18,13 +18,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimforge.functions.codes import codes_of
 from claimforge.operators import gold
 from claimforge.operators.enrich import silver_model, to_lake
 from claimforge.operators.legacy import line_outcome, parse_lines
 from claimforge.operators.stats import histogram_kpis
-from claimforge.operators.validate import ERRORS, annotate, is_rejected, valid_claims
+from claimforge.operators.validate import ERRORS, annotate, money_sum, quarantine, valid_claims
 from claimforge.plans.feed import rules_of
 from claimforge.plans.intake import RunPaths, outcome_rows, run_paths
 from claimforge.rules import DEFAULT_AS_OF
@@ -32,18 +33,18 @@ from claimforge.schema import LAKE, LAKE_PARTITIONS, QUARANTINE, VALID_CLAIMS
 from claimforge.sources.files import read_or_empty
 from claimforge.sources.tables import read_stream_table
 
-FILES_PER_TRIGGER = 1
-
 
 def _checkpoint(paths: RunPaths, name: str) -> str:
     return f"{paths.root}/_checkpoints/{name}"
 
 
-def _run_file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> None:
+def _run_file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Append the stream to ``path`` and return all that the sink holds, empty if nothing ever arrived."""
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.trigger(availableNow=True).start(path).awaitTermination()
+    return read_or_empty(df.sparkSession, path, df.schema)
 
 
 def _run_complete(df: DataFrame, path: str, checkpoint: str, finish=None) -> None:
@@ -58,29 +59,29 @@ def _run_complete(df: DataFrame, path: str, checkpoint: str, finish=None) -> Non
 
 
 def _raw_stream(spark: SparkSession, base_dir: str, as_of: dt.date) -> DataFrame:
-    return annotate(read_stream_table(spark, base_dir, "raw_claims", FILES_PER_TRIGGER),
+    return annotate(read_stream_table(spark, base_dir, "raw_claims"),
                     rules_of(spark, base_dir, as_of))
 
 
 def validate_stream_into(spark: SparkSession, base_dir: str, paths: RunPaths,
-                         as_of: dt.date = DEFAULT_AS_OF) -> None:
+                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Append valid claims and quarantined rows of the arriving feed to one status-split sink."""
-    _run_file_sink(outcome_rows(_raw_stream(spark, base_dir, as_of), ("batch_id", "line_no")),
-                   paths.validation, _checkpoint(paths, "validation"), ("status",))
+    return _run_file_sink(outcome_rows(_raw_stream(spark, base_dir, as_of), ("batch_id", "line_no")),
+                          paths.validation, _checkpoint(paths, "validation"), ("status",))
 
 
 def stream_validate_claims(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                            out_dir: str | None = None) -> DataFrame:
     """Validate the raw feed as a stream; return the valid sink's rows."""
     paths = run_paths(spark, "stream_validate_claims", out_dir)
-    validate_stream_into(spark, base_dir, paths, as_of)
-    sink = spark.read.parquet(paths.validation)
+    sink = validate_stream_into(spark, base_dir, paths, as_of)
     return sink.filter(F.col("status") == "valid").select(*VALID_CLAIMS.fieldNames())
 
 
 def stream_quarantine(spark: SparkSession, paths: RunPaths) -> DataFrame:
     """The quarantine sink of a streamed validation."""
-    sink = spark.read.parquet(paths.validation)
+    schema = T.StructType([*QUARANTINE.fields, T.StructField("status", T.StringType())])
+    sink = read_or_empty(spark, paths.validation, schema)
     return sink.filter(F.col("status") == "quarantined").select(*QUARANTINE.fieldNames())
 
 
@@ -90,9 +91,7 @@ def stream_load_lake(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAUL
     paths = run_paths(spark, "stream_load_lake", out_dir)
     annotated = _raw_stream(spark, base_dir, as_of)
     _run_file_sink(to_lake(valid_claims(annotated)), paths.lake, _checkpoint(paths, "lake"), LAKE_PARTITIONS)
-    quarantined = annotated.filter(is_rejected()).select(
-        "batch_id", "line_no", F.col("claim_id").alias("raw_claim_id"), ERRORS)
-    _run_file_sink(quarantined, paths.quarantine, _checkpoint(paths, "quarantine"))
+    _run_file_sink(quarantine(annotated), paths.quarantine, _checkpoint(paths, "quarantine"))
     return read_or_empty(spark, paths.lake, LAKE)
 
 
@@ -100,10 +99,9 @@ def stream_legacy_json_export(spark: SparkSession, base_dir: str, as_of: dt.date
                               out_dir: str | None = None) -> DataFrame:
     """Stream the JSON-lines export through parsing and validation; return valid claims."""
     paths = run_paths(spark, "stream_legacy_json_export", out_dir)
-    lines = parse_lines(read_stream_table(spark, base_dir, "claim_lines", FILES_PER_TRIGGER))
+    lines = parse_lines(read_stream_table(spark, base_dir, "claim_lines"))
     out = line_outcome(annotate(lines, rules_of(spark, base_dir, as_of)))
-    _run_file_sink(out, paths.validation, _checkpoint(paths, "validation"), ("status",))
-    sink = spark.read.parquet(paths.validation)
+    sink = _run_file_sink(out, paths.validation, _checkpoint(paths, "validation"), ("status",))
     return sink.filter(F.col("status") == "valid").select(*VALID_CLAIMS.fieldNames())
 
 
@@ -123,7 +121,7 @@ def stream_cost_by_type(spark: SparkSession, base_dir: str, as_of: dt.date = DEF
     """The cost KPI per policy type, kept current as valid claims arrive."""
     paths = run_paths(spark, "stream_cost_by_type", out_dir)
     lake = to_lake(valid_claims(_raw_stream(spark, base_dir, as_of)))
-    state = lake.groupBy("policy_type").agg(F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("total_cost"))
+    state = lake.groupBy("policy_type").agg(F.count(F.lit(1)).alias("claims"), money_sum("amount").alias("total_cost"))
 
     def finish(batch: DataFrame) -> DataFrame:
         # The complete state holds one row per policy type.
@@ -131,7 +129,8 @@ def stream_cost_by_type(spark: SparkSession, base_dir: str, as_of: dt.date = DEF
 
     target = f"{paths.root}/cost_by_type"
     _run_complete(state, target, _checkpoint(paths, "cost_by_type"), finish)
-    return spark.read.parquet(target).orderBy(F.desc("total_cost"), "policy_type")
+    schema = finish(spark.createDataFrame([], state.schema)).schema
+    return read_or_empty(spark, target, schema).orderBy(F.desc("total_cost"), "policy_type")
 
 
 def _merge_touched_months(spark: SparkSession, changed: DataFrame, root: str, epoch_id: int) -> None:
@@ -180,10 +179,20 @@ def stream_monthly_kpis(spark: SparkSession, base_dir: str, as_of: dt.date = DEF
                            "amount", "provider_code")
             .agg(F.count(F.lit(1)).alias("n")))
     root = f"{paths.root}/kpi_store"
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        # Several steps read the changed cells; without this each would run the source and the state again.
+        batch.persist()
+        try:
+            _merge_touched_months(spark, batch, root, epoch)
+        finally:
+            batch.unpersist()
+
     (hist.writeStream.outputMode("update").option("checkpointLocation", _checkpoint(paths, "monthly_kpis"))
-     .foreachBatch(lambda batch, epoch: _merge_touched_months(spark, batch, root, epoch))
+     .foreachBatch(merge)
      .trigger(availableNow=True).start().awaitTermination())
-    mart = spark.read.parquet(f"{root}/monthly_kpis")
+    schema = histogram_kpis(spark.createDataFrame([], hist.schema), materialize=False).schema
+    mart = read_or_empty(spark, f"{root}/monthly_kpis", schema)
     columns = ["year_month", "policy_type", "accident_month", "claims", "amount_total", "amount_avg",
                "amount_min", "amount_max", "amount_median", "claims_high", "claims_medium", "claims_low",
                "claims_over_10k", "distinct_providers"]
