@@ -63,40 +63,48 @@ def likeness(a: str, b: str) -> Column:
                   f"2 * ({dot.format(ta, tb)}), {whole}))), 0D))")
 
 
-def with_next_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each document with the text of the next one by ``id_col``; the first follows the last.
+def followers(keys: DataFrame, id_col: str) -> DataFrame:
+    """Each key (``id_col``, hash) with ``next``, the one after it; the first follows the last.
 
-    The rows are dealt out by ranges of the key, so the next row is in the same range but for one row a
-    range, and only those few are joined.  Equal keys follow each other in the order of their texts.
+    The keys are dealt out by ranges, so the next one is in the same range but for one key a range, and only
+    those few are joined.
     """
-    ranged = (docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-              .repartitionByRange(id_col, F.xxhash64("text"))
-              .withColumn("range", F.spark_partition_id()).checkpoint())
-    order = Window.partitionBy("range").orderBy(id_col, F.xxhash64("text"))
-    paired = ranged.withColumn("next_text", F.lead("text").over(order)).withColumn("k", F.row_number().over(order))
-    ranges = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    ranged = keys.repartitionByRange(id_col, "hash").withColumn("range", F.spark_partition_id()).checkpoint()
+    order = Window.partitionBy("range").orderBy(id_col, "hash")
+    key = F.struct(F.col(id_col).alias("id"), "hash")
+    paired = ranged.withColumn("next", F.lead(key).over(order)).withColumn("k", F.row_number().over(order))
     # One row for each range.
-    follows = ranges.select("range", F.coalesce(
-        F.lead("range").over(Window.orderBy("range")),
-        F.min("range").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, 0))).alias("after"))
-    heads = paired.where("k = 1").select(F.col("range").alias("after"), F.col("text").alias("next_text"))
-    lasts = paired.where("next_text is null").drop("next_text").join(follows, "range").join(heads, "after")
-    columns = [id_col, "text", "next_text"]
-    return paired.where("next_text is not null").select(columns).unionByName(lasts.select(columns))
+    after = F.coalesce(F.lead("range").over(Window.orderBy("range")),
+                       F.min("range").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)))
+    ranges = ranged.select("range").distinct().select("range", after.alias("after"))
+    heads = paired.where("k = 1").select(F.col("range").alias("after"), key.alias("next"))
+    lasts = paired.where("next is null").drop("next").join(ranges, "range").join(heads, "after")
+    columns = [*keys.columns, "next"]
+    return paired.where("next is not null").select(columns).unionByName(lasts.select(columns))
 
 
 def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprint every text and an edited form, whose second half comes from the next document.
+    """Fingerprint every text and an edited form, whose second half comes from the next document by ``id_col``.
 
     Returns ``id_col``, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next.
+    Texts with the same id follow each other in the order of their hashes, and repeated rows share a place.
     """
-    half = "int(floor(char_length(text) / 2))"
-    rows = (with_next_text(docs, id_col, text_col)
-            .withColumn("edited", F.expr(f"concat(left(text, char_length(text) - {half}), left(next_text, {half}))"))
-            .withColumns({f"{c}_parts": F.expr(parts(c)) for c in ("text", "edited", "next_text")})
-            .withColumns({f"{c}_fp": fingerprint(f"{c}_parts") for c in ("text", "edited", "next_text")}))
-    return rows.select(id_col, F.char_length("text").cast("long").alias("n_chars"),
+    docs = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+            .withColumn("hash", F.xxhash64("text")))
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    places = followers(docs.select("id", "hash", half.alias("half")).distinct(), "id").select(
+        F.col("id").alias("of_id"), F.col("hash").alias("of_hash"), "half", "next")
+    # Of the next text only its start and its fingerprint travel.
+    starts = (docs.join(places, F.col("id").eqNullSafe(F.col("next.id")) & (F.col("hash") == F.col("next.hash")))
+              .withColumn("parts", F.expr(parts("text")))
+              .select("of_id", "of_hash", F.expr("left(text, half)").alias("start"), fingerprint("parts").alias("next_fp"))
+              .dropDuplicates(["of_id", "of_hash"]))
+    rows = (docs.join(starts, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("hash") == F.col("of_hash")))
+            .withColumn("edited", F.concat(F.expr("left(text, char_length(text) - int(floor(char_length(text) / 2)))"), "start"))
+            .withColumns({f"{c}_parts": F.expr(parts(c)) for c in ("text", "edited")})
+            .withColumns({f"{c}_fp": fingerprint(f"{c}_parts") for c in ("text", "edited")}))
+    return rows.select(F.col("id").alias(id_col), F.char_length("text").cast("long").alias("n_chars"),
                        F.sha2("edited", 256).alias("edited_sha256"), as_text("text_fp").alias("fingerprint"),
                        as_text("edited_fp").alias("edited_fingerprint"),
                        likeness("text_fp", "edited_fp").alias("near_edited"),
-                       likeness("text_fp", "next_text_fp").alias("near_next"))
+                       likeness("text_fp", "next_fp").alias("near_next"))
