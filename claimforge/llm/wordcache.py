@@ -13,7 +13,7 @@ import numpy as np
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _SAFE_SPACE = re.compile(r"(?<=\S) ")
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
 MAX_WORD_CHARS = 64
 
 
