@@ -152,13 +152,16 @@ def fit(docs: DataFrame, labels: DataFrame, rating: str = "quality", max_rows: i
     Only their sparse features, a few thousand numbers each, meet on the driver.
     """
 
-    @F.pandas_udf("buckets array<int>, shares array<float>")
+    @F.pandas_udf("buckets binary, shares binary")
     def features(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sparse_features(t) for t in texts], columns=["buckets", "shares"])
+        return pd.DataFrame([(b.astype("<i4").tobytes(), s.astype("<f4").tobytes()) for b, s in map(sparse_features, texts)],
+                            columns=["buckets", "shares"])
 
+    # As bytes, the numbers take a fraction of the memory that Python objects would.
     rows = (labelled_sample(docs, labels, rating, max_rows, id_col, text_col)
             .select("label", features("text").alias("f")).select("label", "f.buckets", "f.shares").toPandas())
-    return fit_rows(list(rows.buckets), list(rows.shares), rows.label.to_numpy(int))
+    return fit_rows([np.frombuffer(b, "<i4") for b in rows.buckets], [np.frombuffer(s, "<f4") for s in rows.shares],
+                    rows.label.to_numpy(int))
 
 
 def grade_documents(docs: DataFrame, labels: DataFrame, wanted: int = 1, min_probability: float = 0.5,
