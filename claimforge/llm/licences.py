@@ -180,7 +180,8 @@ def scan(files: DataFrame, path_col: str = "path", text_col: str = "text") -> Da
     inherited = (directories.withColumn("above", F.explode(ancestors("concat(home, '/')")))
                  .join(by_directory, F.col("above.directory") == F.col("directory"))
                  .groupBy("home").agg(F.min(F.struct("above.rank", "of")).alias("near"))
-                 .select("home", F.col("near.of.licence").alias("from_directory"), (-F.col("near.of.s")).alias("s")))
+                 .select("home", F.col("near.of.licence").alias("from_directory"), (-F.col("near.of.s")).alias("s"))
+                 .checkpoint())  # read anew, so that Spark can split the files of a large directory in the join
     joined = own.withColumn("home", F.when(F.col("_licence").isNull(), nearest)).join(inherited, "home", "left")
     return joined.select(
         *columns, F.coalesce("_licence", "from_directory").alias("licence"),
