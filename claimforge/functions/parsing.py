@@ -17,6 +17,9 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?
 NATIONAL_ID_TEXT = r"^[0-9]{8}[A-Z]\z"
 TIME_OF_DAY = r"^T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 BLANK_TEXT = r"^\s*$"
+# What lies before a JSON number, whole strings included, and the number.
+NUMBER_TOKEN = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def strip_spaces(c: Column) -> Column:
@@ -61,11 +64,21 @@ def one_json_object(c: Column, schema: T.StructType) -> Column:
 
     Read as the only element of an array, so a second object or other text after it is an error.
     """
-    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema),
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
     return F.when(F.trim(c, F.lit(" \t\r\n")).startswith("{") & (F.size(listed) == 1), listed[0])
 
 
+def one_json_array(c: Column, element: T.DataType) -> Column:
+    """The elements of the JSON array that the text consists of, or NULL if it is anything else."""
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(T.ArrayType(element)), STRICT_JSON)
+    return F.when(F.trim(c, F.lit(" \t\r\n")).startswith("[") & (F.size(listed) == 1), listed[0])
+
+
+def quote_numbers(c: Column) -> Column:
+    """JSON text with its numbers as strings, which keeps their digits; Spark would write 1e2 as 100.0."""
+    return F.regexp_replace(c, NUMBER_TOKEN, '$1"$2"')
+
+
 def is_blank(c: Column) -> Column:
     """True for NULL, empty or whitespace-only text."""
     return c.isNull() | c.rlike(BLANK_TEXT)

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimforge.functions.codes import codes_of
 from claimforge.functions.parsing import one_json_object
+from claimforge.operators.sequence import with_running_counts
 
 TRACE_RECORD = T.StructType([
     T.StructField("fase", T.StringType()),
@@ -116,6 +117,35 @@ def latest_load(trace: DataFrame) -> DataFrame:
                       "last_write_at")
 
 
+def reconciled_runs(trace: DataFrame) -> DataFrame:
+    """One row per intake run of the trail, with its figures from intake to lake write and an outcome.
+
+    A run begins at each intake record and ends before the next.  Its outcome is failed (a phase was not
+    ok), incomplete (no validation or no write), mismatch (rows were lost between phases) or ok.
+    """
+    phases = history(trace).withColumn("_starts", F.coalesce(F.col("phase") == "ingesta", F.lit(False)))
+    numbered = with_running_counts(phases, ["trace_line"], "_starts", "_seq", "_run").filter(F.col("_run") > 0)
+
+    def last(is_phase: Column, *columns: str) -> Column:
+        return F.max_by(F.struct(*columns), F.when(is_phase, F.col("trace_line")))
+
+    runs = numbered.groupBy("_run").agg(
+        last(F.col("_starts"), "trace_line", "logged_at", "rows_in").alias("begin"),
+        last(F.col("phase") == "validacion", "rows_in", "rows_valid", "rows_invalid").alias("check"),
+        last(F.col("phase").startswith("transformacion"), "rows_in", "rows_out", "output_path", "version").alias("write"),
+        F.max("logged_at").alias("finished_at"), F.bool_and(F.col("status").eqNullSafe("ok")).alias("ok"))
+    whole = ((F.col("begin.rows_in") == F.col("check.rows_in"))
+             & (F.col("check.rows_in") == F.col("check.rows_valid") + F.col("check.rows_invalid"))
+             & (F.col("check.rows_valid") == F.col("write.rows_in")) & (F.col("write.rows_in") == F.col("write.rows_out")))
+    outcome = (F.when(~F.col("ok"), "failed").when(F.col("check").isNull() | F.col("write").isNull(), "incomplete")
+               .when(whole, "ok").otherwise("mismatch"))
+    return runs.select(
+        F.col("begin.trace_line").alias("run_line"), F.col("begin.logged_at").alias("started_at"), "finished_at",
+        F.col("begin.rows_in").alias("ingested"), F.col("check.rows_valid").alias("valid"),
+        F.col("check.rows_invalid").alias("invalid"), F.col("write.rows_out").alias("written"),
+        "write.output_path", "write.version", outcome.alias("outcome"))
+
+
 def partitions(lake: DataFrame) -> DataFrame:
     """Per policy type: its year partitions (sorted text) and row count."""
     return lake.groupBy("policy_type").agg(F.array_sort(F.collect_set("accident_year")).alias("years"),

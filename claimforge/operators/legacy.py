@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimforge.functions.parsing import is_blank, one_json_object
+from claimforge.functions.parsing import is_blank, one_json_array, one_json_object, quote_numbers
 
 # Export key -> claim field, in claim field order.
 LEGACY_KEYS = {
@@ -36,6 +36,31 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.select(*lines.columns, *fields, F.col("_j").isNull().alias(MALFORMED))
 
 
+def raw_line_records(lines: DataFrame) -> DataFrame:
+    """Untyped claims of an export with one object a line; a malformed line is kept as text."""
+    claim = F.when(~F.col(MALFORMED), one_json_object(quote_numbers(F.col("line")), _LINE_SCHEMA))
+    return parse_lines(lines).withColumn("_claim", claim).select(
+        F.lit("jsonl").alias("source_format"), F.col("batch_id").alias("source_id"), F.col("line_no").alias("record_no"),
+        *[F.col(f"_claim.{k}").alias(v) for k, v in LEGACY_KEYS.items()],
+        F.when(F.col(MALFORMED), F.col("line")).alias(MALFORMED))
+
+
+def raw_file_records(files: DataFrame) -> DataFrame:
+    """Untyped claims of exports with one array a file; a file that is anything else is kept as text."""
+    content = F.col("content")
+    # The elements' text shows whether all are objects.
+    listed = files.filter(~is_blank(content)).select(
+        "*", one_json_array(content, T.StringType()).alias("_texts"),
+        one_json_array(quote_numbers(content), _LINE_SCHEMA).alias("_claims"))
+    good = F.coalesce(F.forall("_texts", lambda o: F.coalesce(o.startswith("{"), F.lit(False))), F.lit(False))
+    # The file's text goes along only where it is the result, not with each of its objects.
+    records = F.when(good, F.transform("_claims", lambda c: F.struct(c.alias("claim"), F.lit(None).cast("string").alias(MALFORMED)))
+                     ).otherwise(F.array(F.struct(F.lit(None).cast(_LINE_SCHEMA).alias("claim"), content.alias(MALFORMED))))
+    each = listed.select("file_id", F.posexplode(records).alias("record_no", "_r"))
+    return each.select(F.lit("array").alias("source_format"), F.col("file_id").alias("source_id"), "record_no",
+                       *[F.col(f"_r.claim.{k}").alias(v) for k, v in LEGACY_KEYS.items()], f"_r.{MALFORMED}")
+
+
 def line_outcome(checked: DataFrame) -> DataFrame:
     """Checked export lines as valid claims or quarantined lines, told apart by ``status``.
 

@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.operators import approx, audit, bronze, checks, corrections, gold, marts, silver, validate
+from claimforge.operators import approx, audit, bronze, checks, corrections, gold, legacy, marts, silver, validate
 from claimforge.plans.feed import (lake_rows, rules_of, silver_rows, validated_corrections, validated_feed)
 from claimforge.rules import DEFAULT_AS_OF
-from claimforge.sources.tables import read_table
+from claimforge.sources.tables import read_table, spread
 
 AsOf = dt.date
 
@@ -287,6 +287,17 @@ def latest_valid_corrections(spark: SparkSession, base_dir: str, as_of: AsOf = D
     return corrections.latest_valid(validated_corrections(spark, base_dir, as_of))
 
 
+def read_raw_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record of the JSON exports, lines and array files, as untyped claims; malformed text is kept."""
+    lines, files = (spread(read_table(spark, base_dir, name)) for name in ("claim_lines", "claim_files"))
+    return legacy.raw_line_records(lines).unionByName(legacy.raw_file_records(files))
+
+
+def reconcile_run_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run of the audit trail from intake to lake write, flagged if it failed, stopped or lost rows."""
+    return audit.reconciled_runs(read_table(spark, base_dir, "run_trace"))
+
+
 def run_trace_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The audit trail's records as one typed table of phases."""
     return audit.history(read_table(spark, base_dir, "run_trace"))

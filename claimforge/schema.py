@@ -18,6 +18,11 @@ CLAIM_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+CLAIM_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("content", T.StringType()),
+])
+
 CLAIM_BATCHES = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("source_format", T.StringType()),
@@ -49,6 +54,7 @@ RUN_TRACE = T.StructType([
 SOURCE_SCHEMAS = {
     "raw_claims": RAW_CLAIMS,
     "claim_lines": CLAIM_LINES,
+    "claim_files": CLAIM_FILES,
     "claim_batches": CLAIM_BATCHES,
     "claim_corrections": CLAIM_CORRECTIONS,
     "coverage_rules": COVERAGE_RULES,
