@@ -227,7 +227,8 @@ def decode(encoded: DataFrame, model: str | None = None, ids_col: str = "ids", c
     def text(ids: pd.Series, chunk: pd.Series) -> pd.Series:
         e = encoder(model)
         # The worker's model keeps every space; the one that encoding put before the text is taken off again.
-        spans = e.model.decode([[] if x is None else x.tolist() for x in ids], num_threads=1)
+        # Text by text, so that only one text's ids are Python numbers at a time.
+        spans = (e.model.decode(x.tolist()) if x is not None and len(x) else "" for x in ids)
         return pd.Series([s[1:] if k == 0 and e.leading_space else s for s, k in zip(spans, chunk, strict=True)])
 
     return encoded.withColumn("text", text(ids_col, chunk_col))
