@@ -41,12 +41,11 @@ def not_null_report(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def unaccepted_values(silver: DataFrame) -> DataFrame:
-    """(column, value, n) for non-NULL values outside their accepted list."""
-    parts = [silver.filter(F.col(c).isNotNull() & ~F.col(c).isin(list(values)))
-             .groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit(c).alias("column_name"), "value", "n")
-             for c, values in ACCEPTED_VALUES]
-    return reduce(DataFrame.unionByName, parts)
+    """(column, value, n) for non-NULL values outside their accepted list; all columns are checked in one pass."""
+    offending = [F.struct(F.lit(c).alias("column_name"), F.when(~F.col(c).isin(list(values)), F.col(c)).alias("value"))
+                 for c, values in ACCEPTED_VALUES]
+    return (silver.select(F.inline(F.array(*offending))).filter(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
 def data_test_suite(models: dict[str, DataFrame]) -> DataFrame:

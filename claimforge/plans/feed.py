@@ -15,6 +15,7 @@ from claimforge.operators.enrich import silver_model, to_lake
 from claimforge.operators.legacy import parse_lines
 from claimforge.operators.validate import annotate, valid_claims
 from claimforge.rules import DEFAULT_AS_OF, ClaimRules
+from claimforge.session import new_run_dir
 from claimforge.sources.tables import read_table, spread
 
 
@@ -49,6 +50,16 @@ def silver_rows(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_
     return silver_model(lake_rows(spark, base_dir, as_of, lake_path))
 
 
+def stored_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of the run and read back.
+
+    For reports that need their rows more than once, so that the feed is read and validated a single time.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def validated_lines(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Non-blank legacy export lines, parsed and checked; malformed lines flagged."""
     lines = parse_lines(spread(read_table(spark, base_dir, "claim_lines")))
@@ -60,5 +71,5 @@ def validated_corrections(spark: SparkSession, base_dir: str, as_of: dt.date = D
     return annotate(read_table(spark, base_dir, "claim_corrections"), rules_of(spark, base_dir, as_of))
 
 
-__all__ = ["rules_of", "validated_feed", "lake_rows", "silver_rows", "validated_lines",
+__all__ = ["rules_of", "validated_feed", "lake_rows", "silver_rows", "stored_once", "validated_lines",
            "validated_corrections"]

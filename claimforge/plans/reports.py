@@ -1,6 +1,7 @@
 """Read-only reports over a folder of source tables, one function per report.
 
-Each takes ``(spark, base_dir)`` and returns a DataFrame without running it.
+Each takes ``(spark, base_dir)`` and returns a DataFrame.  Most start no job by
+themselves; those that need their rows more than once store them first.
 Reports over the lake derive its rows from the raw feed in the same plan, or,
 given ``lake_path``, read a lake a load has already written.
 """
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.operators import approx, audit, bronze, checks, corrections, gold, legacy, marts, silver, validate
-from claimforge.plans.feed import (lake_rows, rules_of, silver_rows, validated_corrections, validated_feed)
+from claimforge.plans.feed import (lake_rows, rules_of, silver_rows, stored_once, validated_corrections,
+                                   validated_feed)
 from claimforge.rules import DEFAULT_AS_OF
 from claimforge.sources.tables import read_table, spread
 
@@ -212,7 +214,10 @@ def gold_provider_rank(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT
 def gold_outliers_2sigma(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
         lake_path: str | None = None) -> DataFrame:
     """Claims more than two deviations above their type's mean."""
-    return gold.outliers_2sigma(lake_rows(spark, base_dir, as_of, lake_path), rules_of(spark, base_dir, as_of))
+    lake = lake_rows(spark, base_dir, as_of, lake_path)
+    if not lake_path:
+        lake = stored_once(lake.select("batch_id", "line_no", "claim_id", "policy_type", "amount"), "gold_outliers_2sigma")
+    return gold.outliers_2sigma(lake, rules_of(spark, base_dir, as_of))
 
 
 def gold_intake_summary(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -235,7 +240,11 @@ def provider_scorecard_mart(spark: SparkSession, base_dir: str, as_of: AsOf = DE
 def outliers_3sigma(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
         lake_path: str | None = None) -> DataFrame:
     """Claims outside three deviations of their normalised type's mean."""
-    return marts.outliers_3sigma(silver_rows(spark, base_dir, as_of, lake_path), rules_of(spark, base_dir, as_of))
+    rows = silver_rows(spark, base_dir, as_of, lake_path)
+    if not lake_path:
+        rows = stored_once(rows.select("batch_id", "line_no", "claim_id", "policy_type_norm", "amount", "provider_code"),
+                           "outliers_3sigma")
+    return marts.outliers_3sigma(rows, rules_of(spark, base_dir, as_of))
 
 
 def top_providers(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF,
@@ -323,6 +332,9 @@ def check_accepted_values(spark: SparkSession, base_dir: str, as_of: AsOf = DEFA
 def _models(spark: SparkSession, base_dir: str, as_of: AsOf,
             lake_path: str | None = None) -> dict[str, DataFrame]:
     s = silver_rows(spark, base_dir, as_of, lake_path)
+    if not lake_path:
+        s = stored_once(s.select("claim_id", "amount", "year_month", "policy_type_norm", "accident_month", "accident_date",
+                                 "provider_code"), "model_checks")
     return {"silver_claims_model": s, "monthly_kpi_mart": marts.monthly_kpis(s),
             "provider_scorecard_mart": marts.provider_scorecard(s)}
 

@@ -45,3 +45,9 @@ def test_lake_reports_read_only_needed_columns(spark, small_dir):
     df.collect()
     plan = plan_of(df)
     assert "ReadSchema: struct<policy_type:string>" in plan
+
+
+def test_reports_that_need_their_rows_twice_validate_the_feed_once(spark, small_dir):
+    for report in (reports.gold_outliers_2sigma, reports.outliers_3sigma, reports.check_not_null):
+        assert "raw_claims" not in plan_of(report(spark, small_dir))
+    assert plan_of(reports.check_accepted_values(spark, small_dir)).count("FileScan") == 1
