@@ -1,15 +1,19 @@
 """Find the licence of each file: from notices in its own text, else from the nearest directory above it.
 
-Every line that could be a notice is compared with licence templates by the
-cosine of sparse TF-IDF vectors.  Document frequencies are counted over all
-files, so words that are common in the corpus say little about a licence.  A
-file that is little else than a licence text is a licence file and speaks for
+Notices and whole licence texts are compared with templates by the cosine of
+sparse TF-IDF vectors.  Document frequencies are counted over all files, so
+words that are common in the corpus say little about a licence.  Similar words
+are not enough: the deciding words (name, version, NonCommercial, Lesser,
+number of clauses and so on) must be the template's, else no licence is given.
+
+A file that is little else than a licence text is a licence file and speaks for
 its directory.  A file without a notice takes the licence of the nearest
 directory above it that has one, found by joining on each of its ancestors.
 
-A null or empty text has no notice.  A null path has no directory and inherits
-nothing.  If the licence files of a directory disagree, the most similar one
-counts, then the first by name.  Repeated rows are judged alike.
+An SPDX tag is taken at its word.  A null or empty text has no notice.  A null
+path has no directory and inherits nothing.  If the licence files of a directory
+disagree, the most similar one counts, then the first by name.  Repeated rows are
+judged alike.
 """
 
 from __future__ import annotations
@@ -18,76 +22,122 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Usual notices and opening words of common licences, by their SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
-        "with the License.",
-        "Apache License Version 2.0, January 2004",
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "The MIT License (MIT)",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
-        "SPDX-License-Identifier: MIT",
-    ],
-    "BSD-3-Clause": [
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
-        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
-        "SPDX-License-Identifier: GPL-3.0",
-    ],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-    ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "CC0-1.0": [
-        "To the extent possible under law, the author has waived all copyright and related rights to this work.",
-        "Dedicated to the public domain under CC0 1.0 Universal.",
-    ],
-}
 TERM = re.compile(r"\w+(?:\.\d+)*")
-#: A notice has one of these; other lines aren't compared.
+#: A notice has one of these; other passages aren't compared.
 SIGNS = re.compile(r"licen[cs]e|spdx|permission|redistribut|copyright|creative commons|public domain|\bcc", re.IGNORECASE)
-SENTENCE = re.compile(r"\n|(?<=[.!?])\s+(?=[^\W\d_])")
+#: The same signs in lower case, to pass over whole texts quickly: plain words are found faster than alternatives.
+PLAIN_SIGNS = ("licence", "license", "spdx", "permission", "redistribut", "copyright", "creative commons", "public domain")
+CC_SIGN = re.compile(r"cc(?<=\bcc)")
+PASSAGE = re.compile(r"\n\s*\n|(?<=[.!?])\s+(?=[^\W\d_])")
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-][^/]*)?$"
 MIN_SIMILARITY = 0.6
+MIN_TEXT_SIMILARITY = 0.8
 LICENCE_SHARE = 0.9
 
+#: Words that tell licences apart.  "MIT" and "ISC" count in capitals only, since "mit" is a German word.
+DECIDING = {name: re.compile(pattern) for name, pattern in {
+    "gnu": r"(?i)general public|(?<![a-z])[al]?gpl",
+    "lesser": r"(?i)lesser|library general|(?<![a-z])lgpl",
+    "affero": r"(?i)affero|(?<![a-z])agpl",
+    "documentation": r"(?i)free documentation|(?<![a-z])g?fdl",
+    "exception": r"(?i)exception",
+    "apache": r"(?i)apache", "mozilla": r"(?i)mozilla|\bmpl", "eclipse": r"(?i)eclipse|\bepl", "boost": r"(?i)boost",
+    "mit": r"\bMIT\b|(?i:\bexpat\b)", "isc": r"\bISC\b", "zlib": r"(?i)zlib", "artistic": r"(?i)artistic",
+    "unlicense": r"(?i)unlicense", "font": r"(?i)open font|\bofl", "european": r"(?i)european union|\beupl",
+    "development": r"(?i)common development|\bcddl", "business": r"(?i)business source|\bbusl", "ncsa": r"\bNCSA\b",
+    "bsd": r"(?i)bsd", "no clause": r"(?i)\b0-?bsd|(?:zero|0)[- ]clause", "two clauses": r"(?i)(?:two|2)[- ]clause|simplified|freebsd",
+    "three clauses": r"(?i)(?:three|3)[- ]clause|(?:new|revised|modified) bsd", "four clauses": r"(?i)(?:four|4)[- ]clause|original bsd",
+    "zero": r"(?i)\bcc[- ]?0|waived all copyright", "by": r"(?i)attribution|\bcc[- ]by\b",
+    "nc": r"(?i)non-?\s?commercial|\bcc[- ]by[a-z -]*[- ]nc\b", "nd": r"(?i)no-?\s?deriv|\bcc[- ]by[a-z -]*[- ]nd\b",
+    "sa": r"(?i)share-?\s?alike|\bcc[- ]by[a-z -]*[- ]sa\b",
+}.items()}
+VERSION = re.compile(r"(?i)(?<![\d.,:$/])(?<!\d-)([1-9])(?:\.(\d))?(?:\.0)?(?!\d|[.,/-]\d|[- ]clause|\s+(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec))")
+#: Licences without a name in their text start with one of these, and these phrases tell them apart.
+OPENING = re.compile(r"""(?i)permission\W+is\W+hereby\W+granted,\W+free|permission\W+to\W+use,\W+copy|redistribution\W+and\W+use\W+in
+    |this\W+software\W+is\W+provided\W+as\W+is\W+without|this\W+is\W+free\W+and\W+unencumbered""", re.VERBOSE)
+PHRASES = ("substantial portions", "except as contained in", "endorse or promote", "advertising materials", "binary form must reproduce",
+           "redistributions of source", "appear in all copies", "person or organization", "must display", "patent", "non commercial")
+
+
+def known_names() -> dict[str, list[str]]:
+    """The usual names of common licences, by SPDX identifier."""
+    names = {
+        "MIT": ["MIT License", "MIT License (MIT)", "MIT", "Expat License"], "ISC": ["ISC License", "ISC"],
+        "Zlib": ["zlib License"], "Unlicense": ["Unlicense"], "BSL-1.0": ["Boost Software License", "Boost Software License, Version 1.0"],
+        "NCSA": ["University of Illinois/NCSA Open Source License"], "0BSD": ["BSD Zero Clause License", "0BSD"],
+        "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License'],
+        "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+        "BSD-4-Clause": ["BSD 4-Clause License", "Original BSD License"],
+        "CC0-1.0": ["CC0 1.0 Universal", "CC0", "Creative Commons CC0 1.0 Universal Public Domain Dedication"],
+    }
+    for short, long, versions in (
+            ("GPL", "GNU General Public License", "1.0 2.0 3.0"), ("LGPL", "GNU Lesser General Public License", "2.0 2.1 3.0"),
+            ("AGPL", "GNU Affero General Public License", "3.0"), ("GFDL", "GNU Free Documentation License", "1.1 1.2 1.3"),
+            ("Apache", "Apache License", "1.0 1.1 2.0"), ("MPL", "Mozilla Public License", "1.0 1.1 2.0"),
+            ("EPL", "Eclipse Public License", "1.0 2.0"), ("Artistic", "Artistic License", "1.0 2.0"),
+            ("OFL", "SIL Open Font License", "1.0 1.1"), ("EUPL", "European Union Public Licence", "1.0 1.1 1.2"),
+            ("CDDL", "Common Development and Distribution License", "1.0 1.1")):
+        for version in versions.split():
+            v = version.removesuffix(".0")
+            names[f"{short}-{version}"] = [f"{long}, Version {v}", f"{long}, Version {version}", f"{long} v{v}", f"{long} {version}",
+                                           f"{short} {version}", f"{short}v{v}", f"{short} v{v}", f"{short} version {v}"]
+    parts = {"NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    for kind in ("BY", "BY-NC", "BY-ND", "BY-SA", "BY-NC-ND", "BY-NC-SA"):
+        long = "-".join(["Attribution", *(parts[k] for k in kind.split("-")[1:])])
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            names[f"CC-{kind}-{version}"] = [f"CC {kind} {version}", f"CC-{kind}-{version}", f"Creative Commons {long} {version} International License",
+                                             f"Creative Commons {long} {version}"]
+    return names
+
+
+def notices() -> Iterator[tuple[str, str]]:
+    """Usual notices with the SPDX identifier of their licence."""
+    for licence, names in known_names().items():
+        for name in names:
+            yield from ((licence, form.format(name)) for form in (
+                "{}", "The {}", "Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "Distributed under the terms of the {}.",
+                "This work is licensed under the {}.", "This work is licensed under a {}."))
+        kind, _, version = licence.rpartition("-")
+        if kind in ("GPL", "LGPL", "AGPL"):
+            yield licence, ("This program is free software: you can redistribute it and/or modify it under the terms of the "
+                            f"{names[0].split(',')[0]} as published by the Free Software Foundation, either version "
+                            f"{version.removesuffix('.0')} of the License, or (at your option) any later version.")
+    yield "GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"
+    yield "Apache-2.0", "Apache License Version 2.0, January 2004"
+    yield "Apache-2.0", ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                         "compliance with the License.")
+    for version in ("1.1", "2.0"):
+        yield f"MPL-{version}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}."
+    yield "CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."
+    yield "CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."
+
 
 def terms(text: str) -> Counter:
     return Counter(TERM.findall(text.lower()))
 
 
-VOCABULARY = sorted({t for texts in TEMPLATES.values() for text in texts for t in terms(text)})
+def deciding(text: str) -> frozenset[str]:
+    """The words of a notice that tell which licence it means."""
+    return frozenset([name for name, word in DECIDING.items() if word.search(text)]
+                     + [f"{m[1]}.{m[2] or 0}" for m in VERSION.finditer(text)])
+
+
+def phrases(words: list[str]) -> frozenset[str]:
+    joined = " ".join(words)
+    return frozenset(p for p in PHRASES if p in joined)
+
+
+NOTICES = list(notices())
+TEXTS = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8")
+         for f in sorted(resources.files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")}
+VOCABULARY = sorted({t for text in [*TEXTS.values(), *(n for _, n in NOTICES)] for t in terms(text)})
 
 
 def document_frequencies(files: DataFrame, text_col: str = "text") -> tuple[int, dict[str, int]]:
@@ -113,42 +163,89 @@ class Matcher:
     def __init__(self, n_files: int, frequencies: dict[str, int]):
         self.idf = {w: math.log((1 + n_files) / (1 + frequencies.get(w, 0))) + 1 for w in VOCABULARY}
         self.rare = math.log(1 + n_files) + 1  # of a word that no template has
-        self.names = [name for name, texts in TEMPLATES.items() for _ in texts]
-        self.at = {w: k for k, w in enumerate(VOCABULARY)}
-        self.vectors = np.zeros((len(self.names), len(VOCABULARY)))
-        for row, text in enumerate(t for texts in TEMPLATES.values() for t in texts):
-            for word, n in terms(text).items():
-                self.vectors[row, self.at[word]] = n * self.idf[word]
-        self.vectors /= np.linalg.norm(self.vectors, axis=1, keepdims=True)
-        self.known: dict[str, tuple[str, float]] = {}
-
-    def line(self, text: str) -> tuple[str, float]:
-        """The most similar template's licence and the cosine."""
+        self.named: dict[frozenset[str], tuple[str, list[dict[str, float]]]] = {}
+        for licence, notice in NOTICES:
+            self.named.setdefault(deciding(notice), (licence, []))[1].append(self.vector(terms(notice)))
+        self.texts = {licence: self.vector(terms(text)) for licence, text in TEXTS.items()}
+        self.unnamed = []  # licence, its number of words, its phrases, its vector
+        for licence, text in TEXTS.items():
+            if len(text) < 3000 and (start := OPENING.search(text)):
+                words = TERM.findall(text[start.start():].lower())
+                self.unnamed.append((licence, len(words), phrases(words), self.vector(Counter(words))))
+        self.known: dict[str, tuple[str | None, float]] = {}
+
+    def vector(self, words: Counter) -> dict[str, float]:
+        weights = {w: n * self.idf.get(w, self.rare) for w, n in words.items()}
+        norm = math.sqrt(sum(x * x for x in weights.values())) or 1.0
+        return {w: x / norm for w, x in weights.items()}
+
+    def notice(self, text: str) -> tuple[str | None, float]:
+        """The licence that a short notice names, and the cosine with the most similar template of that licence."""
         if text in self.known:
             return self.known[text]
-        dots, square = np.zeros(len(self.names)), 0.0
-        for word, n in terms(text).items():
-            weight = n * self.idf.get(word, self.rare)
-            square += weight * weight
-            if word in self.at:
-                dots += weight * self.vectors[:, self.at[word]]
-        best = int(np.argmax(dots))
-        found = self.names[best], float(dots[best]) / math.sqrt(square) if square else 0.0
+        found, (licence, templates) = (None, 0.0), self.named.get(deciding(text), (None, []))
+        if templates:
+            words = self.vector(terms(text))
+            cosine = max(similarity(words, t) for t in templates)
+            if cosine >= MIN_SIMILARITY:
+                found = licence, cosine
         if len(text) < 500 and len(self.known) < 100_000:
             self.known[text] = found
         return found
 
+    def whole(self, text: str) -> tuple[str, float] | None:
+        """The licence whose full text this is, by the name at its head."""
+        lines = [line for line in text[:2000].splitlines() if line.strip()][:9]
+        for pair in zip(lines, [*lines[1:], ""], strict=True):
+            if licence := self.named.get(deciding(" ".join(pair)), (None,))[0]:
+                words = self.vector(terms(text))
+                cosine = max(similarity(words, t) for k, t in self.texts.items() if k == licence or licence not in self.texts)
+                return (licence, cosine) if cosine >= MIN_TEXT_SIMILARITY else None
+        return None
+
+    def bodies(self, text: str) -> Iterator[tuple[str, float, int]]:
+        """Licence texts without a name, alone or within a file: licence, cosine and length."""
+        for start in OPENING.finditer(text):
+            places = list(TERM.finditer(text[start.start():start.start() + 5000]))
+            words = [m[0].lower() for m in places]
+            for licence, n, has, vector in self.unnamed:
+                if phrases(words[:n + 30]) == has:
+                    cosine = similarity(self.vector(Counter(words[:n])), vector)
+                    if cosine >= MIN_TEXT_SIMILARITY:
+                        yield licence, cosine, places[min(n, len(places)) - 1].end()
+
+    def passage(self, text: str) -> Iterator[tuple[str, float, int]]:
+        """Notices in a passage: the passage as a whole, else its lines, each also with its neighbours, since notices are wrapped."""
+        licence, cosine = self.notice(text)
+        lines = text.split("\n")
+        if licence:  # a line of it may say the same more closely
+            best = max(((self.notice(line), line) for line in lines), key=lambda x: x[0][1])
+            yield (licence, best[0][1], len(best[1])) if best[0][0] == licence and best[0][1] > cosine else (licence, cosine, len(text))
+            return
+        for k, line in enumerate(lines if len(lines) > 1 else []):
+            if SIGNS.search(line):
+                alone = self.notice(line)
+                pairs = [self.notice("\n".join(lines[i:i + 2])) for i in (k - 1, k) if 0 <= i < len(lines) - 1]
+                best = max(pairs, key=lambda x: x[1])
+                yield *(best if best[0] and best[0] != alone[0] else alone), len(line)
+
     def text(self, text: str) -> tuple[str | None, float, float]:
         """The text's most similar notice: licence, cosine, and the share of the text that notices make up."""
-        best, notices = (None, 0.0), 0
-        if SIGNS.search(text):
-            for line in SENTENCE.split(text):
-                if SIGNS.search(line):
-                    name, cosine = self.line(line)
-                    if cosine >= MIN_SIMILARITY:
-                        notices += len(line)
-                        best = max(best, (name, cosine), key=lambda x: x[1])
-        return *best, notices / max(1, len(text))
+        lower = text.lower()
+        if not any(sign in lower for sign in PLAIN_SIGNS) and not CC_SIGN.search(lower):
+            return None, 0.0, 0.0
+        if tag := TAG.search(text):
+            licence = re.sub(r"-only\b|-or-later\b|\+", "", tag[1].rstrip("."))
+            return licence, 1.0, len(tag[0]) / len(text)
+        if len(text) >= 3000 and (found := self.whole(text)):
+            return *found, 1.0
+        found = [*self.bodies(text), *(n for p in PASSAGE.split(text) if SIGNS.search(p) for n in self.passage(p) if n[0])]
+        best = max(found, key=lambda x: x[1], default=(None, 0.0))
+        return best[0], best[1], min(1.0, sum(n[2] for n in found) / len(text))
+
+
+def similarity(a: dict[str, float], b: dict[str, float]) -> float:
+    return min(1.0, sum(x * b[w] for w, x in a.items() if w in b))
 
 
 def ancestors(path: str) -> Column:
