@@ -249,9 +249,13 @@ def similarity(a: dict[str, float], b: dict[str, float]) -> float:
 
 
 def ancestors(path: str) -> Column:
-    """The directories above a path, from the nearest (rank 1) to the top."""
-    return F.expr(f"""transform(sequence(1, greatest(1, size(split({path}, '/')) - 1)), k -> struct(
-        k as rank, array_join(slice(split({path}, '/'), 1, greatest(0, size(split({path}, '/')) - k)), '/') as directory))""")
+    """The directories above a path, from the nearest (rank 1) to the top.
+
+    Each ends in a slash, but for the top of relative paths, which is empty.
+    """
+    parts = f"split({path}, '/')"
+    return F.expr(f"""transform(sequence(1, size({parts}) - if(startswith({path}, '/'), 1, 0)), k -> struct(k as rank,
+        if(k < size({parts}), array_join(slice({parts}, 1, size({parts}) - k), '/') || '/', '') as directory))""")
 
 
 def scan(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
@@ -274,12 +278,19 @@ def scan(files: DataFrame, path_col: str = "path", text_col: str = "text") -> Da
                     .agg(F.min(F.struct((-F.col("_similarity")).alias("s"), F.col("_licence").alias("licence"))).alias("of")))
     # A directory's licence is looked up once, not for each of its files.
     directories = own.where(F.col("_licence").isNull() & F.col("_path").isNotNull()).select(nearest.alias("home")).distinct()
-    inherited = (directories.withColumn("above", F.explode(ancestors("concat(home, '/')")))
-                 .join(by_directory, F.col("above.directory") == F.col("directory"))
+    # The top is above every directory, so its licence is looked up once and not joined: one key would have all rows.
+    top = F.col("directory").isin("", "/")
+    tops = {r.directory: r.of for r in by_directory.where(top).collect()}  # two rows at most
+    inherited = (directories.withColumn("above", F.explode(ancestors("home"))).where(~F.col("above.directory").isin("", "/"))
+                 .join(by_directory.where(~top), F.col("above.directory") == F.col("directory"))
                  .groupBy("home").agg(F.min(F.struct("above.rank", "of")).alias("near"))
                  .select("home", F.col("near.of.licence").alias("from_directory"), (-F.col("near.of.s")).alias("s"))
                  .checkpoint())  # read anew, so that Spark can split the files of a large directory in the join
     joined = own.withColumn("home", F.when(F.col("_licence").isNull(), nearest)).join(inherited, "home", "left")
+    for directory, of in tops.items():
+        below = F.col("from_directory").isNull() & (F.col("home").startswith("/") == F.lit(directory == "/"))
+        joined = joined.withColumns({"s": F.when(below, F.lit(-of.s)).otherwise(F.col("s")),
+                                     "from_directory": F.when(below, F.lit(of.licence)).otherwise(F.col("from_directory"))})
     return joined.select(
         *columns, F.coalesce("_licence", "from_directory").alias("licence"),
         F.when(F.col("_licence").isNotNull(), F.col("_similarity")).otherwise(F.col("s")).alias("similarity"),
