@@ -7,7 +7,9 @@ Feistel network with a secret key.  The permutation is one to one: equal values
 get equal pseudonyms in every document, different values different ones, and
 only the holder of the key can reverse them.
 
-Numbers that fail their check are ordinary text and stay.  A null text stays
+Phone numbers and network addresses that nobody can be assigned are replaced
+too, by others of their kind.  Other numbers that fail their check are ordinary
+text and stay.  A null text stays
 null; all other columns stay as they are.
 """
 
@@ -119,19 +121,19 @@ class Pseudonyms:
         code = re.match(r"\+(\d{1,3})(?=[ .(-])", text)
         kept = code[1] if code else digits[:1] if text[0] == "+" else ""
         body = digits[len(kept):]
-        american = len(body) == 10 and kept in ("", "1")  # area and exchange there don't start with 0 or 1
-        valid = lambda s: not american or (s[0] > "1" and s[3] > "1")
-        if not valid(body):
-            return None
-        size = 10 ** len(body)
-        new = self.until(int(body), size, "phone" + (kept or "1"), lambda x: valid(str(x).zfill(len(body))))
+        american = len(body) == 10 and kept in ("", "1")  # assigned areas and exchanges there don't start with 0 or 1
+        assigned = lambda s: not american or (s[0] > "1" and s[3] > "1")
+        new = self.until(int(body), 10 ** len(body), "phone" + (kept or "1"),
+                         lambda x: assigned(str(x).zfill(len(body))) == assigned(body))
         return fill(text, kept + str(new).zfill(len(body)))
 
     def ip(self, text: str) -> str | None:
         octets = [int(x) for x in text.split(".")]
-        if max(octets) > 255 or not 1 <= octets[0] <= 223:
+        if max(octets) > 255:
             return None
-        new = self.until(int.from_bytes(bytes(octets)), 1 << 32, "ip", lambda x: 1 <= x >> 24 <= 223)
+        assigned = lambda x: 1 <= x >> 24 <= 223
+        old = int.from_bytes(bytes(octets))
+        new = self.until(old, 1 << 32, "ip", lambda x: assigned(x) == assigned(old))
         return ".".join(map(str, new.to_bytes(4)))
 
     def date(self, text: str) -> str | None:
