@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-HINT = re.compile(r"[0-9@]")
+#: Whatever the pattern finds has one of these.
+HINT = re.compile(r"[0-9@=]|AKIA")
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Letters of the Spanish national id, by the number modulo 23.
 DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
