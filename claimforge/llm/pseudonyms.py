@@ -30,22 +30,29 @@ HINT = re.compile(r"[0-9@=]|AKIA")
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Letters of the Spanish national id, by the number modulo 23.
 DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+#: Numbers by kind, in the order in which they are tried; cards come last, since they also look like neighbouring values.
+FORMS = {
+    "iban": r"[A-Z]{2} \d{2} (?: \ ? [A-Z0-9]{4} ){2,7} (?: \ ? [A-Z0-9]{1,3} )?",
+    "phone": r"""\+ \d{1,3} [ .-]? (?: \( \d{1,4} \) [ .-]? )? \d{2,4} (?: [ .-]? \d{2,4} ){1,4}
+        | \( \d{3} \) [ ]? \d{3} - \d{4} | \d{3} - \d{3} - \d{4}""",
+    "ip": r"\d{1,3} (?: \. \d{1,3} ){3}",
+    "date": r"\d{4} - \d{2} - \d{2} | \d{1,2} (?P<sep> [/.] ) \d{1,2} (?P=sep) \d{4}",
+    "ssn": r"\d{3} - \d{2} - \d{4}",
+    "dni": r"\d{8} -? [A-Z]",
+    "card": r"\d (?: [ -]? \d ){12,18}",
+}
+END = r"(?! \w | [.-] \d )"
 PATTERN = re.compile(r"""
     (?P<email> [\w.+-]+ (?= @ (?:[a-zA-Z0-9-]+\.)+ [a-zA-Z]{2,} ) )
   | (?P<secret> (?<= AKIA ) [A-Z0-9]{16} \b
       | (?<= password= ) [^\s"']{6,} | (?<= passwd= ) [^\s"']{6,}
       | (?: (?<= token\ =\ ["'] ) | (?<= secret\ =\ ["'] ) | (?<= key\ =\ ["'] ) | (?<= password\ =\ ["'] )
           | (?<= token= ) | (?<= secret= ) | (?<= key= ) ) [\w+/=.-]{12,} )
-  | (?<! [\w.] ) (?:
-        (?P<iban> [A-Z]{2} \d{2} (?: \ ? [A-Z0-9]{4} ){2,7} (?: \ ? [A-Z0-9]{1,3} )? )
-      | (?P<card> \d (?: [ -]? \d ){12,18} )
-      | (?P<phone> \+ \d{1,3} [ .-]? (?: \( \d{1,4} \) [ .-]? )? \d{2,4} (?: [ .-]? \d{2,4} ){1,4}
-          | \( \d{3} \) [ ]? \d{3} - \d{4} | \d{3} - \d{3} - \d{4} )
-      | (?P<ip> \d{1,3} (?: \. \d{1,3} ){3} )
-      | (?P<date> \d{4} - \d{2} - \d{2} | \d{1,2} ([/.]) \d{1,2} \2 \d{4} )
-      | (?P<ssn> \d{3} - \d{2} - \d{4} )
-      | (?P<dni> \d{8} -? [A-Z] )
-    ) (?! \w | [.-] \d )""".replace(r"\2", r"(?P=sep)").replace("([/.])", "(?P<sep> [/.] )"), re.VERBOSE)
+  | (?<! [\w.] ) (?: """ + " | ".join(FORMS.values()) + ")" + END, re.VERBOSE)
+ALONE = {kind: re.compile(form, re.VERBOSE) for kind, form in FORMS.items()}
+ENDS = re.compile(END, re.VERBOSE)
+#: How cards are printed.
+PRINTED_CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}(?:\1\d{1,3})?|\d{4}([ -])\d{6}\2\d{4,5}")
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
 
@@ -93,11 +100,25 @@ class Pseudonyms:
             text = text[:at] + "".join(reversed(out)) + text[at + 64:]
         return text
 
-    def replace(self, match: re.Match) -> str:
-        kind, text = match.lastgroup, match[0]
-        if kind == "sep":
-            kind = "date"
-        return self.characters(text, kind) if kind in ("email", "secret") else getattr(self, kind)(text) or text
+    def replace(self, match: re.Match, tried: int) -> tuple[int, str | None]:
+        """Where the value at a match ends, and its pseudonym; without one, how far a card was looked for.
+
+        Neighbouring values can match as one, so every kind and length is tried from the match's start.  Parts of what
+        was no card (up to ``tried``) count as cards only as these are printed, since one number in ten has the right check digit.
+        """
+        if match.lastgroup in ("email", "secret"):
+            return match.end(), self.characters(match[0], match.lastgroup)
+        text, start = match.string, match.start()
+        for kind, form in ALONE.items():
+            longest = form.match(text, start)
+            for end in range(longest.end() if longest else 0, start + 6, -1):
+                if ENDS.match(text, end) and form.fullmatch(text, start, end):
+                    value = text[start:end]
+                    if (kind != "card" or start >= tried or PRINTED_CARD.fullmatch(value)) and (new := getattr(self, kind)(value)):
+                        return end, new
+                    if kind == "card":
+                        tried = max(tried, end)
+        return tried, None
 
     def card(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)
@@ -193,15 +214,16 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
     if not HINT.search(text):
         return text, 0
-    names, n = keyed(key), 0
-
-    def one(match: re.Match) -> str:
-        nonlocal n
-        new = names.replace(match)
-        n += new != match[0]
-        return new
-
-    return PATTERN.sub(one, text), n
+    names, parts, n, done, at, tried = keyed(key), [], 0, 0, 0, 0
+    while match := PATTERN.search(text, at):
+        end, new = names.replace(match, tried)
+        if new is None:
+            at, tried = match.start() + 1, end
+            continue
+        parts += text[done:match.start()], new
+        n += new != text[match.start():end]
+        done = at = end
+    return "".join(parts) + text[done:], n
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
