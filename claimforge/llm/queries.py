@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.llm import (archives, fingerprints, grading, host_rules, licences, near_copies, packing, pseudonyms,
-                            subwords, toxicity)
+from claimforge.llm import (archives, fingerprints, grading, histogram_packing, host_rules, licences, near_copies, packing,
+                            pseudonyms, subwords, toxicity)
 from claimforge.sources.tables import table_path
 
 KEY_CONF = "claimforge.pseudonym.key"
@@ -64,6 +64,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def length_planned_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in as few sequences as possible, whole documents where they fit."""
+    packed = histogram_packing.pack(corpus_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives and read every record back through the index."""
     pages = corpus_table(spark, folder, "pages").withColumnRenamed("html", "payload")
