@@ -18,7 +18,7 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def subword_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's subword ids by chunk, and the text that they decode to."""
-    return subwords.decode(subwords.encode(corpus_table(spark, folder, "documents")))
+    return subwords.encode(corpus_table(spark, folder, "documents"), decoded=True)
 
 
 def file_licences(spark: SparkSession, folder: str) -> DataFrame:

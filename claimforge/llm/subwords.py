@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from claimforge.llm.wordcache import WordCache
 
 CHUNK_CHARS = 32_768
+SLICE_CHARS = 1_000_000
 MODEL_FILE = "piece_bpe_32k.model"
 NEVER = -np.inf
 
@@ -62,6 +63,11 @@ class Encoder:
     def ids(self, span: str) -> np.ndarray:
         return np.frombuffer(self.words.encode(span), "<i4")
 
+    def text(self, ids: np.ndarray | None, chunk: int) -> str:
+        """What a chunk's ids stand for; the space that encoding put before a text is taken off again."""
+        text = self.model.decode(ids.tolist()) if ids is not None and len(ids) else ""
+        return text[1:] if chunk == 0 and self.leading_space else text
+
     def states(self, text: str, cut: int) -> list[tuple[int, int]]:
         """Spans of the tokens that can cover the character at ``cut``."""
         return [(a, b) for a in range(max(0, cut - self.reach + 1), cut + 1)
@@ -142,22 +148,27 @@ def best_path(matrices: list[np.ndarray]) -> list[int]:
 
 
 def encode(docs: DataFrame, model: str | None = None, chunk_chars: int = CHUNK_CHARS, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
+           text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of every text: one row for each of its chunks.
 
-    Returns ``id_col``, chunk (from 0), n_chunks, ids.  Repeated rows are encoded each.  A text's
-    chunks are dealt to many tasks; only its matrices, a few hundred numbers a chunk, meet in one.
+    Returns ``id_col``, chunk (from 0), n_chunks, ids, and if ``decoded`` the text that :func:`decode` gives,
+    without a second Python step.  Repeated rows are encoded each.  A text's chunks are dealt to many
+    tasks; only its matrices, a few hundred numbers a chunk, meet in one.
     """
     model = model or default_model()
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        e = encoder(model)
-        return texts.map(lambda t: e.ids(e.prepared(t)))
+    def result(e: Encoder, rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=["id", "chunk", "n_chunks", "ids"])
+        return out.assign(text=[e.text(x, k) for x, k in zip(out.ids, out.chunk, strict=True)]) if decoded else out
 
-    whole = docs.where(F.length("text") < chunk_chars).select(
-        "id", F.lit(0).alias("chunk"), F.lit(1).alias("n_chunks"), ids("text").alias("ids"))
+    def short(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Whole texts, some at a time, so that few ids and decoded texts are held at once."""
+        e = encoder(model)
+        for frame in frames:
+            part = frame.text.str.len().cumsum() // SLICE_CHARS
+            for _, some in frame.groupby(part):
+                yield result(e, [(row.id, 0, 1, e.ids(e.prepared(row.text))) for row in some.itertuples()])
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Chunks with the characters around them that their states can reach."""
@@ -198,21 +209,21 @@ def encode(docs: DataFrame, model: str | None = None, chunk_chars: int = CHUNK_C
     def between(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         e = encoder(model)
         for frame in frames:
-            found = []
             for row in frame.itertuples():
                 left, right = cut_states(e, row)
-                found.append((row.id, row.chunk, row.n_chunks, e.ids(row.part[left[row.enter][0]:right[row.leave][0]])))
-            yield pd.DataFrame(found, columns=["id", "chunk", "n_chunks", "ids"])
+                span = row.part[left[row.enter][0]:right[row.leave][0]]
+                yield result(e, [(row.id, row.chunk, row.n_chunks, e.ids(span))])
 
     id_type = docs.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, chunk int, n_chunks int, ids array<int>" + (", text string" if decoded else "")
     # The chunks are read twice, and their row numbers must be the same both times.
     parts = (docs.where(F.length("text") >= chunk_chars).withColumn("row", F.monotonically_increasing_id())
              .mapInPandas(cut, f"row long, id {id_type}, chunk int, n_chunks int, at int, until int, part string")
              .repartition("row", "chunk").checkpoint())
     paths = (parts.mapInPandas(transfers, "row long, chunk int, n_left int, matrix binary")
              .groupBy("row").applyInPandas(trace, "row long, chunk int, enter int, leave int"))
-    long = parts.join(paths, ["row", "chunk"]).mapInPandas(
-        between, f"id {id_type}, chunk int, n_chunks int, ids array<int>")
+    whole = docs.where(F.length("text") < chunk_chars).mapInPandas(short, schema)
+    long = parts.join(paths, ["row", "chunk"]).mapInPandas(between, schema)
     return whole.unionByName(long).withColumnRenamed("id", id_col)
 
 
@@ -226,9 +237,6 @@ def decode(encoded: DataFrame, model: str | None = None, ids_col: str = "ids", c
     @F.pandas_udf("string")
     def text(ids: pd.Series, chunk: pd.Series) -> pd.Series:
         e = encoder(model)
-        # The worker's model keeps every space; the one that encoding put before the text is taken off again.
-        # Text by text, so that only one text's ids are Python numbers at a time.
-        spans = (e.model.decode(x.tolist()) if x is not None and len(x) else "" for x in ids)
-        return pd.Series([s[1:] if k == 0 and e.leading_space else s for s, k in zip(spans, chunk, strict=True)])
+        return pd.Series([e.text(x, k) for x, k in zip(ids, chunk, strict=True)])
 
     return encoded.withColumn("text", text(ids_col, chunk_col))

@@ -13,22 +13,25 @@ import numpy as np
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _SAFE_SPACE = re.compile(r"(?<=\S) ")
-MAX_WORDS = 400_000
-MAX_WORD_CHARS = 64
+MAX_BYTES = 48_000_000
+ENTRY_BYTES = 200  # an entry's share of the table, and what its two objects take besides their content
 
 
 class WordCache(dict):
-    """Token ids (little-endian 32-bit, as bytes) of words that follow a space."""
+    """Token ids (little-endian 32-bit, as bytes) of words that follow a space, in a bounded number of bytes."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self.encode_text = encode
+        self.room = MAX_BYTES
 
     def __missing__(self, word: str) -> bytes:
         ids = self.word_ids(word)
-        if len(word) <= MAX_WORD_CHARS:
-            if len(self) >= MAX_WORDS:
-                self.clear()
+        self.room -= ENTRY_BYTES + 4 * len(word) + len(ids)
+        if self.room < 0:
+            self.clear()
+            self.room = MAX_BYTES
+        else:
             self[word] = ids
         return ids
 
