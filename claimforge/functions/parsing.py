@@ -17,9 +17,8 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?
 NATIONAL_ID_TEXT = r"^[0-9]{8}[A-Z]\z"
 TIME_OF_DAY = r"^T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 BLANK_TEXT = r"^\s*$"
-# What lies before a JSON number, whole strings included, and the number.
-NUMBER_TOKEN = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_END = "_end"
 
 
 def strip_spaces(c: Column) -> Column:
@@ -62,21 +61,15 @@ def accident_date_value(c: Column) -> Column:
 def one_json_object(c: Column, schema: T.StructType) -> Column:
     """The JSON object that the text consists of, or NULL if it is anything else.
 
-    Read as the only element of an array, so a second object or other text after it is an error.
+    Spark's reader stops after the first value and ignores the rest.  So the text is read as the first element
+    of an array that ends with an object holding the text's own hash: it only comes second if the text is one
+    value and nothing closes the array early.
     """
-    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
-    return F.when(F.trim(c, F.lit(" \t\r\n")).startswith("{") & (F.size(listed) == 1), listed[0])
-
-
-def one_json_array(c: Column, element: T.DataType) -> Column:
-    """The elements of the JSON array that the text consists of, or NULL if it is anything else."""
-    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(T.ArrayType(element)), STRICT_JSON)
-    return F.when(F.trim(c, F.lit(" \t\r\n")).startswith("[") & (F.size(listed) == 1), listed[0])
-
-
-def quote_numbers(c: Column) -> Column:
-    """JSON text with its numbers as strings, which keeps their digits; Spark would write 1e2 as 100.0."""
-    return F.regexp_replace(c, NUMBER_TOKEN, '$1"$2"')
+    end = F.xxhash64(c).cast("string")
+    text = F.concat(F.lit("["), c, F.lit(f',{{"{JSON_END}":"'), end, F.lit('"}]'))
+    listed = F.from_json(text, T.ArrayType(T.StructType([*schema.fields, T.StructField(JSON_END, T.StringType())])), STRICT_JSON)
+    whole = (F.size(listed) == 2) & (F.get(listed, F.lit(1))[JSON_END] == end)
+    return F.when(F.trim(c, F.lit(" \t\r\n")).startswith("{") & whole, F.get(listed, F.lit(0)))
 
 
 def is_blank(c: Column) -> Column:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # Rank accuracy of the quantile sketches: rank error at most claims / ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Log2 of the distinct-count sketch's bucket count.
-HLL_LG_BUCKETS = 14
 
 
 def monthly_median(silver: DataFrame) -> DataFrame:
@@ -27,15 +25,14 @@ def amount_quantiles(lake: DataFrame) -> DataFrame:
 
 
 def distinct_insured(lake: DataFrame) -> DataFrame:
-    """Estimated distinct national ids per (type, year) lake partition, in one pass.
+    """Distinct national ids per (type, year) lake partition, counted in bitmaps.
 
-    Each task builds a DataSketches HLL sketch per group and sketches merge
-    map-side, so no id is shuffled.  With 2^14 buckets the relative error is
-    about 0.8%; below roughly a thousand distinct ids the sketch still holds
-    exact hash coupons, so small groups come out exact unless two ids share a
-    26-bit coupon.
+    The letter of a valid id follows from its eight digits, so each id is one of 10^8 bits, in pieces of
+    4 KB.  Pieces are joined map-side: no id is shuffled, and a partition needs at most 12.5 MB however many
+    claims it has.  The count is exact, which a hashing sketch can't promise for small groups.
     """
     keys = ["policy_type", "accident_year"]
-    return lake.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("claims"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("national_id", HLL_LG_BUCKETS)).cast("bigint").alias("insured_approx"))
+    number = F.substring("national_id", 1, 8).cast("bigint")
+    pieces = lake.groupBy(*keys, F.bitmap_bucket_number(number).alias("_piece")).agg(
+        F.count(F.lit(1)).alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number))).alias("ids"))
+    return pieces.groupBy(*keys).agg(F.sum("n").alias("claims"), F.sum("ids").alias("insured_approx"))

@@ -18,6 +18,7 @@ from claimforge.operators.sequence import with_running_counts
 
 TRACE_RECORD = T.StructType([
     T.StructField("fase", T.StringType()),
+    T.StructField("lote", T.LongType()),
     T.StructField("timestamp", T.StringType()),
     T.StructField("registros_generados", T.LongType()),
     T.StructField("tasa_error_configurada", T.DoubleType()),

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from claimforge.functions.parsing import amount_number, claim_id_number
 from claimforge.operators.validate import rate
+from claimforge.rules import POLICY_TYPES
 
-# Policy types the feed may carry, exactly as spelled.
-POLICY_TYPES = ("HOGAR", "COCHE", "SALUD")
 # Placeholder provider codes some senders use.
 PLACEHOLDER_PROVIDERS = ("INVALIDO", "CODIGO_FALSO")
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.operators.bronze import POLICY_TYPES
+from claimforge.rules import POLICY_TYPES
 
 AMOUNT_CATEGORIES = ("BAJO", "MEDIO", "ALTO")
 

@@ -22,11 +22,11 @@ from claimforge.operators.legacy import line_outcome
 from claimforge.operators.validate import ERRORS, annotate, is_rejected, typed_claim_columns
 from claimforge.plans.feed import rules_of, validated_lines
 from claimforge.rules import DEFAULT_AS_OF, ClaimRules
-from claimforge.schema import CLAIM_FIELDS, QUARANTINE, VALID_CLAIMS
+from claimforge.schema import CLAIM_FIELDS, LAKE_PARTITIONS, QUARANTINE, VALID_CLAIMS
 from claimforge.session import new_run_dir
 from claimforge.sources import jsonl
 from claimforge.sources.files import exists, read_or_empty
-from claimforge.sources.lake import read_lake, read_lake_partition, write_lake
+from claimforge.sources.lake import by_partition, read_lake, read_lake_partition, write_lake
 from claimforge.sources.tables import read_table, spread
 
 # Every reason code, in field order; malformed_json is the export's own.
@@ -372,7 +372,7 @@ def upsert_claim_corrections(spark: SparkSession, base_dir: str, as_of: dt.date
     correction_rejects(corrections).write.mode("overwrite").parquet(f"{paths.root}/corrections_quarantine")
     merged = upsert(lake_rows(spark, base_dir, as_of), latest_valid(corrections), rules)
     target = f"{paths.root}/lake_corrected"
-    merged.write.mode("overwrite").partitionBy("policy_type", "accident_year").parquet(target)
+    by_partition(merged).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(target)
     return read_or_empty(spark, target, merged.schema)
 
 

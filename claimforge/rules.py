@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # Check letters of a Spanish national id, indexed by the 8-digit number mod 23.
 NID_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 
+# The policy types that a claim may have, exactly as spelled.
+POLICY_TYPES = ("HOGAR", "COCHE", "SALUD")
+
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 CLAIM_ID_RANGE = (10000, 99999)
 
@@ -37,6 +40,7 @@ class ClaimRules:
     ``caps`` maps a policy type to its inclusive maximum amount and
     ``providers`` maps it to the providers allowed for it.  When ``table`` is
     set the rules were too many to inline and are joined from it instead.
+    Claims may only have one of ``policy_types``, whatever else the table lists.
     """
 
     caps: dict[str, float] = field(default_factory=dict)
@@ -44,6 +48,7 @@ class ClaimRules:
     as_of: dt.date = DEFAULT_AS_OF
     id_range: tuple[int, int] = CLAIM_ID_RANGE
     table: DataFrame | None = None
+    policy_types: tuple[str, ...] = POLICY_TYPES
 
     @classmethod
     def from_table(cls, coverage: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
@@ -75,10 +80,6 @@ class ClaimRules:
         return cls(caps=caps, providers={k: tuple(sorted(v)) for k, v in providers.items()},
                    as_of=as_of, id_range=id_range)
 
-    @property
-    def types(self) -> tuple[str, ...]:
-        return tuple(sorted(set(self.caps) | set(self.providers)))
-
     def attach(self, df: DataFrame, type_col: str = "policy_type") -> tuple[DataFrame, Column, Column, Column]:
         """Return ``df`` with what the rules need, plus three Columns.
 
@@ -86,9 +87,8 @@ class ClaimRules:
         array of its allowed providers (both NULL for an unknown type).
         """
         t = F.col(type_col)
+        type_ok = F.coalesce(t.isin(list(self.policy_types)), F.lit(False))
         if self.table is None:
-            allowed_types = F.lit(False) if not self.types else t.isin(list(self.types))
-            type_ok = t.isNotNull() & allowed_types
             cap_map = F.create_map(*chain.from_iterable(
                 (F.lit(k), F.lit(float(v))) for k, v in sorted(self.caps.items())))
             prov_map = F.create_map(*chain.from_iterable(
@@ -100,7 +100,7 @@ class ClaimRules:
             return df, type_ok, cap, prov
         joined = df.join(self.table.withColumnRenamed("policy_type", "_rule_type"),
                          F.col(type_col) == F.col("_rule_type"), "left")
-        return joined, F.col("_rule_type").isNotNull(), F.col(_CAP), F.col(_PROVIDERS)
+        return joined, type_ok, F.col(_CAP), F.col(_PROVIDERS)
 
     def detach(self, df: DataFrame) -> DataFrame:
         """Drop the helper columns :meth:`attach` may have added."""

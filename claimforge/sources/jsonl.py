@@ -10,8 +10,9 @@ from claimforge.schema import CLAIM_FIELDS
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with UTF-8 JSON lines; dates as yyyy-MM-dd, NULLs as JSON null."""
-    (df.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").option("ignoreNullFields", "false")
+    """Replace ``path`` with UTF-8 JSON lines; dates and times as yyyy-MM-dd, NULLs as JSON null."""
+    (df.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd")
+     .option("ignoreNullFields", "false")
      .option("encoding", "UTF-8").json(path))
 
 

@@ -32,13 +32,18 @@ def enforce_schema(df: DataFrame, schema: StructType = LAKE) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def write_lake(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the whole lake table at ``path``, laid out by type then year.
+def by_partition(df: DataFrame) -> DataFrame:
+    """Rows dealt out by lake partition before a write, so that files follow the size of the data.
 
-    No repartition is added: each task writes at most one file per (type,
-    year) pair it holds, and the pair count is small.
+    Otherwise every task writes a small file into each partition.  Spark splits a large partition over
+    several tasks and gives small ones a task together.
     """
-    (enforce_schema(df).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).format(fmt).save(path))
+    return df.hint("rebalance", *LAKE_PARTITIONS)
+
+
+def write_lake(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the whole lake table at ``path``, laid out by type then year."""
+    by_partition(enforce_schema(df)).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).format(fmt).save(path)
 
 
 def read_lake(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -53,11 +53,14 @@ def test_raw_files_of_every_kind(spark):
     # File texts made up for the test.
     texts = ['[{"siniestro_id": 12345.0, "importe_reclamado": 1e2}, {"siniestro_id": " x "}]', "[]", " ", None,
              '{"siniestro_id": 1}', '[{"siniestro_id": 1}', '[{"siniestro_id": 1}] x', "[1]", "[null]",
-             '[{"siniestro_id": 1, "siniestro_id": "é2"}]']
+             '[{"siniestro_id": 1, "siniestro_id": "é2"}]', '[{"siniestro_id": 1}, "{x"]', '[{"siniestro_id": 1}]]',
+             '[{"siniestro_id": [1, 2.50], "importe_reclamado": {"a" : 1e2}}, {"importe_reclamado": true}]',
+             '[{"siniestro_id": 1},]', '[{"siniestro_id": 1,}]', '[{"siniestro_id": NaN}]', '[{siniestro_id: 1}]']
     files = spark.createDataFrame(list(enumerate(texts)), "file_id long, content string")
     got = {(r.source_id, r.record_no): (r.claim_id, r.amount, r.malformed) for r in legacy.raw_file_records(files).collect()}
     assert got == {(0, 0): ("12345.0", "1e2", None), (0, 1): (" x ", None, None), (9, 0): ("é2", None, None),
-                   **{(k, 0): (None, None, texts[k]) for k in range(4, 9)}}
+                   (12, 0): ("[1, 2.50]", '{"a" : 1e2}', None), (12, 1): (None, "true", None),
+                   **{(k, 0): (None, None, texts[k]) for k in (4, 5, 6, 7, 8, 10, 11, 13, 14, 15, 16)}}
 
 
 def test_raw_lines_keep_numbers_as_written(spark):

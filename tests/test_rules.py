@@ -82,7 +82,7 @@ def test_rules_from_table_collapse_copies(spark):
         [("HOGAR", "HOGAR_REPAR_001", 50000.0), ("HOGAR", "HOGAR_REPAR_001", 50000.0), ("COCHE", "TALLER_001", 30000.0)],
         "policy_type string, provider_code string, max_amount double")
     rules = ClaimRules.from_table(coverage)
-    assert rules.types == ("COCHE", "HOGAR")
+    assert sorted(rules.caps) == ["COCHE", "HOGAR"]
     assert rules.providers["HOGAR"] == ("HOGAR_REPAR_001",)
 
 
