@@ -15,11 +15,12 @@ import argparse
 import inspect
 import sys
 
-from claimforge.plans import intake, replay, reports
+from claimforge.plans import history, intake, merge, repair, replay, reports
 from claimforge.session import build_session
+from claimforge.streaming import corrections, once
 from claimforge.streaming import jobs as streams
 
-MODULES = (reports, intake, replay, streams)
+MODULES = (reports, intake, merge, repair, replay, history, streams, corrections, once)
 
 
 def jobs() -> dict:

@@ -23,6 +23,7 @@ TRACE_RECORD = T.StructType([
     T.StructField("registros_generados", T.LongType()),
     T.StructField("tasa_error_configurada", T.DoubleType()),
     T.StructField("registros_entrada", T.LongType()),
+    T.StructField("registros_repetidos", T.LongType()),
     T.StructField("registros_validos", T.LongType()),
     T.StructField("registros_invalidos", T.LongType()),
     T.StructField("registros_salida", T.LongType()),

@@ -4,29 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimforge.operators.enrich import to_lake
 from claimforge.operators.validate import is_valid, typed_claim_columns
 from claimforge.rules import ClaimRules
-from claimforge.schema import LAKE
+from claimforge.schema import CLAIM_CORRECTIONS, CLAIM_FIELDS, LAKE
 
 CORRECTION_KEYS = ("correction_id", "corrected_at")
+# A claim's correction that counts, typed.
+WINNER = T.StructType([LAKE["claim_id"], CLAIM_CORRECTIONS["correction_id"], CLAIM_CORRECTIONS["corrected_at"],
+                       *[LAKE[c] for c in CLAIM_FIELDS if c != "claim_id"]])
 
 
-def latest_valid(annotated_corrections: DataFrame) -> DataFrame:
-    """Per claim id, the valid correction with the latest time, then the largest id.
+def latest(corrections: DataFrame) -> DataFrame:
+    """Per claim id, the correction with the latest time, then the largest id.
 
     ``max`` over a struct ordered (corrected_at, correction_id) is an ordinary
     aggregate with a map-side partial step, so a claim corrected very often
     is reduced before the shuffle instead of being gathered in one task.
     """
-    typed = annotated_corrections.filter(is_valid()).select(*CORRECTION_KEYS, *typed_claim_columns())
-    fields = [c for c in typed.columns if c != "claim_id"]
-    best = typed.groupBy("claim_id").agg(
-        F.max(F.struct("corrected_at", "correction_id", *[c for c in fields if c not in CORRECTION_KEYS]))
-        .alias("w"))
-    return best.select("claim_id", "w.correction_id", "w.corrected_at", "w.accident_date", "w.policy_type",
-                       "w.amount", "w.national_id", "w.provider_code")
+    rest = [c for c in WINNER.fieldNames() if c not in ("claim_id", *CORRECTION_KEYS)]
+    best = corrections.groupBy("claim_id").agg(F.max(F.struct("corrected_at", "correction_id", *rest)).alias("w"))
+    return best.select("claim_id", "w.correction_id", "w.corrected_at", *[f"w.{c}" for c in rest])
+
+
+def latest_valid(annotated_corrections: DataFrame) -> DataFrame:
+    """Per claim id, the latest of the corrections that pass the claim rules."""
+    return latest(annotated_corrections.filter(is_valid()).select(*CORRECTION_KEYS, *typed_claim_columns()))
 
 
 UPSERT_COLUMNS = ["batch_id", "line_no", "correction_id", *[f.name for f in LAKE.fields[2:]]]

@@ -16,10 +16,15 @@ def accident_year_text(date_col) -> "F.Column":
     return F.coalesce(F.date_format(date_col, "yyyy"), F.lit("unknown"))
 
 
+def with_lake_columns(claims: DataFrame) -> DataFrame:
+    """Claims plus ``accident_year`` and ``amount_band``."""
+    return claims.select("*", accident_year_text(F.col("accident_date")).alias("accident_year"),
+                         lake_band(F.col("amount")).alias("amount_band"))
+
+
 def to_lake(valid: DataFrame) -> DataFrame:
     """Valid claims plus ``accident_year`` and ``amount_band``, in lake order."""
-    out = valid.select("*", accident_year_text(F.col("accident_date")).alias("accident_year"),
-                       lake_band(F.col("amount")).alias("amount_band"))
+    out = with_lake_columns(valid)
     extra = [c for c in out.columns if c not in LAKE.fieldNames()]
     return out.select(*LAKE.fieldNames(), *extra)
 

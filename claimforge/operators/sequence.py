@@ -11,19 +11,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def in_ranges(df: DataFrame, order_cols: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` dealt out by ranges of a total order, with each row's range as ``_part``.
+
+    It is checkpointed to the shared folder so that several passes over it see the same ranges, and so that a
+    lost executor does not change them.
+    """
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def with_neighbour(ranged: DataFrame, order_cols: list[str], name: str, columns: list[str], ahead: bool = False) -> DataFrame:
+    """Add a struct of the previous (or next) row's ``columns``; NULL for the first (last) row of all.
+
+    ``ranged`` comes from :func:`in_ranges` and may have lost rows since.  However many rows share a key, they
+    stay in their ranges; only one row per range meets in the step between ranges.
+    """
+    value, place = F.struct(*columns), F.struct(*order_cols)
+    look, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    edges = ranged.groupBy("_part").agg(edge(value, place).alias("_edge"))
+    outside = edges.select("_part", look("_edge").over(Window.orderBy("_part")).alias("_outside"))
+    inside = look(value).over(Window.partitionBy("_part").orderBy(*order_cols))
+    found = ranged.withColumn(name, inside).join(F.broadcast(outside), "_part")
+    return found.withColumn(name, F.coalesce(name, "_outside")).drop("_outside")
+
+
 def with_running_counts(df: DataFrame, order_cols: list[str], flag_col: str, seq_col: str,
                         cum_col: str, partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in the global order and a running count of ``flag_col``.
 
-    ``order_cols`` must order the rows totally.  The range-partitioned frame
-    is checkpointed to the shared folder so the two passes over it see the
-    same partitions, and so a lost executor does not change them.
+    ``order_cols`` must order the rows totally.
     """
-    spark = df.sparkSession
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
     flag = F.col(flag_col).cast("long")
-    ranged = (df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = in_ranges(df, order_cols, partitions)
     w = Window.partitionBy("_part").orderBy(*order_cols)
     local = ranged.select("*", F.row_number().over(w).alias("_pos"),
                           F.sum(flag).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"))
@@ -31,7 +51,7 @@ def with_running_counts(df: DataFrame, order_cols: list[str], flag_col: str, seq
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
                             F.coalesce(F.sum("_f").over(before), F.lit(0)).alias("_f0"))
-    # One offset row per range partition: at most n rows are broadcast.
+    # One offset row per range partition: few rows are broadcast.
     out = local.join(F.broadcast(offsets), "_part")
     return out.select(*df.columns, (F.col("_pos") + F.col("_n0")).alias(seq_col),
                       (F.col("_cum") + F.col("_f0")).alias(cum_col))

@@ -100,7 +100,8 @@ def outcome_rows(annotated: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         F.when(ok, "valid").otherwise("quarantined").alias("status"))
 
 
-def _observed_counts(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def observed_counts(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """:func:`outcome_rows` that count themselves, by outcome and by reason code, while they are written."""
     obs = Observation(name)
     codes = codes_of(F.col(ERRORS))
     metrics = [F.count(F.lit(1)).alias("rows_in"),
@@ -126,7 +127,7 @@ def validation_records(m: dict, configured_error_rate: float | None = None) -> l
 def validate_into(spark: SparkSession, raw: DataFrame, rules: ClaimRules, paths: RunPaths,
                   keys: tuple[str, ...] = ("batch_id", "line_no")) -> dict:
     """Validate raw rows, write valid claims and quarantine, append the two records."""
-    outcome, obs = _observed_counts(outcome_rows(annotate(raw, rules), keys), "validation")
+    outcome, obs = observed_counts(outcome_rows(annotate(raw, rules), keys), "validation")
     outcome.write.mode("overwrite").partitionBy("status").parquet(paths.validation)
     m = {k: int(v) for k, v in obs.get.items()}
     audit.append_records(spark, validation_records(m), paths.trace)
@@ -356,11 +357,11 @@ def enforce_lake_schema(spark: SparkSession, base_dir: str, as_of: dt.date = DEF
 # Corrections ----------------------------------------------------------------------------
 
 def upsert_claim_corrections(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, lake_path: str | None = None) -> DataFrame:
     """Apply each claim's latest valid correction to the lake, writing the result as a new table.
 
-    The target is the lake as loading the raw feed makes it; failing
-    corrections go to their own quarantine.  The merged table is written to a
+    The target is the lake as loading the raw feed makes it, or the stored
+    one at ``lake_path``; failing corrections go to their own quarantine.  The merged table is written to a
     new folder, so the current lake stays readable until it is complete.
     """
     from claimforge.operators.corrections import latest_valid, upsert
@@ -370,7 +371,7 @@ def upsert_claim_corrections(spark: SparkSession, base_dir: str, as_of: dt.date
     rules = rules_of(spark, base_dir, as_of)
     corrections = annotate(spread(read_table(spark, base_dir, "claim_corrections")), rules)
     correction_rejects(corrections).write.mode("overwrite").parquet(f"{paths.root}/corrections_quarantine")
-    merged = upsert(lake_rows(spark, base_dir, as_of), latest_valid(corrections), rules)
+    merged = upsert(lake_rows(spark, base_dir, as_of, lake_path), latest_valid(corrections), rules)
     target = f"{paths.root}/lake_corrected"
     by_partition(merged).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(target)
     return read_or_empty(spark, target, merged.schema)

@@ -511,6 +511,9 @@ BY_REPORT["audit_latest_load"] = LATEST_LAKE_LOADS
 BY_REPORT["quarantine_claims"] = QUARANTINED_ROWS
 BY_REPORT["audit_samples"] = FIRST_REJECTED_SAMPLES
 
+# Every record once, however often it was delivered; its copies are equal.
+LAKE_WITHOUT_COPIES = FEED + "SELECT DISTINCT * FROM lake"
+
 # Jobs that write, and streams: each returns rows the statements state.
 BY_JOB = {
     "validate_claim_batch": VALID_CLAIMS,
@@ -530,4 +533,6 @@ BY_JOB = {
     "lake_snapshot_as_of": LAKE_AT_2025_06_30,
     "lake_version_history": LAKE_VERSION_HISTORY,
     "upsert_claim_corrections": UPSERTED_LAKE,
+    "stream_upsert_corrections": UPSERTED_LAKE,
+    "stream_intake_once": LAKE_WITHOUT_COPIES,
 }

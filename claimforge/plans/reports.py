@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.operators import approx, audit, bronze, checks, corrections, gold, legacy, marts, silver, validate
+from claimforge.operators import approx, audit, bronze, checks, corrections, gold, legacy, marts, reserves, silver, validate
 from claimforge.plans.feed import (lake_rows, rules_of, silver_rows, stored_once, validated_corrections,
                                    validated_feed)
 from claimforge.rules import DEFAULT_AS_OF
@@ -220,6 +220,13 @@ def gold_outliers_2sigma(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAU
     return gold.outliers_2sigma(lake, rules_of(spark, base_dir, as_of))
 
 
+def claims_ultimate_cost(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """What each quarter's accidents will finally cost, as claims arrive long after the accident."""
+    day = gold.utc_text(F.col("received_at"), spark.conf.get("spark.sql.session.timeZone", "UTC"), "yyyy-MM-dd").cast("date")
+    claims = validate.valid_claims(validated_feed(spark, base_dir, as_of).withColumn("received", day), ("batch_id", "line_no", "received"))
+    return reserves.ultimate_cost(claims.filter(F.col("received") < F.lit(as_of)).dropDuplicates(["batch_id", "line_no"]), as_of)
+
+
 def gold_intake_summary(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Rows ingested, validated and rejected."""
     return gold.intake_summary(validated_feed(spark, base_dir, as_of))

@@ -96,3 +96,7 @@ QUARANTINE = T.StructType([
     T.StructField("errors", T.ArrayType(ERROR)),
     T.StructField("original", ORIGINAL),
 ])
+
+# Lake rows and quarantined rows in one table, told apart by status: what a single pass over a feed stores.
+CHECKED = T.StructType([*LAKE.fields, *QUARANTINE.fields[2:], T.StructField("status", T.StringType())])
+CHECKED_PARTITIONS = ("status", *LAKE_PARTITIONS)

@@ -9,7 +9,6 @@ leaves a folder without marker, and its repetition gets a new folder.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,11 +30,11 @@ def latest(spark: SparkSession, root: str) -> str | None:
 
 def read_all(spark: SparkSession, root: str) -> DataFrame:
     """The rows of all complete versions, for tables whose versions add rows; there must be one."""
-    return reduce(DataFrame.unionByName, map(spark.read.parquet, complete(spark, root)))
+    return spark.read.option("basePath", root).parquet(*complete(spark, root)).drop("version")
 
 
 def write(df: DataFrame, root: str, number: int, partition_by: tuple[str, ...] = ()) -> str:
     """Write version ``number`` of the table and return its folder."""
-    path = f"{root}/{number:012d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/version={number:012d}-{uuid.uuid4().hex[:8]}"
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partition_by).parquet(path)
     return path

@@ -22,14 +22,14 @@ from pyspark.sql import types as T
 
 from claimforge.functions.codes import codes_of
 from claimforge.operators import gold
-from claimforge.operators.enrich import silver_model, to_lake
+from claimforge.operators.enrich import silver_model, to_lake, with_lake_columns
 from claimforge.operators.legacy import line_outcome, parse_lines
 from claimforge.operators.stats import histogram_kpis
-from claimforge.operators.validate import ERRORS, annotate, money_sum, quarantine, valid_claims
+from claimforge.operators.validate import ERRORS, annotate, money_sum, valid_claims
 from claimforge.plans.feed import rules_of
 from claimforge.plans.intake import RunPaths, outcome_rows, run_paths
 from claimforge.rules import DEFAULT_AS_OF
-from claimforge.schema import LAKE, LAKE_PARTITIONS, QUARANTINE, VALID_CLAIMS
+from claimforge.schema import CHECKED, CHECKED_PARTITIONS, LAKE, QUARANTINE, VALID_CLAIMS
 from claimforge.sources.files import read_or_empty
 from claimforge.sources.tables import read_stream_table
 
@@ -87,12 +87,11 @@ def stream_quarantine(spark: SparkSession, paths: RunPaths) -> DataFrame:
 
 def stream_load_lake(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
-    """Stream valid claims, enriched, into the partitioned lake; quarantine the rest."""
+    """Stream the feed into the partitioned lake and the quarantine beside it; return the lake."""
     paths = run_paths(spark, "stream_load_lake", out_dir)
-    annotated = _raw_stream(spark, base_dir, as_of)
-    _run_file_sink(to_lake(valid_claims(annotated)), paths.lake, _checkpoint(paths, "lake"), LAKE_PARTITIONS)
-    _run_file_sink(quarantine(annotated), paths.quarantine, _checkpoint(paths, "quarantine"))
-    return read_or_empty(spark, paths.lake, LAKE)
+    rows = with_lake_columns(outcome_rows(_raw_stream(spark, base_dir, as_of), ("batch_id", "line_no"))).select(*CHECKED.fieldNames())
+    sink = _run_file_sink(rows, f"{paths.root}/records", _checkpoint(paths, "records"), CHECKED_PARTITIONS)
+    return sink.filter(F.col("status") == "valid").select(*LAKE.fieldNames())
 
 
 def stream_legacy_json_export(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,

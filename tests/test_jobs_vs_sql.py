@@ -7,10 +7,11 @@ import tempfile
 import pytest
 
 from claimforge.plans import intake, reference_sql, replay
+from claimforge.streaming import corrections, once
 from claimforge.streaming import jobs as streams
 from tests.compare import assert_same_rows, duck_rows
 
-MODULES = (intake, replay, streams)
+MODULES = (intake, replay, streams, corrections, once)
 
 
 def job(name):
