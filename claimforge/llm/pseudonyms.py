@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 #: Whatever the pattern finds has one of these.
-HINT = re.compile(r"[0-9@=]|AKIA")
+HINT = re.compile(r"[0-9@=]|AKIA|(?i:passw|pwd)")
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Letters of the Spanish national id, by the number modulo 23.
 DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
@@ -34,7 +34,7 @@ DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 FORMS = {
     "iban": r"[A-Z]{2} \d{2} (?: \ ? [A-Z0-9]{4} ){2,7} (?: \ ? [A-Z0-9]{1,3} )?",
     "phone": r"""\+ \d{1,3} [ .-]? (?: \( \d{1,4} \) [ .-]? )? \d{2,4} (?: [ .-]? \d{2,4} ){1,4}
-        | \( \d{3} \) [ ]? \d{3} - \d{4} | \d{3} - \d{3} - \d{4}""",
+        | \( \d{3} \) [ ]? \d{3} - \d{4} | \d{3} (?P<dot> [.-] ) \d{3} (?P=dot) \d{4}""",
     "ip": r"\d{1,3} (?: \. \d{1,3} ){3}",
     "date": r"\d{4} - \d{2} - \d{2} | \d{1,2} (?P<sep> [/.] ) \d{1,2} (?P=sep) \d{4}",
     "ssn": r"\d{3} - \d{2} - \d{4}",
@@ -44,11 +44,13 @@ FORMS = {
 END = r"(?! \w | [.-] \d )"
 PATTERN = re.compile(r"""
     (?P<email> [\w.+-]+ (?= @ (?:[a-zA-Z0-9-]+\.)+ [a-zA-Z]{2,} ) )
-  | (?P<secret> (?<= AKIA ) [A-Z0-9]{16} \b
-      | (?<= password= ) [^\s"']{6,} | (?<= passwd= ) [^\s"']{6,}
-      | (?: (?<= token\ =\ ["'] ) | (?<= secret\ =\ ["'] ) | (?<= key\ =\ ["'] ) | (?<= password\ =\ ["'] )
-          | (?<= token= ) | (?<= secret= ) | (?<= key= ) ) [\w+/=.-]{12,} )
+  | AKIA (?P<access> [A-Z0-9]{16} ) \b
+  | (?i: passw(?:or)?d | pwd ) ["']? \s* [=:] \s* ["']? (?P<password> [^\s"']{6,} )
+  | (?i: token | secret | key ) ["']? \s* (?: = \s* ["']? | : \s* ["']? (?= [\w+/=.-]* \d ) ) (?P<secret> [\w+/=.-]{12,} )
+  | (?i: \b bearer ) \s+ (?= [\w+/=.~-]* \d ) (?P<bearer> [\w+/=.~-]{12,} )
   | (?<! [\w.] ) (?: """ + " | ".join(FORMS.values()) + ")" + END, re.VERBOSE)
+#: Found by what stands beside them, which isn't replaced.
+NAMED = ("email", "access", "password", "secret", "bearer")
 ALONE = {kind: re.compile(form, re.VERBOSE) for kind, form in FORMS.items()}
 ENDS = re.compile(END, re.VERBOSE)
 #: How cards are printed.
@@ -106,8 +108,8 @@ class Pseudonyms:
         Neighbouring values can match as one, so every kind and length is tried from the match's start.  Parts of what
         was no card (up to ``tried``) count as cards only as these are printed, since one number in ten has the right check digit.
         """
-        if match.lastgroup in ("email", "secret"):
-            return match.end(), self.characters(match[0], match.lastgroup)
+        if match.lastgroup in NAMED:
+            return match.end(match.lastgroup), self.characters(match[match.lastgroup], "email" if match.lastgroup == "email" else "secret")
         text, start = match.string, match.start()
         for kind, form in ALONE.items():
             longest = form.match(text, start)
@@ -216,12 +218,13 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
         return text, 0
     names, parts, n, done, at, tried = keyed(key), [], 0, 0, 0, 0
     while match := PATTERN.search(text, at):
+        start = match.start(match.lastgroup if match.lastgroup in NAMED else 0)
         end, new = names.replace(match, tried)
         if new is None:
-            at, tried = match.start() + 1, end
+            at, tried = start + 1, end
             continue
-        parts += text[done:match.start()], new
-        n += new != text[match.start():end]
+        parts += text[done:start], new
+        n += new != text[start:end]
         done = at = end
     return "".join(parts) + text[done:], n
 
