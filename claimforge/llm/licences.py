@@ -6,9 +6,9 @@ words that are common in the corpus say little about a licence.  Similar words
 are not enough: the deciding words (name, version, NonCommercial, Lesser,
 number of clauses and so on) must be the template's, else no licence is given.
 
-A file that is little else than a licence text is a licence file and speaks for
-its directory.  A file without a notice takes the licence of the nearest
-directory above it that has one, found by joining on each of its ancestors.
+A licence file, by its name, speaks for its directory.  A file without a notice
+takes the licence of the nearest directory above it that has one, found by
+joining on each of its ancestors.
 
 An SPDX tag is taken at its word.  A null or empty text has no notice.  A null
 path has no directory and inherits nothing.  If the licence files of a directory
@@ -23,6 +23,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from importlib import resources
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,7 +40,6 @@ TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+-]*\)*(?:[
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-][^/]*)?$"
 MIN_SIMILARITY = 0.6
 MIN_TEXT_SIMILARITY = 0.8
-LICENCE_SHARE = 0.9
 
 #: Words that tell licences apart.  "MIT" and "ISC" count in capitals only, since "mit" is a German word.
 DECIDING = {name: re.compile(pattern) for name, pattern in {
@@ -172,6 +172,7 @@ class Matcher:
             if len(text) < 3000 and (start := OPENING.search(text)):
                 words = TERM.findall(text[start.start():].lower())
                 self.unnamed.append((licence, len(words), phrases(words), self.vector(Counter(words))))
+        self.longest_unnamed = max(n for _, n, _, _ in self.unnamed) + 30
         self.known: dict[str, tuple[str | None, float]] = {}
 
     def vector(self, words: Counter) -> dict[str, float]:
@@ -194,54 +195,59 @@ class Matcher:
         return found
 
     def whole(self, text: str) -> tuple[str, float] | None:
-        """The licence whose full text this is, by the name at its head."""
-        lines = [line for line in text[:2000].splitlines() if line.strip()][:9]
-        for pair in zip(lines, [*lines[1:], ""], strict=True):
-            if licence := self.named.get(deciding(" ".join(pair)), (None,))[0]:
-                words = self.vector(terms(text))
-                cosine = max(similarity(words, t) for k, t in self.texts.items() if k == licence or licence not in self.texts)
-                return (licence, cosine) if cosine >= MIN_TEXT_SIMILARITY else None
+        """The licence whose full text this is, by the first name in it that the whole text bears out."""
+        lines = [line for line in text.splitlines() if line.strip()]
+        words, tried = None, {None}
+        for line, after in zip(lines, [*lines[1:], ""], strict=True):
+            if not SIGNS.search(line) and not SIGNS.search(after):
+                continue
+            licence = self.named.get(deciding(f"{line} {after}"), (None,))[0]
+            if licence in tried:
+                continue
+            tried.add(licence)
+            words = words or self.vector(terms(text))
+            cosine = max(similarity(words, t) for k, t in self.texts.items() if k == licence or licence not in self.texts)
+            if cosine >= MIN_TEXT_SIMILARITY:
+                return licence, cosine
         return None
 
-    def bodies(self, text: str) -> Iterator[tuple[str, float, int]]:
-        """Licence texts without a name, alone or within a file: licence, cosine and length."""
+    def bodies(self, text: str) -> Iterator[tuple[str, float]]:
+        """Licence texts without a name, alone or within a file."""
         for start in OPENING.finditer(text):
-            places = list(TERM.finditer(text[start.start():start.start() + 5000]))
-            words = [m[0].lower() for m in places]
+            words = [m[0].lower() for m in islice(TERM.finditer(text, start.start()), self.longest_unnamed)]
             for licence, n, has, vector in self.unnamed:
                 if phrases(words[:n + 30]) == has:
                     cosine = similarity(self.vector(Counter(words[:n])), vector)
                     if cosine >= MIN_TEXT_SIMILARITY:
-                        yield licence, cosine, places[min(n, len(places)) - 1].end()
+                        yield licence, cosine
 
-    def passage(self, text: str) -> Iterator[tuple[str, float, int]]:
+    def passage(self, text: str) -> Iterator[tuple[str | None, float]]:
         """Notices in a passage: the passage as a whole, else its lines, each also with its neighbours, since notices are wrapped."""
         licence, cosine = self.notice(text)
         lines = text.split("\n")
         if licence:  # a line of it may say the same more closely
-            best = max(((self.notice(line), line) for line in lines), key=lambda x: x[0][1])
-            yield (licence, best[0][1], len(best[1])) if best[0][0] == licence and best[0][1] > cosine else (licence, cosine, len(text))
+            best = max(map(self.notice, lines), key=lambda x: x[1])
+            yield best if best[0] == licence and best[1] > cosine else (licence, cosine)
             return
         for k, line in enumerate(lines if len(lines) > 1 else []):
             if SIGNS.search(line):
                 alone = self.notice(line)
                 pairs = [self.notice("\n".join(lines[i:i + 2])) for i in (k - 1, k) if 0 <= i < len(lines) - 1]
                 best = max(pairs, key=lambda x: x[1])
-                yield *(best if best[0] and best[0] != alone[0] else alone), len(line)
+                yield best if best[0] and best[0] != alone[0] else alone
 
-    def text(self, text: str) -> tuple[str | None, float, float]:
-        """The text's most similar notice: licence, cosine, and the share of the text that notices make up."""
+    def text(self, text: str) -> tuple[str | None, float]:
+        """The text's most similar notice: licence and cosine."""
         lower = text.lower()
         if not any(sign in lower for sign in PLAIN_SIGNS) and not CC_SIGN.search(lower):
-            return None, 0.0, 0.0
+            return None, 0.0
         if tag := TAG.search(text):
             licence = re.sub(r"-only\b|-or-later\b|\+", "", tag[1].rstrip("."))
-            return licence, 1.0, len(tag[0]) / len(text)
+            return licence, 1.0
         if len(text) >= 3000 and (found := self.whole(text)):
-            return *found, 1.0
+            return found
         found = [*self.bodies(text), *(n for p in PASSAGE.split(text) if SIGNS.search(p) for n in self.passage(p) if n[0])]
-        best = max(found, key=lambda x: x[1], default=(None, 0.0))
-        return best[0], best[1], min(1.0, sum(n[2] for n in found) / len(text))
+        return max(found, key=lambda x: x[1], default=(None, 0.0))
 
 
 def similarity(a: dict[str, float], b: dict[str, float]) -> float:
@@ -259,25 +265,26 @@ def ancestors(path: str) -> Column:
 
 
 def scan(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
-    """Add licence, similarity and licence_from (own, directory or null) to every file."""
+    """Add licence, similarity and licence_from (own, directory or null) to every file, in place of columns of that name.
+
+    The text is left out.
+    """
     matcher = Matcher(*document_frequencies(files, text_col))
 
-    @F.pandas_udf("licence string, similarity double, share double")
+    @F.pandas_udf("licence string, similarity double")
     def notice(texts: pd.Series) -> pd.DataFrame:
         found = [matcher.text("" if pd.isna(t) else t) for t in texts]
-        return pd.DataFrame({"licence": pd.Series([f[0] for f in found], dtype=object),
-                             "similarity": [f[1] for f in found], "share": [f[2] for f in found]})
-
-    columns = [c for c in files.columns if c != text_col]
-    own = (files.withColumn("_own", notice(text_col)).select(
-        *columns, F.col(path_col).alias("_path"), F.col("_own.licence").alias("_licence"),
-        F.col("_own.similarity").alias("_similarity"), F.col("_own.share").alias("_share")).checkpoint())
-    speaks = F.col("_licence").isNotNull() & (F.col("_path").rlike(LICENCE_FILE) | (F.col("_share") >= LICENCE_SHARE))
-    nearest = F.element_at(ancestors("_path"), 1)["directory"]
-    by_directory = (own.where(speaks & F.col("_path").isNotNull()).groupBy(nearest.alias("directory"))
-                    .agg(F.min(F.struct((-F.col("_similarity")).alias("s"), F.col("_licence").alias("licence"))).alias("of")))
+        return pd.DataFrame({"licence": pd.Series([f[0] for f in found], dtype=object), "similarity": [f[1] for f in found]})
+
+    # The file's own columns stay together, so that no name among them can clash with one used here.
+    others = F.struct(*[F.col(f"`{c}`") for c in files.columns if c not in (text_col, "licence", "similarity", "licence_from")])
+    own = (files.select(others.alias("file"), F.col(path_col).alias("path"), notice(text_col).alias("own"))
+           .select("file", "path", "own.licence", "own.similarity").checkpoint())
+    nearest = F.element_at(ancestors("path"), 1)["directory"]
+    by_directory = (own.where(F.col("licence").isNotNull() & F.col("path").rlike(LICENCE_FILE)).groupBy(nearest.alias("directory"))
+                    .agg(F.min(F.struct((-F.col("similarity")).alias("s"), "licence")).alias("of")))
     # A directory's licence is looked up once, not for each of its files.
-    directories = own.where(F.col("_licence").isNull() & F.col("_path").isNotNull()).select(nearest.alias("home")).distinct()
+    directories = own.where(F.col("licence").isNull() & F.col("path").isNotNull()).select(nearest.alias("home")).distinct()
     # The top is above every directory, so its licence is looked up once and not joined: one key would have all rows.
     top = F.col("directory").isin("", "/")
     tops = {r.directory: r.of for r in by_directory.where(top).collect()}  # two rows at most
@@ -286,13 +293,12 @@ def scan(files: DataFrame, path_col: str = "path", text_col: str = "text") -> Da
                  .groupBy("home").agg(F.min(F.struct("above.rank", "of")).alias("near"))
                  .select("home", F.col("near.of.licence").alias("from_directory"), (-F.col("near.of.s")).alias("s"))
                  .checkpoint())  # read anew, so that Spark can split the files of a large directory in the join
-    joined = own.withColumn("home", F.when(F.col("_licence").isNull(), nearest)).join(inherited, "home", "left")
+    joined = own.withColumn("home", F.when(F.col("licence").isNull(), nearest)).join(inherited, "home", "left")
     for directory, of in tops.items():
         below = F.col("from_directory").isNull() & (F.col("home").startswith("/") == F.lit(directory == "/"))
         joined = joined.withColumns({"s": F.when(below, F.lit(-of.s)).otherwise(F.col("s")),
                                      "from_directory": F.when(below, F.lit(of.licence)).otherwise(F.col("from_directory"))})
-    return joined.select(
-        *columns, F.coalesce("_licence", "from_directory").alias("licence"),
-        F.when(F.col("_licence").isNotNull(), F.col("_similarity")).otherwise(F.col("s")).alias("similarity"),
-        F.when(F.col("_licence").isNotNull(), "own").when(F.col("from_directory").isNotNull(), "directory")
-        .alias("licence_from"))
+    mine = F.col("licence").isNotNull()
+    return joined.select("file", F.coalesce("licence", "from_directory").alias("l"), F.when(mine, F.col("similarity")).otherwise(F.col("s")).alias("s"),
+                         F.when(mine, "own").when(F.col("from_directory").isNotNull(), "directory").alias("f")).select(
+        "file.*", F.col("l").alias("licence"), F.col("s").alias("similarity"), F.col("f").alias("licence_from"))

@@ -24,7 +24,7 @@ def subword_ids(spark: SparkSession, folder: str) -> DataFrame:
 def file_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence of every web page and document.
 
-    A page's path is its URL without scheme, query and fragment; a document lies in the folder of its source.
+    A page's path is its URL without scheme, query and fragment.  Documents have no path, so they inherit nothing.
     """
     url = F.regexp_replace(F.regexp_replace("url", r"^[a-zA-Z]+://", ""), r"[?#].*$", "")
     pages = corpus_table(spark, folder, "pages").select(
@@ -32,7 +32,7 @@ def file_licences(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_replace("html", "<[^>]*>", "\n").alias("text"))
     documents = corpus_table(spark, folder, "documents").select(
         F.lit(None).cast("long").alias("page_id"), "doc_id",
-        F.concat("source", F.lit("/"), F.col("doc_id").cast("string")).alias("path"), "text")
+        F.lit(None).cast("string").alias("path"), "text")
     return licences.scan(pages.unionByName(documents))
 
 
