@@ -50,7 +50,6 @@ STEM_LENGTHS = (4, 5, 6)
 NEAR = 5
 INSULT, STEM, YOU, CAPITALS, DISGUISED = 1, 2, 4, 8, 16
 MAX_TRAINING_ROWS = 20_000
-MAX_STEMS = 300
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -116,7 +115,8 @@ def learn_stems(sample: DataFrame) -> frozenset[str]:
                    F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("c")))
     ratio = (F.col("t") / toxic) / ((F.col("c") + 0.5) / other)
     found = counts.where((F.col("t") >= max(3, 0.01 * toxic)) & (ratio >= min(50, other / 3)))
-    return frozenset(r.stem for r in found.orderBy(F.desc("t"), "stem").limit(MAX_STEMS).collect())
+    # Each text of the bounded sample holds few stems that are this rare elsewhere.
+    return frozenset(r.stem for r in found.select("stem").collect())
 
 
 @dataclass
@@ -144,29 +144,29 @@ class ToxicityModel:
         return self.trees.transform(rows).withColumn("_margin", vector_to_array("_raw")[1])
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``score``, the probability that a text is toxic, to every row."""
+        """Add ``score``, the probability that a text is toxic, to every row, in place of a column of that name."""
         if self.trees is None:
             return docs.withColumn("score", F.lit(float(self.share)))
         scored = self.calibration.transform(self.margins(self.with_features(docs, text_col)))
-        return scored.select(*docs.columns, F.least(F.lit(1.0), F.greatest(F.lit(0.0), "_score")).alias("score"))
+        return scored.select(*[F.col(f"`{c}`") for c in docs.columns if c != "score"],
+                             F.least(F.lit(1.0), F.greatest(F.lit(0.0), "_score")).alias("score"))
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS,
         id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit on about ``max_rows`` labelled texts outside the held-out fold.
 
-    Fold 1 calibrates the trees, which are grown on the others; too few toxic texts for that calibrate on all.
+    Fold 1 calibrates the trees; stems and trees are learnt on the others, so its labels have shaped nothing
+    before.  With too few toxic texts for that, all steps use all texts.
     """
     sample = labelled_sample(docs, labels, label, max_rows, id_col, text_col).checkpoint()
-    model = ToxicityModel(learn_stems(sample))
-    rows = (model.with_features(sample).select("_features", (F.col("label") > 0).cast("double").alias("label"), "fold")
-            .checkpoint())
-    share, toxic, toxic_1, n_1 = rows.agg(F.avg("label"), F.sum("label"), F.sum(F.when(F.col("fold") == 1, F.col("label"))),
-                                          F.sum((F.col("fold") == 1).cast("int"))).first()
-    model.share = share or 0.0
-    if not 0 < model.share < 1:
-        return model
+    is_toxic, in_1 = (F.col("label") > 0).cast("double"), F.col("fold") == 1
+    share, toxic, toxic_1, n_1 = sample.agg(F.avg(is_toxic), F.sum(is_toxic), F.sum(F.when(in_1, is_toxic)), F.count_if(in_1)).first()
+    if not 0 < (share or 0) < 1:
+        return ToxicityModel(frozenset(), share=share or 0.0)
     apart = (toxic_1 or 0) >= 5 and n_1 - toxic_1 >= 5 and toxic - toxic_1 >= 5
+    model = ToxicityModel(learn_stems(sample.where("fold <> 1") if apart else sample), share=share)
+    rows = model.with_features(sample).select("_features", is_toxic.alias("label"), "fold").checkpoint()
     grown, kept = (rows.where("fold <> 1"), rows.where("fold = 1")) if apart else (rows, rows)
     model.trees = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_tree", maxIter=12, maxDepth=3,
                                 stepSize=0.3, seed=7).fit(grown)
