@@ -39,7 +39,7 @@ def bucket(feature: str) -> int:
 
 def word_buckets(word: str) -> tuple[int, int]:
     """The buckets of a word and of its shape."""
-    shape = word[:64]
+    shape = word
     for pattern, sign in SHAPES:
         shape = pattern.sub(sign, shape)
     return bucket("w:" + word.lower()), bucket("s:" + shape)
@@ -81,7 +81,7 @@ class GradeModel:
         return sigmoid(line[:, None] - self.thresholds[None, :])
 
     def grade(self, docs: DataFrame, wanted: int, text_col: str = "text") -> DataFrame:
-        """Add expected_grade and tail_probability, that of at least the grade ``wanted``."""
+        """Add expected_grade and tail_probability, that of at least the grade ``wanted``, in place of columns of that name."""
         model = self
         memo: dict[str, float] = {}
 
@@ -108,8 +108,9 @@ class GradeModel:
                     np.ones(len(line)) if at_least == 0 else tails[:, at_least - 1])
             return pd.DataFrame({"expected_grade": model.grades[0] + tails @ steps, "tail_probability": tail})
 
-        return (docs.withColumn("_graded", graded(text_col))
-                .select(*docs.columns, "_graded.expected_grade", "_graded.tail_probability"))
+        kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("expected_grade", "tail_probability")]
+        rows = docs.select(F.struct(*kept).alias("doc"), graded(text_col).alias("graded"))
+        return rows.select("doc.*", "graded.expected_grade", "graded.tail_probability")
 
 
 def fit_rows(index: list[np.ndarray], value: list[np.ndarray], ratings: np.ndarray) -> GradeModel:
