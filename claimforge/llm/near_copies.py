@@ -1,15 +1,19 @@
 """Find all pairs of texts whose word shingles overlap by a wanted Jaccard similarity.
 
-A MinHash signature gives each text a label in every tree of an LSH forest.  Two
-texts meet where their labels share a long enough prefix.  The prefix starts at
-full depth and is shortened until pairs at the wanted similarity meet in some
-tree with the target recall.  Texts under one prefix are then compared exactly,
-each pair in its first common tree only.
+An LSH forest holds each text once in every tree, under a label of MinHash values.
+A label is one number with a byte for each level, so labels in sorted order are a
+prefix trie: texts that share a prefix follow each other.  Texts meet first
+where whole labels are equal, and each pair is compared exactly.  The links found,
+each weighted by its chance to be found, tell how many are still missing.  The
+prefixes are then shortened as far as the target recall needs, and only pairs that
+meet anew are compared.  At the shortest prefix even the least similar links meet
+with the target recall.
 
 Pairs are never written out.  Equal texts are compared once; a large group is
-split into blocks, and a task that compares two blocks returns each text's
-number of links and just enough links to hold the group together.  Groups are
-the connected components of all links.
+split into blocks of texts of similar size, and blocks whose sizes rule out a link
+never meet.  A task that compares two blocks returns each text's number of links
+and just enough links to hold the group together.  Groups are the connected
+components of all links.
 
 Null texts and texts without words are groups of their own.  Each row gives one
 row; repeated rows count as copies, and texts with the same id are in one group.
@@ -17,17 +21,20 @@ row; repeated rows count as copies, and texts with the same id are in one group.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: A label has a byte for each level, so a tree has at most eight.
 TREES, DEPTH = 16, 8
-RECALL = 0.99
+RECALL = 0.998
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 2_000_000
 COLUMNS = 4096
@@ -37,9 +44,21 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = np.random.default_rng(11).integers(1, 1 << 63, (TREES, DEPTH), np.uint64) | np.uint64(1)
 
 
-def prefix_depth(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
-    """The longest prefix under which a pair at ``similarity`` meets with probability ``recall``."""
-    while depth > 1 and 1 - (1 - similarity ** depth) ** trees < recall:
+def meeting_chance(similarity: float, depth: int) -> float:
+    """The probability that two texts share a prefix of ``depth`` levels in some tree."""
+    level = similarity + (1 - similarity) / 256  # different minima may have equal bytes
+    return 1 - (1 - level ** depth) ** TREES
+
+
+def shortened(depth: int, links: dict[float, int], similarity: float, recall: float) -> int:
+    """The longest prefix, ``depth`` at most, under which the target part of all links is expected to meet.
+
+    ``links`` counts the links that met at ``depth`` by their similarity.  One more link, as unlike as a link
+    can be, is assumed, so that few links don't pass for proof.
+    """
+    weights = Counter({s: n / meeting_chance(s, depth) for s, n in links.items()})
+    weights[similarity] += 1
+    while depth > 1 and sum(w * meeting_chance(s, depth) for s, w in weights.items()) < recall * sum(weights.values()):
         depth -= 1
     return depth
 
@@ -71,22 +90,19 @@ def shingles(text: str, hashes: WordHashes, size: int = SHINGLE_WORDS) -> np.nda
     return np.unique(out)
 
 
-def signature(values: np.ndarray, trees: int, depth: int) -> np.ndarray:
-    """Prefix labels of one text, one for each tree: hashes of ``depth`` minima under random orders."""
-    scales = ORDERS[:trees, :depth].ravel()
+def signature(values: np.ndarray) -> np.ndarray:
+    """One text's label in each tree: a byte of each minimum under random orders, the first level's on top."""
+    scales = ORDERS.ravel()
     minima = np.full(len(scales), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(values), 4096):
         np.minimum(minima, (values[at:at + 4096, None] * scales).min(axis=0), out=minima)
-    label = np.zeros(trees, np.uint64)
-    for column in minima.reshape(trees, depth).T:
-        label = (label ^ column) * MIX
-        label ^= label >> np.uint64(32)
-    return label.view(np.int64)
+    levels = (minima * MIX >> np.uint64(56)).astype(np.uint8)
+    return levels.reshape(TREES, DEPTH).view(">i8").ravel().astype(np.int64)
 
 
-def compare(sets: list[np.ndarray], labels: np.ndarray, tree: int, left: np.ndarray, right: np.ndarray,
-            similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Linked pairs (positions i in ``left``, j in ``right``) whose first common tree is ``tree``."""
+def compare(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
+            similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (positions i in ``left``, j in ``right``) at ``similarity`` or more, and how similar each is."""
     sizes = np.array([len(s) for s in sets])
     values, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rows = np.repeat(np.arange(len(sets)), sizes)
@@ -105,10 +121,16 @@ def compare(sets: list[np.ndarray], labels: np.ndarray, tree: int, left: np.ndar
         x[place_left[r[place_left[r] >= 0]], c[place_left[r] >= 0]] = 1
         y[place_right[r[place_right[r] >= 0]], c[place_right[r] >= 0]] = 1
         common += x @ y.T
-    linked = common >= similarity * (sizes[left][:, None] + sizes[right][None, :] - common) - 1e-6
-    for earlier in range(tree):
-        linked &= labels[left, earlier][:, None] != labels[right, earlier][None, :]
-    return np.nonzero(linked & (labels[left, tree][:, None] == labels[right, tree][None, :]))
+    union = sizes[left][:, None] + sizes[right][None, :] - common
+    i, j = np.nonzero(common >= similarity * union - 1e-6)
+    return i, j, common[i, j] / union[i, j]
+
+
+def met_before(a: np.ndarray, b: np.ndarray, tree: int, depth: int, before: int | None) -> np.ndarray:
+    """Which pairs of labels share a prefix in a tree before ``tree``, or a longer one of ``before`` levels in any."""
+    differ = (a ^ b).view(np.uint64)
+    met = (differ[:, :tree] >> np.uint64(64 - 8 * depth) == 0).any(axis=1)
+    return met if before is None else met | (differ >> np.uint64(64 - 8 * before) == 0).any(axis=1)
 
 
 def spanning(n: int, pairs: tuple[np.ndarray, np.ndarray]) -> list[tuple[int, int]]:
@@ -155,89 +177,167 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def link_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
-    """For each document ``id_col``, class_id, n_links and n_copies.
+def prefix(label: str, depth: int) -> Column:
+    """The first ``depth`` levels of a label."""
+    return F.shiftrightunsigned(label, 64 - 8 * depth)
 
-    class_id is the smallest id of the group; n_links counts the other texts at ``similarity`` or more, equal
-    texts once; n_copies counts the other documents with the same text.  Null ids are left out.
+
+def at_nodes(rows: DataFrame, nodes: DataFrame, n_texts: int) -> DataFrame:
+    """Join rows to their trie nodes (tree, prefix), which have ``n`` rows each.
+
+    In each tree, at most COMMON nodes can hold more than a COMMONth of the texts; those are broadcast, so that
+    their rows stay where they are.
     """
-    depth = prefix_depth(similarity, recall)
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("id is not null")
+    large = F.col("n") > max(100, n_texts // COMMON)
+    hot = F.broadcast(nodes.where(large))
+    rest = rows.join(hot.select("tree", "prefix"), ["tree", "prefix"], "left_anti")
+    return rows.join(hot, ["tree", "prefix"]).unionByName(rest.join(nodes.where(~large), ["tree", "prefix"]))
 
-    @F.pandas_udf("array<long>")
-    def labels(texts: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        sets = (shingles(t, hashes) for t in texts)
-        return pd.Series([signature(s, TREES, depth) if len(s) else None for s in sets], dtype=object)
 
-    digest = F.unhex(F.sha2("text", 256))
-    # The signatures are small beside the texts, and several steps read them.
-    signed = docs.select("id", digest.alias("digest"), labels("text").alias("labels")).checkpoint()
-    # One text stands for its copies and gets a short key.
-    texts = (signed.where("labels is not null").groupBy("digest")
-             .agg(F.min("id").alias("id"), F.first("labels").alias("labels"), F.count(F.lit(1)).alias("n"))
-             .withColumn("key", F.monotonically_increasing_id()).checkpoint())
-    met = texts.select("key", F.posexplode("labels").alias("tree", "label"))
-    # Under several trees the same texts often meet; the first such tree is enough.
-    places = (met.groupBy("tree", "label").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("one"),
-                                              F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("members"))
-              .where("n > 1").groupBy("members", "n", "one").agg(F.min(F.struct("tree", "label")).alias("p"))
-              .select("p.tree", "p.label"))
-    members = met.join(places, ["tree", "label"]).checkpoint()
-    wanted = texts.join(members.select("key").distinct(), "key").select("key", "id", "digest", "labels")
-    source = docs.withColumn("digest", digest).join(wanted, ["id", "digest"])
+def grow_forest(texts: DataFrame, depth: int, n_texts: int) -> DataFrame:
+    """The sorted labels (tree, label, key, size) of all texts that share ``depth`` levels with another one."""
+    labels = (texts.select("key", "size", F.posexplode("labels").alias("tree", "label"))
+              .withColumn("prefix", prefix("label", depth)))
+    nodes = labels.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    return (at_nodes(labels, nodes, n_texts).select("tree", "label", "key", "size")
+            .repartitionByRange("tree", "label", "key").sortWithinPartitions("tree", "label", "key").checkpoint())
 
-    @F.pandas_udf("binary")
-    def shingle_bytes(values: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        return pd.Series([shingles(t, hashes).tobytes() for t in values], dtype=object)
 
-    sets = (source.select("key", "labels", shingle_bytes("text").alias("shingles")).dropDuplicates(["key"])
-            .checkpoint())
-    full = members.join(sets, "key").withColumn("size", F.octet_length("shingles") / 8)
-    weight = full.groupBy("tree", "label").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS),
-                                                         F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    # Each text goes to every pair of blocks that its own block is in.
-    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    dealt = (full.join(weight, ["tree", "label"]).withColumn("block", block)
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .select("tree", "label", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     "block", "key", "labels", "shingles"))
+def meetings(forest: DataFrame, depth: int, before: int | None, similarity: float, n_texts: int) -> DataFrame:
+    """Each text's block at every node where pairs meet anew, with the blocks to compare it with.
 
-    def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Links of each pair of blocks; the rows of a pair follow each other."""
-        key, rows = None, []
-        for frame in frames:
-            out: list[tuple[int, int | None, int]] = []
-            for row in frame.itertuples(index=False):
-                if row[:4] != key:
-                    out += links(key, rows)
-                    key, rows = row[:4], []
-                rows.append(row)
-            yield pd.DataFrame(out, columns=["key", "other", "n"], dtype=object)
-        yield pd.DataFrame(links(key, rows), columns=["key", "other", "n"], dtype=object)
+    ``before`` is the longer prefix whose pairs are known already.  A node with few texts is one block.  In a
+    larger one, texts are dealt by size into classes so wide that only neighbours can hold links.
+    """
+    width = max(math.log(1 / similarity), 0.01) + 1e-9
+    rows = forest.withColumn("prefix", prefix("label", depth)).withColumn("class", F.floor(F.log("size") / width))
+    known = F.lit(False) if before is None else prefix("low", before) == prefix("high", before)
+    n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("size") / BLOCK_SHINGLES))
+    nodes = (rows.groupBy("tree", "prefix", "class").agg(
+                 F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.min("key").alias("one"),
+                 F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("members"), F.min("label").alias("low"),
+                 F.max("label").alias("high"))
+             .groupBy("tree", "prefix").agg(
+                 F.sum("n").alias("n"), F.sum("size").alias("node_size"), F.min("one").alias("one"),
+                 F.sum("members").alias("members"), F.min("low").alias("low"), F.max("high").alias("high"),
+                 F.collect_list(F.struct("class", n_blocks.alias("blocks"))).alias("classes"))
+             .where("n > 1")
+             # The same texts often meet in several trees; the first is enough.
+             .groupBy("members", "n", "one").agg(
+                 F.min_by(F.struct("tree", "prefix", "node_size", "classes"), "tree").alias("node"),
+                 F.max(known).alias("known"))
+             .where("not known").select("n", "node.*").checkpoint())
+    small = (F.col("n") <= BLOCK_ROWS) & (F.col("node_size") <= BLOCK_SHINGLES)
+    own = F.expr("filter(classes, c -> c.class = class)[0].blocks")
+    near = F.expr("""flatten(transform(filter(classes, c -> abs(c.class - class) <= 1), c -> transform(
+        sequence(0L, c.blocks - 1), k -> shiftleft(c.class, 40) + k)))""")
+    return at_nodes(rows, nodes, n_texts).select(
+        "tree", "prefix", "key",
+        F.when(small, 0).otherwise(F.shiftleft("class", 40) + F.pmod(F.xxhash64("key"), own)).alias("block"),
+        F.when(small, F.array(F.lit(0).cast("long"))).otherwise(near).alias("others"))
+
+
+def verify(met: DataFrame, sets: DataFrame, depth: int, before: int | None, similarity: float) -> DataFrame:
+    """Compare the blocks that meet, each pair of texts once.
+
+    Returns rows (key, other, n) of three kinds: (text, null, its number of links), (text, text, 0) for links
+    that hold a group together, and (null, similarity in thousandths, number of such links).
+    """
 
-    def links(key: tuple | None, rows: list) -> list[tuple[int, int | None, int]]:
-        """(text, null, its number of links), and (text, text, 0) for links that hold the group together."""
+    def links(at: tuple | None, rows: list) -> list[tuple[int | None, int | None, int]]:
         if len(rows) < 2:
             return []
-        tree, _, i, j = key
+        tree, _, i, j = at
         blocks = np.array([r.block for r in rows])
         left, right = np.flatnonzero(blocks == i), np.flatnonzero(blocks == j)
         if not len(left) or not len(right):
             return []
-        a, b = compare([np.frombuffer(r.shingles, np.uint64) for r in rows], np.stack([r.labels for r in rows]),
-                       tree, left, right, similarity)
+        a, b, alike = compare([np.frombuffer(r.shingles, np.uint64) for r in rows], left, right, similarity)
         a, b = left[a], right[b]
-        once = a < b if i == j else np.full(len(a), True)
-        a, b = a[once], b[once]
+        labels = np.stack([r.labels for r in rows])
+        new = np.full(len(a), True) if i != j else a < b
+        for k in range(0, len(a), 65536):
+            part = slice(k, k + 65536)
+            new[part] &= ~met_before(labels[a[part]], labels[b[part]], tree, depth, before)
+        a, b = a[new], b[new]
         counts = np.bincount(np.concatenate([a, b]), minlength=len(rows))
+        shares = np.bincount((alike[new] * 1000 + 1e-3).astype(int))
         return ([(rows[k].key, None, int(counts[k])) for k in np.flatnonzero(counts)]
-                + [(rows[x].key, rows[y].key, 0) for x, y in spanning(len(rows), (a, b))])
+                + [(rows[x].key, rows[y].key, 0) for x, y in spanning(len(rows), (a, b))]
+                + [(None, int(s), int(shares[s])) for s in np.flatnonzero(shares)])
 
-    found = (dealt.repartition("tree", "label", "i", "j").sortWithinPartitions("tree", "label", "i", "j")
-             .mapInPandas(linked, "key long, other long, n long").checkpoint())
+    def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The rows of a pair of blocks follow each other."""
+        at, rows = None, []
+        for frame in frames:
+            out: list[tuple[int | None, int | None, int]] = []
+            for row in frame.itertuples(index=False):
+                if row[:4] != at:
+                    out += links(at, rows)
+                    at, rows = row[:4], []
+                rows.append(row)
+            yield pd.DataFrame(out, columns=["key", "other", "n"], dtype=object)
+        yield pd.DataFrame(links(at, rows), columns=["key", "other", "n"], dtype=object)
+
+    dealt = met.join(sets, "key").withColumn("other", F.explode("others")).select(
+        "tree", "prefix", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+        "block", "key", "labels", "shingles")
+    return (dealt.repartition("tree", "prefix", "i", "j").sortWithinPartitions("tree", "prefix", "i", "j")
+            .mapInPandas(linked, "key long, other long, n long").checkpoint())
+
+
+def find_links(texts: DataFrame, source: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Link counts and connecting links, as ``verify`` returns them, of all ``texts``; ``source`` has their words."""
+    least, n_texts = shortened(DEPTH, {}, similarity, recall), texts.count()
+    forest = grow_forest(texts, least, n_texts)
+    wanted = texts.join(forest.select("key").distinct(), "key").select("key", "id", "digest", "labels")
+
+    @F.pandas_udf("binary")
+    def shingle_bytes(values: pd.Series) -> pd.Series:
+        hashes = WordHashes()
+        return pd.Series([shingles(t, hashes).tobytes() for t in values], dtype=object)
+
+    sets = (source.join(wanted, ["id", "digest"]).select("key", "labels", shingle_bytes("text").alias("shingles"))
+            .dropDuplicates(["key"]).checkpoint())
+    depth, before, links, found = DEPTH, None, Counter(), None
+    while True:
+        new = verify(meetings(forest, depth, before, similarity, n_texts), sets, depth, before, similarity)
+        found = new if found is None else found.unionByName(new)
+        for r in new.where("key is null").groupBy("other").agg(F.sum("n").alias("n")).collect():
+            links[max(r.other / 1000, similarity)] += r.n
+        enough = max(least, shortened(depth, links, similarity, recall))
+        if enough >= depth:
+            return found.where("key is not null")
+        depth, before = enough, depth
+
+
+def link_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, id_col: str = "doc_id",
+               text_col: str = "text") -> DataFrame:
+    """For each document ``id_col``, class_id, n_links and n_copies.
+
+    class_id is the smallest id of the group; n_links counts the other texts at ``similarity`` or more, equal
+    texts once; n_copies counts the other documents with the same text.  Null ids are left out.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("id is not null")
+
+    @F.pandas_udf("labels array<long>, size long")
+    def sign(texts: pd.Series) -> pd.DataFrame:
+        hashes, labels, sizes = WordHashes(), [], []
+        for text in texts:
+            found = shingles(text, hashes)
+            labels.append(signature(found) if len(found) else None)
+            sizes.append(len(found))
+        return pd.DataFrame({"labels": pd.Series(labels, dtype=object), "size": pd.Series(sizes, dtype="int64")})
+
+    digest = F.unhex(F.sha2("text", 256))
+    # The signatures are small beside the texts, and several steps read them.
+    signed = docs.select("id", digest.alias("digest"), sign("text").alias("s")).select("id", "digest", "s.*").checkpoint()
+    # One text stands for its copies and gets a short key.
+    texts = (signed.where("labels is not null").groupBy("digest")
+             .agg(F.min("id").alias("id"), F.first("labels").alias("labels"), F.first("size").alias("size"),
+                  F.count(F.lit(1)).alias("n"))
+             .withColumn("key", F.monotonically_increasing_id()).checkpoint())
+    found = find_links(texts, docs.withColumn("digest", digest), similarity, recall)
     counts = found.where("other is null").groupBy("key").agg(F.sum("n").alias("n_links"))
     ids = texts.select("key", "id")
     edges = (found.where("other is not null").join(ids.withColumnRenamed("id", "a"), "key")
