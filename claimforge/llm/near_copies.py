@@ -196,7 +196,8 @@ def at_nodes(rows: DataFrame, nodes: DataFrame, n_texts: int) -> DataFrame:
 
 def grow_forest(texts: DataFrame, depth: int, n_texts: int) -> DataFrame:
     """The sorted labels (tree, label, key, size) of all texts that share ``depth`` levels with another one."""
-    labels = (texts.select("key", "size", F.posexplode("labels").alias("tree", "label"))
+    # The counts, the join and the sorting all read these rows.
+    labels = (texts.select("key", "size", F.posexplode("labels").alias("tree", "label")).checkpoint()
               .withColumn("prefix", prefix("label", depth)))
     nodes = labels.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
     return (at_nodes(labels, nodes, n_texts).select("tree", "label", "key", "size")
