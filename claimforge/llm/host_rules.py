@@ -1,9 +1,9 @@
 """Quality rules per document, judged together with the record of the document's host.
 
-Each text is measured by plain rules.  The failures are summed by host and each
-host's failure rate is shrunk towards a beta prior that is fitted to all hosts,
-so a host with a few documents is not judged by chance.  A document stays if it
-passes the rules itself and its host's shrunk rate is low enough.
+Each text is measured by plain rules.  Each rule's failures are summed by host, and
+the host's failure rate is shrunk towards a beta prior that is fitted to all hosts,
+so a host with a few documents is not judged by chance.  A document stays if it is
+neither short nor repetitive itself and its host's shrunk rates are all low enough.
 
 Everything is a built-in SQL function.  Null and empty texts have no words and
 fail.  Documents without a host share one host.
@@ -19,6 +19,14 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_HOST_FAILURE_RATE = 0.5
+#: What a text fails by.  The first two count against the text itself, all of them against its host.
+RULES = {
+    "few_words": f"n_words < {MIN_WORDS}",
+    "repeated_words": f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words",
+    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "symbols": "2 * n_symbols > n_words",
+    "spaced_letters": "word_chars < 2 * n_words",
+}
 
 
 def repeated_windows(words: str) -> Column:
@@ -29,7 +37,7 @@ def repeated_windows(words: str) -> Column:
 
 
 def with_text_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed to each row.
+    """Add n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words and base_failed to each row.
 
     n_repeat_words counts the words that lie in a three-word window which the text has more than once.
     """
@@ -54,48 +62,55 @@ def with_text_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
             get(_windows, k) & (span - 1), (get(_windows, k) & (span - 1)) + 1, (get(_windows, k) & (span - 1)) + 2,
             get(_windows, k - 1) & (span - 1), (get(_windows, k - 1) & (span - 1)) + 1,
             (get(_windows, k - 1) & (span - 1)) + 2))))"""))
-    n_words, repeats = F.size("_words").cast("long"), F.size("_covered").cast("long")
-    return out.select(
-        *columns, n_words.alias("n_words"),
+    measured = out.select(
+        *columns, F.size("_words").cast("long").alias("n_words"),
         F.length(F.translate("_text", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        repeats.alias("n_repeat_words"),
-        ((n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)).alias("base_failed"))
+        F.size("_covered").cast("long").alias("n_repeat_words"))
+    return measured.withColumn("base_failed", F.expr(f"{RULES['few_words']} or {RULES['repeated_words']}"))
 
 
-def beta_prior(hosts: DataFrame) -> tuple[float, float]:
-    """The beta distribution with the mean and variance of the hosts' failure rates.
+def beta_priors(hosts: DataFrame) -> dict[str, tuple[float, float]]:
+    """For each rule the beta distribution with the mean and variance of the hosts' failure rates.
 
     Chance alone makes small hosts' rates vary, so that part of the variance is taken off first.  Hosts
-    that then don't differ give a firm prior, and no hosts a flat one.
+    that then don't differ give a firm prior, and a rule that no text or every text fails a flat one.
     """
-    rate = F.col("failed") / F.col("n_docs")
-    mean, var, chance = hosts.agg(F.sum("failed") / F.sum("n_docs"), F.var_pop(rate),
-                                  F.avg(F.lit(1.0) / F.col("n_docs"))).first()
-    if mean is None or not 0 < mean < 1:
-        return 1.0, 1.0
-    spread = mean * (1 - mean)
-    between = min(max((var or 0.0) - spread * chance, spread / 1000), spread / 2)
-    strength = spread / between - 1
-    return mean * strength, (1 - mean) * strength
-
-
-def host_verdicts(rules: DataFrame, host_col: str, max_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
-    """One row per host: n_docs, failed, host_rate (shrunk) and host_kept."""
-    hosts = rules.groupBy(host_col).agg(F.count(F.lit(1)).alias("n_docs"),
-                                        F.sum(F.col("base_failed").cast("long")).alias("failed"))
-    a, b = beta_prior(hosts)
-    rate = (F.col("failed") + a) / (F.col("n_docs") + a + b)
-    return hosts.select(host_col, "n_docs", "failed", rate.alias("host_rate"), (rate <= max_rate).alias("host_kept"))
+    figures = [F.struct((F.sum(rule) / F.sum("n_docs")).alias("mean"), F.var_pop(F.col(rule) / F.col("n_docs")).alias("var"))
+               .alias(rule) for rule in RULES]
+    found = hosts.agg(F.avg(F.lit(1.0) / F.col("n_docs")).alias("chance"), *figures).first()
+    priors = {}
+    for rule in RULES:
+        mean, var = found[rule]
+        if mean is None or not 0 < mean < 1:
+            priors[rule] = 1.0, 1.0
+            continue
+        spread = mean * (1 - mean)
+        between = min(max(var - spread * found["chance"], spread / 1000), spread / 2)
+        strength = spread / between - 1
+        priors[rule] = mean * strength, (1 - mean) * strength
+    return priors
+
+
+def host_verdicts(measured: DataFrame, host_col: str, max_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
+    """One row per host: n_docs, its worst rule and that rule's shrunk failure rate, and host_kept."""
+    hosts = measured.groupBy(host_col).agg(F.count(F.lit(1)).alias("n_docs"),
+                                           *[F.count_if(F.expr(test)).alias(rule) for rule, test in RULES.items()])
+    rates = [F.struct(((F.col(rule) + a) / (F.col("n_docs") + a + b)).alias("rate"), F.lit(rule).alias("rule"))
+             for rule, (a, b) in beta_priors(hosts).items()]
+    worst = F.greatest(*rates)
+    return hosts.select(host_col, "n_docs", worst["rule"].alias("host_rule"), worst["rate"].alias("host_rate"),
+                        (worst["rate"] <= max_rate).alias("host_kept"))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """Every document's measures, its host's shrunk failure rate and the joint verdict ``kept``."""
+    """Every document's measures, its host's worst rule and shrunk failure rate, and the joint verdict ``kept``."""
     docs = docs.select(F.col(id_col), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
     # The measures are few numbers a document, but dear to find; they are stored for the sums and the join.
     rules = with_text_rules(docs).drop("text").checkpoint()
     hosts = host_verdicts(rules, "host").withColumnRenamed("host", "of_host")
     return (rules.join(hosts, F.col("host").eqNullSafe(F.col("of_host")), "left")
             .select(id_col, "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "host_rate", (~F.col("base_failed") & F.col("host_kept")).alias("kept")))
+                    "base_failed", "host_rule", "host_rate", (~F.col("base_failed") & F.col("host_kept")).alias("kept")))
