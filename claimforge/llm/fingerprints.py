@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Each number counts three bits: of 21, 21 and 20 binary digits, so that no sum overflows.
-BITS = 21
-COUNTS = "transform(sequence(0, 20), s -> 0L)"
-ONES = (1 << 42) | (1 << 21) | 1
-MODULUS = (1 << 62) - 1
+#: Each part is hashed HASHES times, and 60 bits of each hash are counted, three of them in one number.
+HASHES = 3
+LANE = 20
+COUNTS = f"transform(sequence(1, {LANE}), s -> 0L)"
+ONES = (1 << 2 * LANE) | (1 << LANE) | 1
+MODULUS = (1 << 3 * LANE) - 1
 
 
 def parts(text: str) -> str:
@@ -30,12 +31,13 @@ def parts(text: str) -> str:
 
 def fingerprint(hashes: str) -> Column:
     """The sum of the vectors of hashed parts: their number, two hash sums, then the bit counts."""
+    counts = [f"""aggregate(transform({hashes}, h -> xxhash64(h, {k})), {COUNTS}, (sums, h) -> transform(
+        sums, (sum, s) -> (sum + (shiftrightunsigned(h, s) & {ONES})) & {MODULUS}))""" for k in range(HASHES)]
     return F.expr(f"""concat(
         array(bigint(size({hashes})),
               aggregate({hashes}, 0L, (sum, h) -> (sum + (h & {MODULUS})) & {MODULUS}),
               aggregate({hashes}, 0L, (sum, h) -> (sum + (xxhash64(h) & {MODULUS})) & {MODULUS})),
-        aggregate({hashes}, {COUNTS}, (sums, h) -> transform(
-            sums, (sum, s) -> (sum + (shiftrightunsigned(h, s) & {ONES})) & {MODULUS})))""")
+        {", ".join(counts)})""")
 
 
 def merged(a: str, b: str, sign: int = 1) -> Column:
@@ -49,9 +51,14 @@ def as_text(fp: str) -> Column:
 
 
 def _tilts(fp: str) -> str:
-    """How far each bit count lies from one half of the parts, doubled."""
-    return f"""flatten(transform(slice({fp}, 4, {BITS}), x -> array(
-        2 * (x & 2097151) - {fp}[0], 2 * (shiftright(x, 21) & 2097151) - {fp}[0], 2 * shiftright(x, 42) - {fp}[0])))"""
+    """How far each bit count lies from one half of the parts, doubled.
+
+    Counts are known modulo a power of two, and of the values that leaves, the one next to zero is taken.  That is
+    the right one unless a text repeats one part about a million times.
+    """
+    lane, turn = (1 << LANE) - 1, 1 << (LANE + 1)
+    return "flatten(transform(slice({0}, 4, {1}), x -> array({2})))".format(fp, HASHES * LANE, ", ".join(
+        f"((2 * (shiftright(x, {s}) & {lane}) - {fp}[0] + {turn // 2}) & {turn - 1}) - {turn // 2}" for s in (0, LANE, 2 * LANE)))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -89,21 +96,23 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns ``id_col``, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next.
     Texts with the same id follow each other in the order of their hashes, and repeated rows share a place.
     """
-    docs = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # As a structure, a missing id equals another one, and all joins and groups below share one way to deal out rows.
+    docs = (docs.select(F.struct(F.col(id_col).alias("id")).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
             .withColumn("hash", F.xxhash64("text")))
     half = F.floor(F.char_length("text") / 2).cast("int")
-    places = followers(docs.select("id", "hash", half.alias("half")).distinct(), "id").select(
-        F.col("id").alias("of_id"), F.col("hash").alias("of_hash"), "half", "next")
+    places = followers(docs.select("key.id", "hash", half.alias("half")).distinct(), "id").select(
+        F.struct("id").alias("of_key"), F.col("hash").alias("of_hash"), "half", F.struct("next.id").alias("next_key"),
+        F.col("next.hash").alias("next_hash"))
     # Of the next text only its start and its fingerprint travel.
-    starts = (docs.join(places, F.col("id").eqNullSafe(F.col("next.id")) & (F.col("hash") == F.col("next.hash")))
+    starts = (docs.join(places, (F.col("key") == F.col("next_key")) & (F.col("hash") == F.col("next_hash")))
               .withColumn("parts", F.expr(parts("text")))
-              .select("of_id", "of_hash", F.expr("left(text, half)").alias("start"), fingerprint("parts").alias("next_fp"))
-              .dropDuplicates(["of_id", "of_hash"]))
-    rows = (docs.join(starts, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("hash") == F.col("of_hash")))
+              .select("of_key", "of_hash", F.expr("left(text, half)").alias("start"), fingerprint("parts").alias("next_fp"))
+              .dropDuplicates(["of_key", "of_hash"]))
+    rows = (docs.join(starts, (F.col("key") == F.col("of_key")) & (F.col("hash") == F.col("of_hash")))
             .withColumn("edited", F.concat(F.expr("left(text, char_length(text) - int(floor(char_length(text) / 2)))"), "start"))
             .withColumns({f"{c}_parts": F.expr(parts(c)) for c in ("text", "edited")})
             .withColumns({f"{c}_fp": fingerprint(f"{c}_parts") for c in ("text", "edited")}))
-    return rows.select(F.col("id").alias(id_col), F.char_length("text").cast("long").alias("n_chars"),
+    return rows.select(F.col("key.id").alias(id_col), F.char_length("text").cast("long").alias("n_chars"),
                        F.sha2("edited", 256).alias("edited_sha256"), as_text("text_fp").alias("fingerprint"),
                        as_text("edited_fp").alias("edited_fingerprint"),
                        likeness("text_fp", "edited_fp").alias("near_edited"),
