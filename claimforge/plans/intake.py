@@ -20,13 +20,13 @@ from claimforge.operators import audit, checks, marts
 from claimforge.operators.enrich import ADDED_LAKE_COLUMNS, silver_model, to_lake
 from claimforge.operators.legacy import line_outcome
 from claimforge.operators.validate import ERRORS, annotate, is_rejected, typed_claim_columns
-from claimforge.plans.feed import rules_of, validated_lines
+from claimforge.plans.feed import lake_rows, rules_of, validated_lines
 from claimforge.rules import DEFAULT_AS_OF, ClaimRules
 from claimforge.schema import CLAIM_FIELDS, LAKE_PARTITIONS, QUARANTINE, VALID_CLAIMS
 from claimforge.session import new_run_dir
 from claimforge.sources import jsonl
 from claimforge.sources.files import exists, read_or_empty
-from claimforge.sources.lake import by_partition, read_lake, read_lake_partition, write_lake
+from claimforge.sources.lake import SchemaMismatch, by_partition, read_lake, read_lake_partition, write_lake
 from claimforge.sources.tables import read_table, spread
 
 # Every reason code, in field order; malformed_json is the export's own.
@@ -333,21 +333,19 @@ def layer_views(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_
 
 def enforce_lake_schema(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                         out_dir: str | None = None) -> DataFrame:
-    """Check three frames against the lake's schema and report which are refused.
+    """Try three writes to the lake and report which are refused.
 
-    The stored lake itself is accepted; the same rows with an extra column or
-    with the amount narrowed to float are refused and leave the lake as it was.
+    The valid claims are accepted and written; the same rows with an extra column or
+    with the amount narrowed to float are refused before any row is read, and leave the lake as it was.
     """
-    from claimforge.sources.lake import SchemaMismatch, enforce_schema
-
-    paths, _, _ = _validated_and_loaded(spark, base_dir, as_of, "enforce_lake_schema", out_dir)
-    lake = read_lake(spark, paths.lake)
+    paths = run_paths(spark, "enforce_lake_schema", out_dir)
+    lake = lake_rows(spark, base_dir, as_of)
     attempts = [("as stored", lake), ("extra column", lake.withColumn("note", F.lit("x"))),
                 ("amount as float", lake.withColumn("amount", F.col("amount").cast("float")))]
     rows = []
     for label, df in attempts:
         try:
-            enforce_schema(df)
+            write_lake(df, paths.lake)
             rows.append((label, True, None))
         except SchemaMismatch as err:
             rows.append((label, False, str(err)))
@@ -365,7 +363,6 @@ def upsert_claim_corrections(spark: SparkSession, base_dir: str, as_of: dt.date
     new folder, so the current lake stays readable until it is complete.
     """
     from claimforge.operators.corrections import latest_valid, upsert
-    from claimforge.plans.feed import lake_rows
 
     paths = run_paths(spark, "upsert_claim_corrections", out_dir)
     rules = rules_of(spark, base_dir, as_of)

@@ -67,7 +67,7 @@ def committed_through(spark: SparkSession, paths: RunPaths) -> int:
         return 0
     rec = audit.parsed_records(audit.read_trail(spark, paths.trace))
     top = rec.filter((F.col("fase") == LOAD_PHASE) & (F.col("estado") == "ok")).agg(
-        F.max("registros_generados").alias("m")).first()
+        F.max("lote").alias("m")).first()
     return int(top["m"] or 0)
 
 
@@ -112,7 +112,7 @@ def replay_into(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.d
          .partitionBy("load_seq").parquet(f"{paths.root}/quarantine"))
         records = chunk.orderBy("load_seq").select(F.to_json(F.struct(
             F.lit(LOAD_PHASE).alias("fase"), F.lit(audit.now_text()).alias("timestamp"),
-            F.col("load_seq").cast("bigint").alias("registros_generados"),
+            F.col("load_seq").cast("bigint").alias("lote"),
             F.col("rows_in").alias("registros_entrada"), F.col("valid").alias("registros_validos"),
             F.col("invalid").alias("registros_invalidos"),
             F.when(F.col("written"), F.col("valid")).otherwise(F.lit(0)).alias("registros_salida"),
@@ -146,16 +146,37 @@ def version_at(plan: DataFrame, at: dt.datetime) -> int | None:
     return None if row["v"] is None else int(row["v"])
 
 
+def stored_snapshot(spark: SparkSession, paths: RunPaths, at: dt.datetime | None = None,
+                    version: int | None = None) -> DataFrame:
+    """The lake at time ``at`` or at ``version``, from the loads that a replay has committed to ``paths``.
+
+    Only the partitions of that version are read.  A load that was stopped half way has no audit record and
+    doesn't count.
+    """
+    plan_path = f"{paths.root}/load_plan"
+    if not exists(spark, plan_path):
+        return read_version(spark, paths, None)
+    done = spark.read.parquet(plan_path).filter(F.col("load_seq") <= committed_through(spark, paths))
+    if version is None:
+        version = version_at(done, at)
+    elif done.filter(F.col("written") & (F.col("lake_version") == version)).isEmpty():
+        version = None
+    return read_version(spark, paths, version)
+
+
 def lake_snapshot_as_of(spark: SparkSession, base_dir: str,
                         at: dt.datetime | None = dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc),
                         version: int | None = None, as_of: dt.date = DEFAULT_AS_OF,
-                        out_dir: str | None = None) -> DataFrame:
-    """The lake as it stood at time ``at`` (UTC) or at ``version`` of the replayed intake."""
+                        out_dir: str | None = None, stored_dir: str | None = None) -> DataFrame:
+    """The lake as it stood at time ``at`` (UTC) or at ``version`` of the replayed intake.
+
+    With ``stored_dir``, the folder of an earlier replay, its stored versions are read and nothing is replayed.
+    """
+    if stored_dir:
+        return stored_snapshot(spark, RunPaths(stored_dir.rstrip("/")), at, version)
     paths = run_paths(spark, "lake_snapshot_as_of", out_dir)
     replay_into(spark, base_dir, paths, as_of)
-    if version is None:
-        version = version_at(spark.read.parquet(f"{paths.root}/load_plan"), at)
-    return read_version(spark, paths, version)
+    return stored_snapshot(spark, paths, at, version)
 
 
 def lake_version_history(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,

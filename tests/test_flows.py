@@ -13,6 +13,7 @@ from claimforge.plans import intake, reference_sql, replay
 from claimforge.plans.feed import lake_rows
 from claimforge.plans.intake import RunPaths
 from claimforge.schema import LAKE, VALID_CLAIMS
+from claimforge.sources.lake import read_lake
 from claimforge.sources.tables import read_table
 from claimforge.streaming import jobs as streams
 from tests.compare import assert_same_rows, duck_rows
@@ -145,6 +146,22 @@ def test_replay_resumes_and_snapshots(spark):
     plan = spark.read.parquet(f"{paths.root}/load_plan")
     v = replay.version_at(plan, dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc))
     assert v is None or v >= 0
+    # Stored versions are read without the source tables.
+    at = dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc)
+    stored = replay.lake_snapshot_as_of(spark, "/no/such/folder", at, stored_dir=paths.root)
+    assert_same_rows(stored.collect(), replay.read_version(spark, paths, v).collect())
+    assert replay.lake_snapshot_as_of(spark, base, version=10_000, stored_dir=paths.root).isEmpty()
+
+
+def test_snapshots_ignore_loads_that_were_not_committed(spark, small_dir):
+    paths, late = RunPaths(fresh()), dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    assert replay.stored_snapshot(spark, paths, late).isEmpty()
+    replay.replay_into(spark, small_dir, paths, stop_after=2)
+    done = spark.read.parquet(f"{paths.root}/load_plan").filter("written and load_seq <= 2")
+    last = done.agg(F.max("lake_version")).first()[0]
+    assert last is not None
+    assert_same_rows(replay.stored_snapshot(spark, paths, late).collect(), replay.read_version(spark, paths, last).collect())
+    assert replay.stored_snapshot(spark, paths, version=last + 1).isEmpty()
 
 
 def test_upsert_matches_brute_force(spark, small_dir):
@@ -241,10 +258,12 @@ def test_write_metrics_come_from_the_written_rows(spark, odd_dir):
 
 
 def test_schema_enforcement_refuses_changed_writes(spark, small_dir):
-    got = {r.attempt: r for r in intake.enforce_lake_schema(spark, small_dir, out_dir=fresh()).collect()}
+    folder = fresh()
+    got = {r.attempt: r for r in intake.enforce_lake_schema(spark, small_dir, out_dir=folder).collect()}
     assert got["as stored"].accepted
     assert not got["extra column"].accepted and "note" in got["extra column"].reason
     assert not got["amount as float"].accepted and "amount" in got["amount as float"].reason
+    assert_same_rows(read_lake(spark, RunPaths(folder).lake).collect(), lake_rows(spark, small_dir).collect())
 
 
 def test_stream_resumes_as_files_arrive(spark, odd_dir):
