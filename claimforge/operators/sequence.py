@@ -7,10 +7,20 @@ partition meets in the offset step, so no partition ever holds all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def time_part(df: DataFrame, column: str, parts: int) -> Column | None:
+    """The span of time, from 0 to at most ``parts`` - 1, that a row belongs to; None if ``df`` has no time.
+
+    The spans hold about equally many rows of ``df``, and rows of one time are never parted.
+    """
+    time = F.unix_micros(column)
+    bounds = df.agg(F.percentile_approx(time, [k / parts for k in range(1, parts)], 10_000)).first()[0]
+    return None if bounds is None else sum((F.when(time > b, 1).otherwise(0) for b in bounds), F.lit(0))
+
+
 def in_ranges(df: DataFrame, order_cols: list[str], partitions: int | None = None) -> DataFrame:
     """``df`` dealt out by ranges of a total order, with each row's range as ``_part``.
 

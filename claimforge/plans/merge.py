@@ -23,6 +23,7 @@ from claimforge.functions.codes import codes_of
 from claimforge.operators import audit
 from claimforge.operators.enrich import to_lake
 from claimforge.operators.legacy import line_outcome, parse_lines
+from claimforge.operators.sequence import time_part
 from claimforge.operators.validate import ERRORS, annotate
 from claimforge.plans.feed import rules_of
 from claimforge.plans.intake import RunPaths, outcome_rows, run_paths
@@ -71,11 +72,9 @@ def stage_new_batches(spark: SparkSession, base_dir: str, paths: RunPaths, as_of
     known = versions.complete(spark, root)
     if known:
         loaded = loaded.join(versions.read_all(spark, root).select("batch_id"), "batch_id", "left_anti")
-    time = F.unix_micros("loaded_at")
-    bounds = loaded.agg(F.percentile_approx(time, [k / parts for k in range(1, parts)], 10_000)).first()[0]
-    if bounds is None:  # no new batch
+    part = time_part(loaded, "loaded_at", parts)
+    if part is None:  # no new batch
         return known
-    part = sum((F.when(time > b, 1).otherwise(0) for b in bounds), F.lit(0))
     loaded = loaded.withColumn("part", part)
     rows = versions.write(checked_batches(spark, base_dir, loaded, rules_of(spark, base_dir, as_of)),
                           paths.validation, len(known), ("status", "part"))

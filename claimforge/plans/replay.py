@@ -3,36 +3,39 @@
 Loaded export batches are replayed in intake order (loaded_at, then
 batch_id).  Each batch whose rows include a valid claim replaces the lake;
 a batch without one leaves it.  The n-th replacement is lake version n - 1.
-Versions are stored as ``lake_version=<v>`` partitions of one dataset, so a
-snapshot read is a partition filter, and the current lake is the latest one.
 
-The per-batch plan (order, counts, versions) is computed by Spark in one
-pass; loads are then written in chunks of consecutive batches, each chunk a
-parallel Spark job committed by appending one audit record per batch.  A
-rerun skips batches already committed in the trail.
+The feed is validated once and stored in a few parts by load time, with the
+rejected rows as the quarantine.  Its counts give the plan of the loads: their
+order and versions.  Every part is then written by one job, however many loads
+it has, and committed by appending one audit record per load, which names the
+folder that holds its version.  A rerun skips loads already committed in the
+trail.  A snapshot reads one such folder, whose rows are sorted by version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimforge.operators import audit
 from claimforge.operators.enrich import to_lake
-from claimforge.operators.sequence import with_running_counts
-from claimforge.operators.validate import ERRORS, annotate, quarantine, valid_claims
+from claimforge.operators.sequence import time_part, with_running_counts
+from claimforge.operators.validate import annotate, is_valid
 from claimforge.plans.feed import rules_of
-from claimforge.plans.intake import RunPaths, run_paths
+from claimforge.plans.intake import RunPaths, outcome_rows, run_paths
 from claimforge.rules import DEFAULT_AS_OF
-from claimforge.schema import LAKE
-from claimforge.sources.files import exists, read_or_empty
+from claimforge.schema import LAKE, LAKE_PARTITIONS, VALID_CLAIMS
+from claimforge.sources import versions
+from claimforge.sources.files import exists
+from claimforge.sources.lake import by_partition
 from claimforge.sources.tables import read_table, spread
 
 LOAD_PHASE = "carga_lote"
-STAGED_LOADS = 8
+PARTS = 4
+STORED_LAKE = T.StructType([*LAKE.fields, T.StructField("lake_version", T.LongType())])
 PLAN_COLUMNS = ["load_seq", "batch_id", "rows_in", "valid", "invalid", "written", "lake_version"]
 
 
@@ -40,18 +43,22 @@ def _versions_path(paths: RunPaths) -> str:
     return f"{paths.root}/lake_versions"
 
 
-def load_plan(batches: DataFrame, annotated: DataFrame) -> DataFrame:
+def loaded_tables(batches: DataFrame) -> DataFrame:
+    """The batches that the replay loads, with their load times."""
+    return batches.filter((F.col("source_format") == "table") & F.col("loaded_at").isNotNull()).select(
+        "batch_id", "loaded_at")
+
+
+def load_plan(batches: DataFrame, checked: DataFrame, valid: Column | None = None) -> DataFrame:
     """One row per loaded batch: order, counts and the lake version after it.
 
-    Counts are aggregated per batch before meeting the batch table, so a
-    batch holding much of the feed is reduced map-side first.
+    ``valid`` tells the valid rows of ``checked``; by default those without errors.  Counts are aggregated per
+    batch before meeting the batch table, so a batch holding much of the feed is reduced map-side first.
     """
-    loaded = batches.filter((F.col("source_format") == "table") & F.col("loaded_at").isNotNull()).select(
-        "batch_id", "loaded_at")
-    per = annotated.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows_in"), F.count_if(F.size(ERRORS) == 0).alias("valid"),
-        F.count_if(F.size(ERRORS) > 0).alias("invalid"))
-    j = loaded.join(per, "batch_id", "left").select(
+    valid = is_valid() if valid is None else valid
+    per = checked.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("invalid"))
+    j = loaded_tables(batches).join(per, "batch_id", "left").select(
         "batch_id", "loaded_at", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                    for c in ("rows_in", "valid", "invalid")])
     j = j.withColumn("written", F.col("valid") > 0)
@@ -61,67 +68,76 @@ def load_plan(batches: DataFrame, annotated: DataFrame) -> DataFrame:
                       F.when(F.col("_writes") > 0, F.col("_writes") - 1).cast("bigint").alias("lake_version"))
 
 
-def committed_through(spark: SparkSession, paths: RunPaths) -> int:
-    """Highest load_seq whose audit record is in the trail (0 when none)."""
+def committed_loads(spark: SparkSession, paths: RunPaths) -> DataFrame | None:
+    """The audit records of committed loads (None when there is no trail)."""
     if not exists(spark, paths.trace):
-        return 0
+        return None
     rec = audit.parsed_records(audit.read_trail(spark, paths.trace))
-    top = rec.filter((F.col("fase") == LOAD_PHASE) & (F.col("estado") == "ok")).agg(
-        F.max("lote").alias("m")).first()
-    return int(top["m"] or 0)
+    return rec.filter((F.col("fase") == LOAD_PHASE) & (F.col("estado") == "ok"))
+
+
+def committed_through(spark: SparkSession, paths: RunPaths) -> int:
+    """Highest load_seq whose audit record is in the trail (0 when none)."""
+    done = committed_loads(spark, paths)
+    return 0 if done is None else int(done.agg(F.max("lote")).first()[0] or 0)
+
+
+def stage_loads(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.date, parts: int) -> DataFrame:
+    """Validate and store the rows of all loads by part and outcome; return the plan of the loads.
+
+    The plan names each load's part and the folder of the rows.
+    """
+    batches = read_table(spark, base_dir, "claim_batches")
+    loaded = loaded_tables(batches)
+    part = time_part(loaded, "loaded_at", parts)
+    part = F.lit(0) if part is None else part
+    rows = spread(read_table(spark, base_dir, "raw_claims")).join(loaded.select("batch_id", part.alias("part")), "batch_id")
+    checked = outcome_rows(annotate(rows, rules_of(spark, base_dir, as_of)), ("batch_id", "line_no", "part"))
+    stored = versions.write(checked, paths.validation, 0, ("part", "status"))
+    counted = spark.read.schema(checked.schema).parquet(stored)
+    return load_plan(batches, counted, F.col("status") == "valid").select("*", part.alias("part"), F.lit(stored).alias("rows"))
 
 
 def replay_into(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.date = DEFAULT_AS_OF,
-                batches_per_job: int = 8, stop_after: int | None = None) -> DataFrame:
+                parts: int = PARTS, stop_after: int | None = None) -> DataFrame:
     """Replay the loads into ``paths``; return the per-batch plan.
 
     ``stop_after`` ends the run after that many load_seq positions, as an
     interrupted run would; calling again resumes after the last committed batch.
     """
-    rules = rules_of(spark, base_dir, as_of)
-    annotated = annotate(spread(read_table(spark, base_dir, "raw_claims")), rules)
     plan_path = f"{paths.root}/load_plan"
-    if not exists(spark, plan_path):
-        load_plan(read_table(spark, base_dir, "claim_batches"), annotated).write.mode("overwrite").parquet(plan_path)
+    if not exists(spark, f"{plan_path}/_SUCCESS"):
+        stage_loads(spark, base_dir, paths, as_of, parts).write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    total = plan.count()
     start = committed_through(spark, paths)
-    end = total if stop_after is None else min(total, stop_after)
-    # The validated feed is stored once, by groups of loads, and every chunk reads its own groups only.
-    staged_path = f"{paths.root}/_staged"
-    group = F.floor(F.col("load_seq") / STAGED_LOADS).cast("int")
-    if start < end and not exists(spark, f"{staged_path}/_SUCCESS"):
-        (annotated.join(plan.select("batch_id", group.alias("load_group")), "batch_id")
-         .write.mode("overwrite").partitionBy("load_group").parquet(staged_path))
-    for lo in range(start, end, batches_per_job):
-        hi = min(end, lo + batches_per_job)
-        # A chunk holds at most batches_per_job rows, so it is broadcast: claim
-        # rows are matched to their batch's version without being shuffled,
-        # however large one batch is.
-        chunk = F.broadcast(plan.filter((F.col("load_seq") > lo) & (F.col("load_seq") <= hi)))
-        staged = spark.read.schema(T.StructType([*annotated.schema.fields, T.StructField("load_group", T.IntegerType())])) \
-            .parquet(staged_path).filter(F.col("load_group").between((lo + 1) // STAGED_LOADS, hi // STAGED_LOADS))
-        lake, quarantined = to_lake(valid_claims(staged)), quarantine(staged)
-        versions = chunk.filter("written").select("batch_id", "lake_version")
-        (lake.join(versions, "batch_id").select(*LAKE.fieldNames(), "lake_version")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("lake_version", "policy_type", "accident_year")
-         .parquet(_versions_path(paths)))
-        (quarantined.join(chunk.select("batch_id", "load_seq"), "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_seq").parquet(f"{paths.root}/quarantine"))
-        records = chunk.orderBy("load_seq").select(F.to_json(F.struct(
-            F.lit(LOAD_PHASE).alias("fase"), F.lit(audit.now_text()).alias("timestamp"),
-            F.col("load_seq").cast("bigint").alias("lote"),
-            F.col("rows_in").alias("registros_entrada"), F.col("valid").alias("registros_validos"),
-            F.col("invalid").alias("registros_invalidos"),
-            F.when(F.col("written"), F.col("valid")).otherwise(F.lit(0)).alias("registros_salida"),
-            F.lit(_versions_path(paths)).alias("output_path"), F.lit("parquet").alias("formato"),
-            F.when(F.col("written"), F.col("lake_version")).alias("delta_version"),
-            F.when(F.col("written"), F.lit("WRITE")).alias("delta_operacion"),
-            F.lit("ok").alias("estado"))).alias("value"))
-        records.coalesce(1).write.mode("append").text(paths.trace)
-    return plan.filter(F.col("load_seq") <= end).select(*PLAN_COLUMNS)
+    wanted = F.lit(True) if stop_after is None else F.col("load_seq") <= stop_after
+    # One row per open part, at most ``parts``; later parts hold later loads.
+    todo = plan.filter(wanted & (F.col("load_seq") > start)).groupBy("part", "rows").agg(F.min("load_seq").alias("first"))
+    for part, rows, first in sorted(todo.collect()):
+        loads = plan.filter(wanted & (F.col("load_seq") > start) & (F.col("part") == part))
+        valid = (spark.read.schema(T.StructType([*VALID_CLAIMS.fields, T.StructField("part", T.IntegerType()),
+                                                 T.StructField("status", T.StringType())])).parquet(rows)
+                 .filter((F.col("part") == part) & (F.col("status") == "valid")).select(*VALID_CLAIMS.fieldNames()))
+        lake = to_lake(valid).join(loads.select("batch_id", "lake_version"), "batch_id").select(*STORED_LAKE.fieldNames())
+        target = versions.write(by_partition(lake).sortWithinPartitions(*LAKE_PARTITIONS, "lake_version"),
+                                _versions_path(paths), first, LAKE_PARTITIONS)
+        _record(loads, target, paths)
+    return plan.filter(wanted).select(*PLAN_COLUMNS)
+
+
+def _record(loads: DataFrame, target: str, paths: RunPaths) -> None:
+    """Append one audit record per load, all in one file, so that a part has all its records or none."""
+    records = loads.orderBy("load_seq").select(F.to_json(F.struct(
+        F.lit(LOAD_PHASE).alias("fase"), F.lit(audit.now_text()).alias("timestamp"),
+        F.col("load_seq").cast("bigint").alias("lote"),
+        F.col("rows_in").alias("registros_entrada"), F.col("valid").alias("registros_validos"),
+        F.col("invalid").alias("registros_invalidos"),
+        F.when(F.col("written"), F.col("valid")).otherwise(F.lit(0)).alias("registros_salida"),
+        F.lit(target).alias("output_path"), F.lit("parquet").alias("formato"),
+        F.when(F.col("written"), F.col("lake_version")).alias("delta_version"),
+        F.when(F.col("written"), F.lit("WRITE")).alias("delta_operacion"),
+        F.lit("ok").alias("estado"))).alias("value"))
+    records.coalesce(1).write.mode("append").text(paths.trace)
 
 
 def replay_batch_loads(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -133,10 +149,13 @@ def replay_batch_loads(spark: SparkSession, base_dir: str, as_of: dt.date = DEFA
 
 def read_version(spark: SparkSession, paths: RunPaths, version: int | None) -> DataFrame:
     """The lake as written by one version (empty when there is no such version)."""
-    if version is None:
+    done = None if version is None else committed_loads(spark, paths)
+    target = None if done is None else done.filter(F.col("delta_version") == version).agg(F.max("output_path")).first()[0]
+    if target is None:
         return spark.createDataFrame([], LAKE)
-    stored = read_or_empty(spark, _versions_path(paths), T.StructType(LAKE.fields + [T.StructField("lake_version", T.LongType())]))
-    return stored.filter(F.col("lake_version") == version).select(*LAKE.fieldNames())
+    # The run folder may have moved since.
+    folder = _versions_path(paths) + target.rpartition("/lake_versions")[2]
+    return spark.read.schema(STORED_LAKE).parquet(folder).filter(F.col("lake_version") == version).select(*LAKE.fieldNames())
 
 
 def version_at(plan: DataFrame, at: dt.datetime) -> int | None:
@@ -150,7 +169,7 @@ def stored_snapshot(spark: SparkSession, paths: RunPaths, at: dt.datetime | None
                     version: int | None = None) -> DataFrame:
     """The lake at time ``at`` or at ``version``, from the loads that a replay has committed to ``paths``.
 
-    Only the partitions of that version are read.  A load that was stopped half way has no audit record and
+    Only the folder of that version is read.  A load that was stopped half way has no audit record and
     doesn't count.
     """
     plan_path = f"{paths.root}/load_plan"
