@@ -50,3 +50,10 @@ def test_a_replay_stopped_within_a_part_resumes_there(spark, many_loads, tmp_pat
     for version, batch in ((0, 1), (3, 4), (12, 16), (23, 29)):
         assert_same_rows(replay.stored_snapshot(spark, paths, version=version).collect(), [r for r in lake if r.batch_id == batch])
     assert_same_rows(replay.stored_snapshot(spark, paths, START + dt.timedelta(hours=2)).collect(), [r for r in lake if r.batch_id == 4])
+
+
+def test_a_snapshot_reads_one_part_only(spark, many_loads, tmp_path):
+    snapshot = replay.lake_snapshot_as_of(spark, many_loads, START + dt.timedelta(hours=2), out_dir=f"{tmp_path}/s")
+    assert {r.batch_id for r in snapshot.collect()} == {4}
+    assert len(versions.complete(spark, f"{tmp_path}/s/lake_versions")) > 1
+    assert len({f.split("/version=")[1].split("/")[0] for f in snapshot.inputFiles()}) == 1
