@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimforge.session import new_run_dir
+
 
 def time_part(df: DataFrame, column: str, parts: int) -> Column | None:
     """The span of time, from 0 to at most ``parts`` - 1, that a row belongs to; None if ``df`` has no time.
@@ -24,11 +26,14 @@ def time_part(df: DataFrame, column: str, parts: int) -> Column | None:
 def in_ranges(df: DataFrame, order_cols: list[str], partitions: int | None = None) -> DataFrame:
     """``df`` dealt out by ranges of a total order, with each row's range as ``_part``.
 
-    It is checkpointed to the shared folder so that several passes over it see the same ranges, and so that a
-    lost executor does not change them.
+    It is stored in the shared folder so that several passes over it see the same ranges, and so that a lost
+    executor does not change them.  Sorted columns take a fraction of the space of a checkpoint's rows.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).withColumn("_part", F.spark_partition_id())
+    path = new_run_dir(df.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
 def with_neighbour(ranged: DataFrame, order_cols: list[str], name: str, columns: list[str], ahead: bool = False) -> DataFrame:

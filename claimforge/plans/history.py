@@ -85,7 +85,9 @@ def states(events: DataFrame) -> DataFrame:
     order = ["claim_id", "valid_from"]
     seen = with_neighbour(in_ranges(events, order), order, "before", ["claim_id", *STATE_FIELDS])
     same = F.struct("claim_id", *STATE_FIELDS).eqNullSafe(F.col("before"))
-    followed = with_neighbour(seen.filter(~same).drop("before"), order, "next", order, ahead=True)
+    # With all columns of its rows, this step's edges share the shuffle of the rows.
+    started = seen.filter(~same).drop("before")
+    followed = with_neighbour(started, order, "next", [c for c in started.columns if c != "_part"], ahead=True)
     until = F.when(F.col("next.claim_id") == F.col("claim_id"), F.col("next.valid_from"))
     return followed.withColumn("valid_to", until).select(*HISTORY.fieldNames())
 

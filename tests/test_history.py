@@ -6,6 +6,7 @@ import datetime as dt
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,14 @@ def test_neighbours_across_ranges(spark):
     assert sorted((r.id, r.n and r.n.id) for r in rows.collect()) == [*((k, k + 1) for k in range(29)), (29, 98), (98, None)]
 
 
+def test_ranges_are_stored_compactly(spark):
+    ranged = in_ranges(spark.range(100_000).withColumn("state", F.lit("a state that most claims share")), ["id"], 4)
+    files = [Path(f.removeprefix("file://")) for f in ranged.inputFiles()]
+    assert files and sum(f.stat().st_size for f in files) < 100_000 * 10
+    spans = sorted(tuple(r)[1:] for r in ranged.groupBy("_part").agg(F.min("id"), F.max("id")).collect())
+    assert len(spans) == 4 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
 def plain_clean(row):
     """The six texts without formatting faults."""
     space = "[\\s\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
