@@ -9,10 +9,17 @@ from pyspark.sql.types import StructType
 from claimforge.schema import CLAIM_FIELDS
 
 
-def write_jsonl(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with UTF-8 JSON lines; dates and times as yyyy-MM-dd, NULLs as JSON null."""
+ROWS_PER_FILE = 1_000_000
+
+
+def write_jsonl(df: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Replace ``path`` with UTF-8 JSON lines; dates and times as yyyy-MM-dd, NULLs as JSON null.
+
+    Field names and repeated values make plain JSON several times as large as the feed, so the files are gzipped;
+    ``compression="none"`` leaves them plain.  A gzipped file is read by one task, so no file gets too many rows.
+    """
     (df.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd")
-     .option("ignoreNullFields", "false")
+     .option("ignoreNullFields", "false").option("compression", compression).option("maxRecordsPerFile", ROWS_PER_FILE)
      .option("encoding", "UTF-8").json(path))
 
 

@@ -8,6 +8,7 @@ import tempfile
 
 from claimforge.sources.jsonl import read_raw_jsonl, read_typed_jsonl, write_jsonl
 from claimforge.schema import VALID_CLAIMS
+from claimforge.sources.tables import read_table
 
 
 def _claim(i):
@@ -67,3 +68,12 @@ def test_command_line_runs_a_job_and_saves_rows(spark, small_dir):
     assert main(["bronze_error_rate", "--tables", small_dir, "--save", target]) == 0
     saved = [tuple(r) for r in spark.read.parquet(target).collect()]
     assert saved == [tuple(r) for r in bronze_error_rate(spark, small_dir).collect()]
+
+
+def test_exported_lines_are_compressed_without_loss(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "raw_claims").coalesce(1)
+    write_jsonl(raw, f"{tmp_path}/a")
+    write_jsonl(raw, f"{tmp_path}/b", compression="none")
+    assert sorted(spark.read.text(f"{tmp_path}/a").collect()) == sorted(spark.read.text(f"{tmp_path}/b").collect())
+    packed, plain = (sum(f.stat().st_size for f in (tmp_path / x).glob("part-*")) for x in "ab")
+    assert 0 < packed < plain / 3
