@@ -58,15 +58,27 @@ def _run_complete(df: DataFrame, path: str, checkpoint: str, finish=None) -> Non
      .foreachBatch(rewrite).trigger(availableNow=True).start().awaitTermination())
 
 
+def _dealt_out(arriving: DataFrame) -> DataFrame:
+    """Arriving rows dealt out by their place in the feed, for sinks that sort each task's rows by partition.
+
+    Otherwise a task takes all rows of a large file, and its memory grows with the file.
+    """
+    return arriving.hint("rebalance", "batch_id", "line_no")
+
+
 def _raw_stream(spark: SparkSession, base_dir: str, as_of: dt.date) -> DataFrame:
     return annotate(read_stream_table(spark, base_dir, "raw_claims"),
                     rules_of(spark, base_dir, as_of))
 
 
+def _dealt_raw_stream(spark: SparkSession, base_dir: str, as_of: dt.date) -> DataFrame:
+    return annotate(_dealt_out(read_stream_table(spark, base_dir, "raw_claims")), rules_of(spark, base_dir, as_of))
+
+
 def validate_stream_into(spark: SparkSession, base_dir: str, paths: RunPaths,
                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Append valid claims and quarantined rows of the arriving feed to one status-split sink."""
-    return _run_file_sink(outcome_rows(_raw_stream(spark, base_dir, as_of), ("batch_id", "line_no")),
+    return _run_file_sink(outcome_rows(_dealt_raw_stream(spark, base_dir, as_of), ("batch_id", "line_no")),
                           paths.validation, _checkpoint(paths, "validation"), ("status",))
 
 
@@ -89,7 +101,7 @@ def stream_load_lake(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAUL
                      out_dir: str | None = None) -> DataFrame:
     """Stream the feed into the partitioned lake and the quarantine beside it; return the lake."""
     paths = run_paths(spark, "stream_load_lake", out_dir)
-    rows = with_lake_columns(outcome_rows(_raw_stream(spark, base_dir, as_of), ("batch_id", "line_no"))).select(*CHECKED.fieldNames())
+    rows = with_lake_columns(outcome_rows(_dealt_raw_stream(spark, base_dir, as_of), ("batch_id", "line_no"))).select(*CHECKED.fieldNames())
     sink = _run_file_sink(rows, f"{paths.root}/records", _checkpoint(paths, "records"), CHECKED_PARTITIONS)
     return sink.filter(F.col("status") == "valid").select(*LAKE.fieldNames())
 
@@ -98,7 +110,7 @@ def stream_legacy_json_export(spark: SparkSession, base_dir: str, as_of: dt.date
                               out_dir: str | None = None) -> DataFrame:
     """Stream the JSON-lines export through parsing and validation; return valid claims."""
     paths = run_paths(spark, "stream_legacy_json_export", out_dir)
-    lines = parse_lines(read_stream_table(spark, base_dir, "claim_lines"))
+    lines = parse_lines(_dealt_out(read_stream_table(spark, base_dir, "claim_lines")))
     out = line_outcome(annotate(lines, rules_of(spark, base_dir, as_of)))
     sink = _run_file_sink(out, paths.validation, _checkpoint(paths, "validation"), ("status",))
     return sink.filter(F.col("status") == "valid").select(*VALID_CLAIMS.fieldNames())

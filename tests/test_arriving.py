@@ -12,7 +12,7 @@ from claimforge.plans import intake, reference_sql
 from claimforge.plans.feed import lake_rows, rules_of
 from claimforge.plans.intake import RunPaths
 from claimforge.sources.tables import read_table
-from claimforge.streaming import corrections, once
+from claimforge.streaming import corrections, jobs, once
 from tests.compare import assert_same_rows, duck_rows
 
 
@@ -67,3 +67,16 @@ def test_every_record_is_loaded_once(spark, odd_dir, tmp_path):
     assert total["registros_entrada"] == total["registros_repetidos"] + total["registros_validos"] + total["registros_invalidos"]
     assert total["registros_validos"] == total["registros_salida"] == len(want)
     assert sum(sum(r.motivos_rechazo.values()) for r in trail) == rejected.select(F.sum(F.size("errors"))).first()[0]
+
+
+def test_one_large_file_is_shared_out_among_tasks(spark, small_dir, tmp_path):
+    keys = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        jobs.stream_load_lake(spark, small_dir, out_dir=str(tmp_path))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len({f.name.split("-")[1] for f in tmp_path.glob("records/**/part-*.parquet")}) > 1
