@@ -69,7 +69,8 @@ def claim_errors(p: ParsedClaim, rules: ClaimRules) -> Column:
     per_field = [
         _first_failure("claim_id", p.claim_id, [
             ("id_missing", p.claim_id.isNull()),
-            ("id_not_integer", ~t_id.rlike(ID_TEXT)),
+            # A parsed id has the right shape, so only others are matched again.
+            ("id_not_integer", p.id_value.isNull() & ~t_id.rlike(ID_TEXT)),
             ("id_out_of_range", p.id_value.isNull() | ~p.id_value.between(lo, hi)),
         ]),
         _first_failure("accident_date", p.accident_date, [

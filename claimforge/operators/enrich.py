@@ -13,7 +13,7 @@ ADDED_LAKE_COLUMNS = ("accident_year", "amount_band")
 
 def accident_year_text(date_col) -> "F.Column":
     """Four-digit year of the accident date as text, 'unknown' when NULL."""
-    return F.coalesce(F.date_format(date_col, "yyyy"), F.lit("unknown"))
+    return F.coalesce(F.lpad(F.year(date_col).cast("string"), 4, "0"), F.lit("unknown"))
 
 
 def with_lake_columns(claims: DataFrame) -> DataFrame:

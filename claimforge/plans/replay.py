@@ -4,12 +4,12 @@ Loaded export batches are replayed in intake order (loaded_at, then
 batch_id).  Each batch whose rows include a valid claim replaces the lake;
 a batch without one leaves it.  The n-th replacement is lake version n - 1.
 
-The feed is validated once and stored in a few parts by load time, with the
-rejected rows as the quarantine.  Its counts give the plan of the loads: their
-order and versions.  Every part is then written by one job, however many loads
-it has, and committed by appending one audit record per load, which names the
-folder that holds its version.  A rerun skips loads already committed in the
-trail.  A snapshot reads one such folder, whose rows are sorted by version.
+One job validates the feed and stores every row once, as lake rows and
+quarantine, in a few parts by load time and sorted by batch.  Their counts give the
+plan of the loads, which tells the batch and the folder of every version.  A load is
+committed by its audit record.  A rerun keeps the parts that are complete and skips
+loads already committed in the trail.  A snapshot reads the rows of one batch in
+one folder.
 """
 
 from __future__ import annotations
@@ -18,16 +18,15 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimforge.operators import audit
-from claimforge.operators.enrich import to_lake
+from claimforge.operators.enrich import with_lake_columns
 from claimforge.operators.sequence import time_part, with_running_counts
 from claimforge.operators.validate import annotate, is_valid
 from claimforge.plans.feed import rules_of
 from claimforge.plans.intake import RunPaths, outcome_rows, run_paths
 from claimforge.rules import DEFAULT_AS_OF
-from claimforge.schema import LAKE, LAKE_PARTITIONS, VALID_CLAIMS
+from claimforge.schema import CHECKED, CHECKED_PARTITIONS, LAKE
 from claimforge.sources import versions
 from claimforge.sources.files import exists
 from claimforge.sources.lake import by_partition
@@ -35,7 +34,6 @@ from claimforge.sources.tables import read_table, spread
 
 LOAD_PHASE = "carga_lote"
 PARTS = 4
-STORED_LAKE = T.StructType([*LAKE.fields, T.StructField("lake_version", T.LongType())])
 PLAN_COLUMNS = ["load_seq", "batch_id", "rows_in", "valid", "invalid", "written", "lake_version"]
 
 
@@ -50,7 +48,12 @@ def loaded_tables(batches: DataFrame) -> DataFrame:
 
 
 def load_plan(batches: DataFrame, checked: DataFrame, valid: Column | None = None) -> DataFrame:
-    """One row per loaded batch: order, counts and the lake version after it.
+    """One row per loaded batch: order, counts and the lake version after it."""
+    return plan_of(loaded_tables(batches), checked, valid)
+
+
+def plan_of(loads: DataFrame, checked: DataFrame, valid: Column | None = None) -> DataFrame:
+    """:func:`load_plan` of given loads, whose further columns are kept.
 
     ``valid`` tells the valid rows of ``checked``; by default those without errors.  Counts are aggregated per
     batch before meeting the batch table, so a batch holding much of the feed is reduced map-side first.
@@ -58,12 +61,12 @@ def load_plan(batches: DataFrame, checked: DataFrame, valid: Column | None = Non
     valid = is_valid() if valid is None else valid
     per = checked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_in"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("invalid"))
-    j = loaded_tables(batches).join(per, "batch_id", "left").select(
-        "batch_id", "loaded_at", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                   for c in ("rows_in", "valid", "invalid")])
+    j = loads.join(per, "batch_id", "left").select(
+        *loads.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                          for c in ("rows_in", "valid", "invalid")])
     j = j.withColumn("written", F.col("valid") > 0)
     seq = with_running_counts(j, ["loaded_at", "batch_id"], "written", "load_seq", "_writes")
-    return seq.select(F.col("load_seq").cast("int").alias("load_seq"), "batch_id", "loaded_at", "rows_in",
+    return seq.select(F.col("load_seq").cast("int").alias("load_seq"), *loads.columns, "rows_in",
                       "valid", "invalid", "written",
                       F.when(F.col("_writes") > 0, F.col("_writes") - 1).cast("bigint").alias("lake_version"))
 
@@ -82,20 +85,39 @@ def committed_through(spark: SparkSession, paths: RunPaths) -> int:
     return 0 if done is None else int(done.agg(F.max("lote")).first()[0] or 0)
 
 
-def stage_loads(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.date, parts: int) -> DataFrame:
-    """Validate and store the rows of all loads by part and outcome; return the plan of the loads.
+def parted_loads(spark: SparkSession, base_dir: str, paths: RunPaths, parts: int) -> DataFrame:
+    """The loads with the part that each belongs to, settled once for a run and all its repetitions."""
+    root = f"{paths.root}/loads"
+    stored = versions.latest(spark, root)
+    if stored is None:
+        loads = loaded_tables(read_table(spark, base_dir, "claim_batches"))
+        part = time_part(loads, "loaded_at", parts)
+        stored = versions.write(loads.withColumn("part", F.lit(0) if part is None else part), root, 0)
+    return spark.read.parquet(stored)
+
+
+def store_loads(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.date, parts: int) -> DataFrame:
+    """Validate and store the rows of all loads in one job; return the plan of the loads.
 
-    The plan names each load's part and the folder of the rows.
+    The plan names the folder of each load's rows.  Parts that an earlier, stopped run has stored are kept.
     """
-    batches = read_table(spark, base_dir, "claim_batches")
-    loaded = loaded_tables(batches)
-    part = time_part(loaded, "loaded_at", parts)
-    part = F.lit(0) if part is None else part
-    rows = spread(read_table(spark, base_dir, "raw_claims")).join(loaded.select("batch_id", part.alias("part")), "batch_id")
-    checked = outcome_rows(annotate(rows, rules_of(spark, base_dir, as_of)), ("batch_id", "line_no", "part"))
-    stored = versions.write(checked, paths.validation, 0, ("part", "status"))
-    counted = spark.read.schema(checked.schema).parquet(stored)
-    return load_plan(batches, counted, F.col("status") == "valid").select("*", part.alias("part"), F.lit(stored).alias("rows"))
+    loads, root = parted_loads(spark, base_dir, paths, parts), _versions_path(paths)
+    # At most ``parts`` rows.
+    needed = {row.part for row in loads.select("part").distinct().collect()}
+    missing = sorted(needed - versions.by_number(spark, root).keys())
+    if missing:
+        rows = spread(read_table(spark, base_dir, "raw_claims")).join(
+            loads.filter(F.col("part").isin(missing)).select("batch_id", "part"), "batch_id")
+        checked = outcome_rows(annotate(rows, rules_of(spark, base_dir, as_of)), ("batch_id", "line_no", "part"))
+        stored = by_partition(with_lake_columns(checked).select(*CHECKED.fieldNames(), "part"), "part")
+        versions.write_several(stored, root, "part", missing, CHECKED_PARTITIONS, ("batch_id",))
+    folders = versions.by_number(spark, root)
+    counted, folder = spark.createDataFrame([], CHECKED), F.lit(None).cast("string")
+    for part in needed:
+        folder = F.when(F.col("part") == part, folders[part]).otherwise(folder)
+    if needed:
+        counted = spark.read.schema(CHECKED).option("basePath", root).parquet(*[folders[part] for part in needed])
+    return plan_of(loads, counted, F.col("status") == "valid").withColumn("folder", folder)
 
 
 def replay_into(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.date = DEFAULT_AS_OF,
@@ -107,33 +129,24 @@ def replay_into(spark: SparkSession, base_dir: str, paths: RunPaths, as_of: dt.d
     """
     plan_path = f"{paths.root}/load_plan"
     if not exists(spark, f"{plan_path}/_SUCCESS"):
-        stage_loads(spark, base_dir, paths, as_of, parts).write.mode("overwrite").parquet(plan_path)
+        store_loads(spark, base_dir, paths, as_of, parts).write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    start = committed_through(spark, paths)
     wanted = F.lit(True) if stop_after is None else F.col("load_seq") <= stop_after
-    # One row per open part, at most ``parts``; later parts hold later loads.
-    todo = plan.filter(wanted & (F.col("load_seq") > start)).groupBy("part", "rows").agg(F.min("load_seq").alias("first"))
-    for part, rows, first in sorted(todo.collect()):
-        loads = plan.filter(wanted & (F.col("load_seq") > start) & (F.col("part") == part))
-        valid = (spark.read.schema(T.StructType([*VALID_CLAIMS.fields, T.StructField("part", T.IntegerType()),
-                                                 T.StructField("status", T.StringType())])).parquet(rows)
-                 .filter((F.col("part") == part) & (F.col("status") == "valid")).select(*VALID_CLAIMS.fieldNames()))
-        lake = to_lake(valid).join(loads.select("batch_id", "lake_version"), "batch_id").select(*STORED_LAKE.fieldNames())
-        target = versions.write(by_partition(lake).sortWithinPartitions(*LAKE_PARTITIONS, "lake_version"),
-                                _versions_path(paths), first, LAKE_PARTITIONS)
-        _record(loads, target, paths)
+    todo = plan.filter(wanted & (F.col("load_seq") > committed_through(spark, paths)))
+    if not todo.isEmpty():
+        _record(todo, paths)
     return plan.filter(wanted).select(*PLAN_COLUMNS)
 
 
-def _record(loads: DataFrame, target: str, paths: RunPaths) -> None:
-    """Append one audit record per load, all in one file, so that a part has all its records or none."""
+def _record(loads: DataFrame, paths: RunPaths) -> None:
+    """Append one audit record per load, all in one file, so that either all are there or none."""
     records = loads.orderBy("load_seq").select(F.to_json(F.struct(
         F.lit(LOAD_PHASE).alias("fase"), F.lit(audit.now_text()).alias("timestamp"),
         F.col("load_seq").cast("bigint").alias("lote"),
         F.col("rows_in").alias("registros_entrada"), F.col("valid").alias("registros_validos"),
         F.col("invalid").alias("registros_invalidos"),
         F.when(F.col("written"), F.col("valid")).otherwise(F.lit(0)).alias("registros_salida"),
-        F.lit(target).alias("output_path"), F.lit("parquet").alias("formato"),
+        F.col("folder").alias("output_path"), F.lit("parquet").alias("formato"),
         F.when(F.col("written"), F.col("lake_version")).alias("delta_version"),
         F.when(F.col("written"), F.lit("WRITE")).alias("delta_operacion"),
         F.lit("ok").alias("estado"))).alias("value"))
@@ -147,15 +160,17 @@ def replay_batch_loads(spark: SparkSession, base_dir: str, as_of: dt.date = DEFA
     return replay_into(spark, base_dir, paths, as_of)
 
 
-def read_version(spark: SparkSession, paths: RunPaths, version: int | None) -> DataFrame:
+def committed_writes(spark: SparkSession, paths: RunPaths) -> DataFrame | None:
+    """The plan of the committed loads that wrote the lake (None when no replay has planned any)."""
+    plan_path = f"{paths.root}/load_plan"
+    if not exists(spark, plan_path):
+        return None
+    return spark.read.parquet(plan_path).filter(F.col("written") & (F.col("load_seq") <= committed_through(spark, paths)))
+
+
+def read_version(spark: SparkSession, paths: RunPaths, version: int) -> DataFrame:
     """The lake as written by one version (empty when there is no such version)."""
-    done = None if version is None else committed_loads(spark, paths)
-    target = None if done is None else done.filter(F.col("delta_version") == version).agg(F.max("output_path")).first()[0]
-    if target is None:
-        return spark.createDataFrame([], LAKE)
-    # The run folder may have moved since.
-    folder = _versions_path(paths) + target.rpartition("/lake_versions")[2]
-    return spark.read.schema(STORED_LAKE).parquet(folder).filter(F.col("lake_version") == version).select(*LAKE.fieldNames())
+    return stored_snapshot(spark, paths, version=version)
 
 
 def version_at(plan: DataFrame, at: dt.datetime) -> int | None:
@@ -172,15 +187,16 @@ def stored_snapshot(spark: SparkSession, paths: RunPaths, at: dt.datetime | None
     Only the folder of that version is read.  A load that was stopped half way has no audit record and
     doesn't count.
     """
-    plan_path = f"{paths.root}/load_plan"
-    if not exists(spark, plan_path):
-        return read_version(spark, paths, None)
-    done = spark.read.parquet(plan_path).filter(F.col("load_seq") <= committed_through(spark, paths))
-    if version is None:
+    done = committed_writes(spark, paths)
+    if done is not None and version is None:
         version = version_at(done, at)
-    elif done.filter(F.col("written") & (F.col("lake_version") == version)).isEmpty():
-        version = None
-    return read_version(spark, paths, version)
+    load = None if done is None or version is None else done.filter(F.col("lake_version") == version).first()
+    if load is None:
+        return spark.createDataFrame([], LAKE)
+    # The run folder may have moved since.
+    folder = _versions_path(paths) + load.folder.rpartition("/lake_versions")[2]
+    rows = spark.read.schema(CHECKED).parquet(folder)
+    return rows.filter((F.col("status") == "valid") & (F.col("batch_id") == load.batch_id)).select(*LAKE.fieldNames())
 
 
 def lake_snapshot_as_of(spark: SparkSession, base_dir: str,

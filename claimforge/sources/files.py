@@ -22,6 +22,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Make a new empty file, and the folders above it where they are missing."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, False).close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder this run created itself (never an input or setting path)."""
     fs, p = _fs_path(spark, path)

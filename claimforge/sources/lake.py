@@ -32,13 +32,13 @@ def enforce_schema(df: DataFrame, schema: StructType = LAKE) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def by_partition(df: DataFrame) -> DataFrame:
+def by_partition(df: DataFrame, *outer: str) -> DataFrame:
     """Rows dealt out by lake partition before a write, so that files follow the size of the data.
 
     Otherwise every task writes a small file into each partition.  Spark splits a large partition over
-    several tasks and gives small ones a task together.
+    several tasks and gives small ones a task together.  ``outer`` are columns that part the rows before that.
     """
-    return df.hint("rebalance", *LAKE_PARTITIONS)
+    return df.hint("rebalance", *outer, *LAKE_PARTITIONS)
 
 
 def write_lake(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimforge.plans import replay
 from claimforge.plans.feed import lake_rows
 from claimforge.plans.intake import RunPaths
+from claimforge.rules import DEFAULT_AS_OF
 from claimforge.schema import CLAIM_BATCHES, COVERAGE_RULES, RAW_CLAIMS
 from claimforge.sources import versions
 from tests.compare import assert_same_rows
@@ -40,6 +43,24 @@ def test_loads_are_written_in_a_few_parts(spark, many_loads, tmp_path):
     assert 1 < len(versions.complete(spark, f"{paths.root}/lake_versions")) <= replay.PARTS
 
 
+def test_every_row_is_stored_once(spark, many_loads, tmp_path):
+    replay.replay_into(spark, many_loads, RunPaths(f"{tmp_path}/r"))
+    files = [pq.ParquetFile(path) for path in tmp_path.rglob("*.parquet")]
+    assert sum(f.metadata.num_rows for f in files if "line_no" in f.schema_arrow.names) == 2 * LOADS
+
+
+def test_a_replay_stopped_before_its_plan_keeps_complete_parts(spark, many_loads, tmp_path):
+    paths = RunPaths(f"{tmp_path}/r")
+    plan = replay.store_loads(spark, many_loads, paths, DEFAULT_AS_OF, 3)
+    first, *others = versions.complete(spark, f"{paths.root}/lake_versions")
+    for folder in others:
+        Path(folder, "_SUCCESS").unlink()
+    again = replay.store_loads(spark, many_loads, paths, DEFAULT_AS_OF, 3)
+    assert first in versions.complete(spark, f"{paths.root}/lake_versions")
+    assert not set(others) & {r.folder for r in again.collect()}
+    assert_same_rows(again.drop("folder").collect(), plan.drop("folder").collect())
+
+
 def test_a_replay_stopped_within_a_part_resumes_there(spark, many_loads, tmp_path):
     paths = RunPaths(f"{tmp_path}/r")
     for stop in (4, 5, 17, None):
